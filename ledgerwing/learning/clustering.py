@@ -1,53 +1,50 @@
 """A fitted clustering: the feature encoding and the centres, reusable for scoring."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeansModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwing.learning.features import FEATURES
-
-CLUSTER_ID = "cluster_id"
-
-Centres = Sequence[Sequence[float]]
-
-
-def centres_literal(centres: Centres) -> Column:
-    """Centres as one constant array of arrays."""
-    arrays = (f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    return F.expr(f"array({', '.join(arrays)})").cast("array<array<double>>")
+from ledgerwing.learning.distances import CLUSTER_ID, Centres
+from ledgerwing.learning.features import fit_encoding
+from ledgerwing.learning.points import WEIGHT, with_nearest
+from ledgerwing.learning.training import learn_centres
+from ledgerwing.sources import storage
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """An encoding and a k-means model. There is no model if there was nothing to train on."""
+    """An encoding and centres in feature order; a centre's place is its ``cluster_id``."""
 
     encoding: PipelineModel
-    model: KMeansModel | None
+    centres: Centres
 
-    @cached_property
-    def centres(self) -> Centres:
-        """The centres in feature order; a centre's place is its ``cluster_id``."""
-        return [centre.tolist() for centre in self.model.clusterCenters()] if self.model else []
+    @classmethod
+    def fit(
+        cls, points: DataFrame, numbers: Sequence[str], category: str, k: int, seed: int
+    ) -> "Clustering":
+        """Learn the encoding and k centres from weighted points; no points give no centres."""
+        encoding = fit_encoding(points, numbers, category, WEIGHT)
+        return cls(encoding, learn_centres(encoding.transform(points), [k], seed)[k])
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Encode a batch or stream, and add ``cluster_id``, ``centre`` and ``squared_distance``."""
-        return self.assign_encoded(self.encoding.transform(rows))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Clustering":
+        """Read a clustering that :meth:`save` stored."""
+        centres = json.loads(storage.read_text(spark, f"{path}/centres.json"))
+        return cls(PipelineModel.load(f"{path}/encoding"), centres)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the clustering in a new folder."""
+        self.encoding.save(f"{path}/encoding")
+        storage.publish_text(spark, f"{path}/centres.json", json.dumps(self.centres))
 
-    def assign_encoded(self, encoded: DataFrame) -> DataFrame:
-        """Like :meth:`assign`, for rows that have their features already."""
-        if self.model:
-            labelled = self.model.transform(encoded)
-        else:
-            labelled = encoded.withColumn(CLUSTER_ID, F.lit(None).cast("int"))
-        width = len(self.centres[0]) if self.centres else 1
-        gaps = [f"({FEATURES}[{axis}] - centre[{axis}])" for axis in range(width)]
-        distance = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-        return labelled.withColumn("centre", self._centre).withColumn("squared_distance", distance)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Encode a batch or stream, and add ``cluster_id``, ``squared_distance`` and ``centre``."""
+        assigned = with_nearest(self.encoding.transform(rows), self.centres)
+        return assigned.withColumn("centre", self._centre())
 
     def totals(self, assigned: DataFrame, **amounts: Column) -> DataFrame:
         """One row per cluster with its centre and the sum of each amount, 0 if it has no rows."""
@@ -56,23 +53,14 @@ class Clustering:
         )
         return (
             assigned.select(CLUSTER_ID, *(amount.alias(name) for name, amount in amounts.items()))
-            .where(F.lit(bool(self.centres)))
+            .where(F.col(CLUSTER_ID).isNotNull())
             .unionByName(every_cluster, allowMissingColumns=True)
             .groupBy(CLUSTER_ID)
             .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in amounts))
-            .select(CLUSTER_ID, self._centre.alias("centre"), *amounts)
+            .select(CLUSTER_ID, self._centre().alias("centre"), *amounts)
         )
 
-    def save(self, path: str) -> None:
-        """Store the clustering in a new folder as an ordinary Spark ML pipeline."""
-        PipelineModel([self.encoding, *filter(None, [self.model])]).save(path)
-
-    @classmethod
-    def load(cls, path: str) -> "Clustering":
-        """Read a clustering that :meth:`save` stored."""
-        encoding, *models = PipelineModel.load(path).stages
-        return cls(encoding, models[0] if models else None)
-
-    @property
     def _centre(self) -> Column:
-        return F.get(centres_literal(self.centres), F.col(CLUSTER_ID))
+        arrays = (f"array({', '.join(f'{value!r}D' for value in each)})" for each in self.centres)
+        table = F.expr(f"array({', '.join(arrays)})").cast("array<array<double>>")
+        return F.get(table, F.col(CLUSTER_ID))

@@ -2,54 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.functions.names import named, quote
-from ledgerwing.learning.clustering import CLUSTER_ID
-from ledgerwing.learning.training import WEIGHT
-from ledgerwing.sources.workspace import checkpoint
+from ledgerwing.functions.names import named
+from ledgerwing.learning.distances import CLUSTER_ID
+from ledgerwing.learning.features import FEATURES
+from ledgerwing.learning.points import cluster_means, weighted_points, with_nearest
 
 
 def fixed_start_clusters(
     rows: DataFrame, columns: Sequence[str], start: Column, iterations: int
 ) -> DataFrame:
-    """``cluster_id``, ``weight`` and the mean of each column for every cluster that keeps rows.
+    """``cluster_id``, ``weight`` and the ``mean`` of the columns for each cluster that keeps rows.
 
-    ``start`` numbers each point's first cluster from its columns. An iteration moves every
-    centre to the mean of its points and then every point to its nearest centre, ties to the
-    lowest number. Sums are decimal, so the order in which tasks add them up does not matter.
+    ``start`` numbers each point's first cluster from its columns, which must not be null. An
+    iteration moves every centre to the mean of its points and then every point to its nearest
+    centre, ties to the lowest number. A cluster that loses all its points is gone for good.
     """
-    counted = rows.groupBy(*map(named, columns)).agg(F.count("*").alias(WEIGHT))
-    masses = {
-        f"_mass_{axis}": (named(name).cast("double") * F.col(WEIGHT)).cast("decimal(38, 12)")
-        for axis, name in enumerate(columns)
-    }
-    points = checkpoint(counted.withColumns(masses))
-    means = [
-        (F.sum(mass).cast("double") / F.sum(WEIGHT)).alias(name)
-        for mass, name in zip(masses, columns)
-    ]
-
-    def clusters_under(assignment: Column) -> DataFrame:
-        grouped = points.groupBy(assignment.cast("int").alias(CLUSTER_ID))
-        return grouped.agg(F.sum(WEIGHT).alias(WEIGHT), *means)
-
-    clusters, previous = clusters_under(start), []
+    vector = F.array(*(named(name).cast("double") for name in columns))
+    points = weighted_points(rows, columns).withColumn(FEATURES, vector)
+    assigned, previous = points.withColumn(CLUSTER_ID, start.cast("int")), []
     for _ in range(iterations):
-        centres = sorted(clusters.collect())
-        if centres == previous:
+        clusters = sorted(cluster_means(assigned, len(columns)).collect())
+        if clusters == previous:
             break
-        clusters, previous = clusters_under(_nearest(centres, columns)), centres
-    return clusters
-
-
-def _nearest(centres: Sequence[Row], columns: Sequence[str]) -> Column:
-    """The number of the nearest centre; pairs of distance and number compare in that order."""
-
-    def candidate(centre: Row) -> str:
-        gaps = [f"({quote(name)} - {centre[name]!r}D)" for name in columns]
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return f"struct({distance} AS distance, {centre[CLUSTER_ID]} AS number)"
-
-    return F.expr(f"array_min(array({', '.join(map(candidate, centres))})).number")
+        numbers = F.lit([cluster[CLUSTER_ID] for cluster in clusters])
+        placed = with_nearest(points, [cluster.mean for cluster in clusters])
+        assigned, previous = placed.withColumn(CLUSTER_ID, numbers[F.col(CLUSTER_ID)]), clusters
+    return cluster_means(assigned, len(columns))

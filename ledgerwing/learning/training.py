@@ -1,136 +1,89 @@
-"""Train k-means on the different points of a table, each weighted by its number of rows.
+"""Train k-means on weighted points. The same points and seed give the same centres in any layout."""
 
-Invoice lines repeat the same few prices, quantities and weekdays. Counting them takes one pass
-over the table, and every k-means iteration then runs on the counts with the same objective as
-on the rows.
-"""
-
-import math
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.functions.names import named
-from ledgerwing.learning.clustering import CLUSTER_ID, Centres, Clustering, centres_literal
-from ledgerwing.learning.features import FEATURES, fit_encoding
-from ledgerwing.sources.workspace import checkpoint
-
-WEIGHT = "weight"
-
-_POINTS_PER_TASK = 100_000
-_SEEDING_PASSES = (2, 8, 32)
-
-
-def weighted_points(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each different combination of the columns with its ``weight``, computed once and stored."""
-    return checkpoint(rows.groupBy(*map(named, columns)).agg(F.count("*").alias(WEIGHT)))
-
-
-class ClusterTrainer:
-    """Fits one feature encoding to weighted points, and then clusterings of any size."""
-
-    def __init__(self, points: DataFrame, numbers: Sequence[str], category: str):
-        self.encoding = fit_encoding(points, numbers, category, WEIGHT)
-        self._points = self.encoding.transform(points).select(FEATURES, WEIGHT)
-        self._point_count, self._row_count = points.agg(F.count("*"), F.sum(WEIGHT)).first()
-
-    def fit(self, k: int, seed: int) -> Clustering:
-        """Learn ``k`` centres, or one per point if there are fewer points."""
-        if k < 1:
-            raise ValueError(f"Cannot make {k} clusters")
-        if self._point_count == 0:
-            return Clustering(self.encoding, None)
-        if k == 1:
-            return self._at([self._mean()])
-        if self._point_count <= k:
-            return self._at(sorted(row[FEATURES] for row in self._points.take(k)))
-        # A few far outliers can use up the seeding passes and leave fewer than k centres.
-        for passes in _SEEDING_PASSES:
-            options = {"k": k, "seed": seed, "initSteps": passes, "weightCol": WEIGHT}
-            clustering = self._learn(self._seedable_points(), **options)
-            if len(clustering.centres) == k:
-                break
-        return clustering
-
-    def sweep(self, sizes: Sequence[int], test_points: DataFrame, seed: int) -> DataFrame:
-        """Row counts and summed squared distances on both sets, for each number of clusters.
-
-        More clusters never cost more on the training set. A fit that ends in a worse local
-        optimum than a smaller one is replaced by the smaller one's centres plus its own.
-        """
-        sizes = sorted(set(sizes))
-        fit = inheritable_thread_target(test_points.sparkSession)(lambda k: self.fit(k, seed))
-        with ThreadPoolExecutor(len(sizes)) as pool:
-            fitted = dict(zip(sizes, pool.map(fit, sizes)))
-        costs = checkpoint(self._costs(fitted, test_points))
-        train_cost = dict(costs.select("k", "train_cost").collect())
-        for smaller, larger in pairwise(sizes):
-            if train_cost[larger] > train_cost[smaller]:
-                centres = [*fitted[smaller].centres, *fitted[larger].centres]
-                fitted[larger] = self._at(list(dict.fromkeys(map(tuple, centres)))[:larger])
-                costs = checkpoint(self._costs(fitted, test_points))
-                train_cost = dict(costs.select("k", "train_cost").collect())
-        return costs
-
-    def _costs(self, fitted: Mapping[int, Clustering], test_points: DataFrame) -> DataFrame:
-        """Score both sets against all clusterings in one pass."""
-        test = self.encoding.transform(test_points).select(FEATURES, F.col(WEIGHT).alias("test"))
-        points = self._points.toDF(FEATURES, "train").unionByName(test, allowMissingColumns=True)
-        for k, clustering in fitted.items():
-            distance = F.col("squared_distance").alias(f"distance_{k}")
-            points = clustering.assign_encoded(points).select(*points.columns, distance)
-        per_size = (
-            f"""struct(
-                {k} AS k,
-                zeroifnull(sum(train)) AS train_rows,
-                zeroifnull(sum(test)) AS test_rows,
-                zeroifnull(sum(train * distance_{k})) AS train_cost,
-                zeroifnull(sum(test * distance_{k})) AS test_cost
-            )"""
-            for k in fitted
-        )
-        wide = points.agg(F.array(*map(F.expr, per_size)).alias("costs"))
-        return wide.select(F.inline_outer("costs"))
-
-    def _seedable_points(self) -> DataFrame:
-        """The points, arranged so that MLlib's seeding treats them fairly and repeatably.
-
-        Seeding ignores weights, so a point heavier than average is cut into equal shares, which
-        at most doubles the points. Seeding also draws by position, so positions are made to
-        depend on the points alone.
-        """
-        shares = F.ceil(F.col(WEIGHT) * (self._point_count / self._row_count))
-        return (
-            self._points.withColumn("shares", shares)
-            .withColumn("block", F.explode(F.expr(f"sequence(1, shares, {_POINTS_PER_TASK})")))
-            .repartition(math.ceil(self._point_count / _POINTS_PER_TASK), FEATURES, "block")
-            .sortWithinPartitions(FEATURES, "block")
-            .select(
-                FEATURES,
-                (F.col(WEIGHT) / F.col("shares")).alias(WEIGHT),
-                F.explode(F.expr(f"sequence(block, least(shares, block + {_POINTS_PER_TASK - 1}))")),
-            )
-        )
-
-    def _mean(self) -> list[float]:
-        values = self._points.select(WEIGHT, F.posexplode(FEATURES).alias("axis", "value"))
-        means = values.groupBy("axis").agg(F.expr(f"sum(value * {WEIGHT}) / sum({WEIGHT})"))
-        return [mean for _, mean in sorted(means.collect())]
-
-    def _at(self, centres: Centres) -> Clustering:
-        """A clustering with given centres: fitted to just those points, each is its own centre."""
-        one_row = self._points.sparkSession.range(1, numPartitions=1)
-        listed = one_row.select(F.explode(centres_literal(centres)).alias("centre"))
-        points = listed.select(array_to_vector(F.col("centre")).alias(FEATURES))
-        return self._learn(points, k=max(len(centres), 2), initMode="random", maxIter=1, seed=0)
-
-    def _learn(self, points: DataFrame, **options) -> Clustering:
-        # The block solver, which dense features would get, fails on fewer than k centres.
-        learner = KMeans(featuresCol=FEATURES, predictionCol=CLUSTER_ID, solver="row", **options)
-        return Clustering(self.encoding, learner.fit(points))
+from ledgerwing.learning.distances import CLUSTER_ID, DISTANCE, Centres, nearest_centre
+from ledgerwing.learning.features import FEATURES
+from ledgerwing.learning.points import WEIGHT, cluster_means, with_nearest
+from ledgerwing.learning.seeding import summarise
+
+MAX_ITERATIONS = 20
+
+# Training stops once moving the centres would save less than this share of the cost.
+TOLERANCE = 1e-3
+
+
+class Fit(NamedTuple):
+    """Centres, and the weighted sum of squared distances from the points to the nearest one."""
+
+    centres: Centres
+    cost: float
+
+
+def learn_centres(points: DataFrame, sizes: Sequence[int], seed: int) -> dict[int, Centres]:
+    """Centres for each number of clusters, from rows of ``features`` and ``weight``.
+
+    There are fewer centres only if there are fewer different points. More clusters never cost
+    more: a fit that ends worse than a smaller one is redone, starting from that one's centres.
+    """
+    sizes = sorted(set(sizes))
+    if not sizes or sizes[0] < 1:
+        raise ValueError(f"Numbers of clusters must be 1 or more, got {sizes}")
+    summary = summarise(points, sizes[-1], seed)
+    if summary is None:
+        return {k: [] for k in sizes}
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(k: int) -> Fit:
+        return refine(points, summary.start(k, seed))
+
+    with ThreadPoolExecutor() as pool:
+        fits = dict(zip(sizes, pool.map(fit, sizes)))
+    for smaller, larger in pairwise(sizes):
+        if fits[larger].cost > fits[smaller].cost:
+            start = summary.extended(fits[smaller].centres, larger, np.random.default_rng(seed))
+            fits[larger] = refine(points, start)
+    return {k: each.centres for k, each in fits.items()}
+
+
+def refine(points: DataFrame, start: Centres) -> Fit:
+    """Move each centre to the mean of its points, one pass per move, until little is gained."""
+    centres = np.array(start)
+    cost = F.sum(F.col(WEIGHT) * F.col(DISTANCE)).alias("cost")
+    for _ in range(MAX_ITERATIONS):
+        clusters = cluster_means(with_nearest(points, centres), centres.shape[1], cost).collect()
+        fit = Fit(centres.tolist(), sum(cluster.cost for cluster in clusters))
+        gain = 0.0
+        for cluster in clusters:
+            gain += cluster[WEIGHT] * np.square(centres[cluster[CLUSTER_ID]] - cluster.mean).sum()
+            centres[cluster[CLUSTER_ID]] = cluster.mean
+        if gain <= TOLERANCE * fit.cost:
+            break
+    return fit
+
+
+def compare_costs(centres: Mapping[int, Centres], **point_sets: DataFrame) -> DataFrame:
+    """Per ``k``, the ``<set>_rows`` and ``<set>_cost`` of each named set, all in one pass."""
+    tagged = [points.select(FEATURES, F.col(WEIGHT).alias(name)) for name, points in point_sets.items()]
+    together = tagged[0]
+    for points in tagged[1:]:
+        together = together.unionByName(points, allowMissingColumns=True)
+    scored = together.withColumns(
+        {f"gap_{k}": nearest_centre(F.col(FEATURES), each)[DISTANCE] for k, each in centres.items()}
+    )
+
+    def figures(k: int) -> str:
+        rows = [f"zeroifnull(sum({name})) AS {name}_rows" for name in point_sets]
+        costs = [f"zeroifnull(sum({name} * gap_{k})) AS {name}_cost" for name in point_sets]
+        return f"struct({k} AS k, {', '.join(rows + costs)})"
+
+    wide = scored.selectExpr(f"array({', '.join(map(figures, centres))}) AS figures")
+    return wide.select(F.inline_outer("figures"))

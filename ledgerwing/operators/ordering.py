@@ -2,19 +2,13 @@
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.names import Order, sort_keys
+from ledgerwing.functions.positions import place_in_partition
 from ledgerwing.sources.workspace import checkpoint
 
-# monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_ROW_COUNTER_MASK = 2**33 - 1
-
-
-def _place_in_partition() -> Column:
-    return F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER_MASK) + 1
-
 
 def preview(rows: DataFrame, count: int = 10, order: Order | None = None) -> DataFrame:
     """At most ``count`` rows: the first in an order, or else whichever are cheapest to read."""
@@ -43,11 +37,11 @@ def sort_with_places(rows: DataFrame, order: Order, place: str = "row_place") ->
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     before = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
     offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in before)})")
-    return ordered.select((offsets[F.spark_partition_id()] + _place_in_partition()).alias(place), "*")
+    return ordered.select((offsets[F.spark_partition_id()] + place_in_partition()).alias(place), "*")
 
 
 def sort_partitions(rows: DataFrame, order: Order) -> DataFrame:
     """Sort inside each partition, without a shuffle; adds ``partition_id`` and ``row_place``."""
     return rows.sortWithinPartitions(*sort_keys(order)).select(
-        F.spark_partition_id().alias("partition_id"), _place_in_partition().alias("row_place"), "*"
+        F.spark_partition_id().alias("partition_id"), place_in_partition().alias("row_place"), "*"
     )

@@ -90,7 +90,7 @@ def invoice_csv_stream_daily_spend(
     files = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
     with scratch_folder(spark, "csv-stream") as scratch:
         if isinstance(files, ArchivedFiles):
-            files = files.unpack_csv(f"{scratch}/inbox")
+            files = files.unpack_csv(f"{scratch}/inbox", arrivals.BACKLOG_BATCHES)
         backlog = read_csv(files, feeds.INVOICE_SCHEMA)
         files_per_batch = files_per_batch or arrivals.backlog_share(backlog)
         totals = spend_totals(stream_csv(files, record_schema(backlog), files_per_batch))

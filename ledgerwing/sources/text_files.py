@@ -4,6 +4,7 @@ Both forms deliver rows of ``file_name`` and ``line_text``, so the CSV and JSON
 either. Neither gathers a file in one task: a very large file is read in splits like any other.
 """
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -11,19 +12,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerwing.functions.positions import place_in_partition
 from ledgerwing.sources import storage
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 # Only the CSV format knows a file's first line. With no quote character and a separator made
-# of Unicode noncharacters, it skips or writes the header and leaves every other line whole.
-_WHOLE_LINES = {
-    "header": True,
-    "sep": "\ufdd0\ufdd1",
-    "quote": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# of Unicode noncharacters, it skips the header and leaves every other line whole.
+_WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1", "quote": ""}
 
 
 @dataclass(frozen=True)
@@ -45,19 +41,15 @@ class FolderFiles:
 
     def header(self) -> str | None:
         """The first line of one of the files, or None if all are empty."""
-        first = self.spark.read.options(**self._lookup).text(self._path).first()
+        first = self.spark.read.options(recursiveFileLookup=True).text(self._path).first()
         return first and first[0]
 
     @property
     def _path(self) -> str:
         return f"{self.folder}/{self.pattern}" if self.pattern else self.folder
 
-    @property
-    def _lookup(self) -> dict[str, bool]:
-        return {"recursiveFileLookup": True}
-
     def _load(self, reader: DataFrameReader | DataStreamReader, skip_header: bool) -> DataFrame:
-        reader = reader.schema("line_text string").options(**self._lookup)
+        reader = reader.schema("line_text string").options(recursiveFileLookup=True)
         if skip_header:
             lines = reader.options(**_WHOLE_LINES).csv(self._path)
         else:
@@ -87,12 +79,17 @@ class ArchivedFiles:
         first = self._rows().where("line_no = 1").select("line_text").first()
         return first and first[0]
 
-    def unpack_csv(self, folder: str) -> FolderFiles:
-        """Write archived CSV files to a new folder, large ones in several parts with a header."""
-        header = self.header() or "header"
-        lines = self.lines(skip_header=True).hint("rebalance", "file_name")
-        writer = lines.toDF("file_name", header).write.partitionBy("file_name")
-        writer.options(**_WHOLE_LINES).csv(folder)
+    def unpack_csv(self, folder: str, pieces: int) -> FolderFiles:
+        """Write the data lines of archived CSV files to a new folder, as files with a header.
+
+        Each task cuts its own lines into files, at least ``pieces`` in all. Restoring the
+        original files instead would take a shuffle and leave a huge one to a single task.
+        """
+        lines = self.lines(skip_header=True)
+        per_file = max(1, math.ceil(self._rows().count() / pieces))
+        opens_file = (place_in_partition() - 1) % per_file == 0
+        text = F.concat_ws("\n", F.when(opens_file, self.header() or "header"), "line_text")
+        lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
         return FolderFiles(self.spark, folder)
 
     def _rows(self) -> DataFrame:

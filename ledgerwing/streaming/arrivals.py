@@ -29,8 +29,8 @@ def deliver(rows: DataFrame, folder: str) -> None:
 
 
 def backlog_share(backlog: DataFrame, batches: int = BACKLOG_BATCHES) -> int:
-    """How many files a batch may take so that a backlog lasts for the given number of batches."""
-    return max(1, len(backlog.inputFiles()) // batches)
+    """How many files a batch must take to work off a backlog in about that many batches."""
+    return max(1, round(len(backlog.inputFiles()) / batches))
 
 
 def replay(

@@ -2,12 +2,25 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from ledgerwing.session import build_session, local_settings
 from tests import awkward
 from tests.support import write_tables
 
+# Each example is a Spark job over many generated rows, so a few examples go a long way.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=int(os.environ.get("TEST_EXAMPLES", "10")),
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=[hypothesis.Phase.explicit, hypothesis.Phase.generate],
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
