@@ -1,7 +1,7 @@
 """Ways to point at a column: by exact name, by SQL text, or in a sort order."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,11 @@ def as_column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as name, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def sort_keys(order: Order) -> list[Column]:
     """Sort keys from columns, or from text such as ``"flights desc, name asc nulls last"``.
 

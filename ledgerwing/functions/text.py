@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 
 def _any_of(terms: Sequence[str]) -> str:
-    """A regular expression for any term; of two that start at one place the longer wins."""
+    """A regular expression for any term; of two that start at one place the longer wins.
+
+    It looks at the first letter before it tries the terms, which rules out most places at once.
+    """
     if not terms or not all(terms):
         raise ValueError("Give at least one term, and no empty one")
-    return "|".join(re.escape(term) for term in sorted(terms, key=len, reverse=True))
+    initials = "".join(re.escape(letter) for letter in sorted({term[0] for term in terms}))
+    choices = "|".join(re.escape(term) for term in sorted(terms, key=len, reverse=True))
+    return f"(?=[{initials}])(?:{choices})"
 
 
 def mask_terms(text: Column, terms: Sequence[str], placeholder: str) -> Column:

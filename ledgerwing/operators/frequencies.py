@@ -31,14 +31,11 @@ def cross_table(rows: DataFrame, down: str, across: str) -> DataFrame:
     labels = [row[0] for row in values.select(label).take(widest + 1)]
     if len(labels) > widest:
         raise ValueError(f"{across} has more than {widest} values; use cross_counts instead")
-    counts = F.map_from_entries(F.collect_list(F.struct(label, "line_count")))
-    # Each map has at most one entry per column, so the width check also bounds the groups.
-    by_row = cells.groupBy(named(down)).agg(F.to_json(counts).alias("_counts"))
-    layout = ", ".join(f"{quote(name)} bigint" for name in labels)
     if not labels:
-        return by_row.drop("_counts")
-    spread = by_row.select(named(down), F.from_json("_counts", layout).alias("_counts"))
-    return spread.select(named(down), "_counts.*").na.fill(0, [quote(name) for name in labels])
+        return cells.select(named(down))
+    labelled = cells.select(named(down), label.alias("_label"), "line_count")
+    spread = labelled.groupBy(named(down)).pivot("_label", labels).sum("line_count")
+    return spread.na.fill(0, [quote(name) for name in labels])
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

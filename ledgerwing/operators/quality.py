@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.functions.names import Expression, as_column, named
+from ledgerwing.functions.names import Expression, aliased, as_column, named
 
 
 def merge_copies(rows: DataFrame, *ignored: str, **measures: Column) -> DataFrame:
@@ -16,7 +16,7 @@ def merge_copies(rows: DataFrame, *ignored: str, **measures: Column) -> DataFram
     """
     measures = {"copies": F.count("*"), **measures}
     compared = [named(name) for name in rows.drop(*ignored).columns]
-    return rows.groupBy(*compared).agg(*(each.alias(name) for name, each in measures.items()))
+    return rows.groupBy(*compared).agg(*aliased(measures))
 
 
 def defect_counts(rows: DataFrame, by: str, defects: Mapping[str, Expression]) -> DataFrame:

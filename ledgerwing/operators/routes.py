@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwing.functions.names import aliased
 from ledgerwing.operators.combine import append
 from ledgerwing.operators.ordering import top_rows
 
@@ -52,6 +53,4 @@ def yearly_feed_totals(**feeds: DataFrame) -> DataFrame:
     measures = {f"{name}_rows": F.count_if(F.col("feed") == name) for name in feeds}
     measures["total_flights"] = F.sum("flight_count")
     year = F.regexp_extract("file_name", r"(\d{4})-summary", 1).try_cast("int")
-    return routes.groupBy(year.alias("summary_year"), "dest_country_name").agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
+    return routes.groupBy(year.alias("summary_year"), "dest_country_name").agg(*aliased(measures))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwing.functions.names import aliased
 from ledgerwing.operators.ordering import top_rows
 
 COST_DECIMALS = 4
@@ -25,11 +26,13 @@ def spend_totals(lines: DataFrame, duration: str = "1 day", **measures: Column)
     keep their full precision so that they can be added up later; see :func:`reported`.
     """
     measures = {"total_cost": F.sum(line_cost()), **measures}
-    totals = lines.groupBy("customer_id", F.window("invoice_date", duration)).agg(
-        *(measure.alias(name) for name, measure in measures.items())
-    )
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return totals.select("customer_id", *bounds, *measures)
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    windowed = lines.withColumn("window", F.window("invoice_date", duration))
+    if not lines.isStreaming:
+        # Flat keys are hashed faster; only a watermark needs the window in one piece.
+        return windowed.groupBy("customer_id", *aliased(bounds)).agg(*aliased(measures))
+    totals = windowed.groupBy("customer_id", "window").agg(*aliased(measures))
+    return totals.select("customer_id", *aliased(bounds), *measures)
 
 
 def reported(totals: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from ledgerwing.functions.names import named
+from ledgerwing.functions.names import aliased, named
 
 # Quantile sketches are built this many times finer than asked, as merging them loses accuracy.
 _SKETCH_MARGIN = 5
@@ -26,10 +26,7 @@ def summarise_columns(
     if not columns:
         raise ValueError("There are no columns to summarise")
     summaries = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *(measure.alias(name) for name, measure in measures(named(column)).items()),
-        )
+        F.struct(F.lit(column).alias("column_name"), *aliased(measures(named(column))))
         for column in columns
     ]
     groups = [named(name) for name in by]

@@ -20,10 +20,18 @@ _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+(?:"|\z)'
 
 
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the leading fields of ``line_text`` as text columns; surplus fields are ignored."""
+    """Add the leading fields of ``line_text`` as text columns; surplus fields are ignored.
+
+    Most lines hold no quote. They are cut at their commas, which costs a fraction of a parse.
+    """
+    line = F.col("line_text")
+    cut = lines.withColumn("_pieces", F.when(~line.contains('"'), F.split(line, ",")))
+    pieces = (f"nullif(get(_pieces, {no}), '') AS {quote(name)}" for no, name in enumerate(names))
     schema = ", ".join(f"{quote(name)} string" for name in names)
-    fields = F.from_csv("line_text", schema, {"escape": '"'})
-    return compute_once(lines, "_fields", fields).select(*lines.columns, "_fields.*")
+    fields = F.when(cut["_pieces"].isNull(), F.from_csv(line, schema, {"escape": '"'})).otherwise(
+        F.expr(f"struct({', '.join(pieces)})")
+    )
+    return compute_once(cut, "_fields", fields).select(*lines.columns, "_fields.*")
 
 
 def field_count(line: Column) -> Column:
