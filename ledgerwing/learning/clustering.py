@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwing.functions.names import aliased
 from ledgerwing.learning.distances import CLUSTER_ID, Centres
 from ledgerwing.learning.features import fit_encoding
 from ledgerwing.learning.points import WEIGHT, with_nearest
@@ -52,7 +53,7 @@ class Clustering:
             F.col("id").cast("int").alias(CLUSTER_ID)
         )
         return (
-            assigned.select(CLUSTER_ID, *(amount.alias(name) for name, amount in amounts.items()))
+            assigned.select(CLUSTER_ID, *aliased(amounts))
             .where(F.col(CLUSTER_ID).isNotNull())
             .unionByName(every_cluster, allowMissingColumns=True)
             .groupBy(CLUSTER_ID)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.names import named
 from ledgerwing.learning.distances import CLUSTER_ID
 from ledgerwing.learning.features import FEATURES
-from ledgerwing.learning.points import cluster_means, weighted_points, with_nearest
+from ledgerwing.learning.passes import group_points
+from ledgerwing.learning.points import WEIGHT, weighted_points, with_nearest
 
 
 def fixed_start_clusters(
@@ -22,12 +24,25 @@ def fixed_start_clusters(
     """
     vector = F.array(*(named(name).cast("double") for name in columns))
     points = weighted_points(rows, columns).withColumn(FEATURES, vector)
-    assigned, previous = points.withColumn(CLUSTER_ID, start.cast("int")), []
-    for _ in range(iterations):
-        clusters = sorted(cluster_means(assigned, len(columns)).collect())
-        if clusters == previous:
+    started = _cluster_means(points.withColumn(CLUSTER_ID, start.cast("int")), len(columns))
+    first = sorted(started.select(CLUSTER_ID, "mean").collect()) if iterations > 0 else []
+    if not first:
+        return started
+    numbers, centres = map(np.array, zip(*first))
+    for _ in range(iterations - 1):
+        [found] = group_points(points, [centres])
+        if np.array_equal(found.means, centres):
             break
-        numbers = F.lit([cluster[CLUSTER_ID] for cluster in clusters])
-        placed = with_nearest(points, [cluster.mean for cluster in clusters])
-        assigned, previous = placed.withColumn(CLUSTER_ID, numbers[F.col(CLUSTER_ID)]), clusters
-    return cluster_means(assigned, len(columns))
+        numbers, centres = numbers[found.weights > 0], found.means[found.weights > 0]
+    number = F.lit(numbers.tolist())[F.col(CLUSTER_ID)]
+    moved = with_nearest(points, centres).withColumn(CLUSTER_ID, number)
+    return _cluster_means(moved, len(columns))
+
+
+def _cluster_means(assigned: DataFrame, width: int) -> DataFrame:
+    """Sums are decimal, so the order in which tasks add them up cannot change a mean."""
+    masses = (f"CAST({FEATURES}[{axis}] * {WEIGHT} AS decimal(38, 12))" for axis in range(width))
+    means = ", ".join(f"double(sum({mass})) / sum({WEIGHT})" for mass in masses)
+    return assigned.groupBy(CLUSTER_ID).agg(
+        F.sum(WEIGHT).alias(WEIGHT), F.expr(f"array({means})").alias("mean")
+    )

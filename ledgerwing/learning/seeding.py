@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerwing.learning.distances import DISTANCE, Centres, nearest
 from ledgerwing.learning.features import FEATURES
-from ledgerwing.learning.points import WEIGHT, cluster_means, with_nearest
+from ledgerwing.learning.passes import group_points
+from ledgerwing.learning.points import WEIGHT, with_nearest
 
 _DRAWS = 3
 _CANDIDATES_PER_CLUSTER = 4
@@ -35,7 +36,7 @@ class Summary:
         """The best of several clusterings of the summary, with k centres if it has as many."""
         chance = np.random.default_rng(seed)
         attempts = (self._settled(self.extended([], k, chance)) for _ in range(_ATTEMPTS))
-        return min(attempts, key=lambda found: self.weights @ nearest(self.means, found)[1]).tolist()
+        return min(attempts, key=self._cost).tolist()
 
     def extended(self, centres: Centres, k: int, chance: np.random.Generator) -> Centres:
         """The given centres and as many far and heavy groups as it takes to have k."""
@@ -48,6 +49,9 @@ class Summary:
             gaps = np.minimum(gaps, np.square(self.means - chosen).sum(axis=1))
         return centres
 
+    def _cost(self, centres: np.ndarray) -> float:
+        return self.weights @ nearest(self.means, centres)[1]
+
     def _settled(self, start: Centres) -> np.ndarray:
         centres = np.array(start)
         for _ in range(_ITERATIONS):
@@ -62,12 +66,11 @@ def summarise(points: DataFrame, k: int, seed: int) -> Summary | None:
     """A summary that is fine enough to start up to k clusters, or None if there are no points."""
     candidates = []
     for draw in range(_DRAWS):
-        candidates += _draw(points, candidates, _CANDIDATES_PER_CLUSTER * k, f"{seed}/{draw}")
+        candidates += _draw(points, candidates, _CANDIDATES_PER_CLUSTER * k, f"{seed:d}/{draw}")
     if not candidates:
         return None
-    groups = sorted(cluster_means(with_nearest(points, candidates), len(candidates[0])).collect())
-    weights = np.array([group[WEIGHT] for group in groups], dtype=float)
-    return Summary(np.array([group.mean for group in groups]), weights)
+    [groups] = group_points(points, [candidates])
+    return Summary(groups.means[groups.weights > 0], groups.weights[groups.weights > 0])
 
 
 def _draw(points: DataFrame, taken: Centres, count: int, salt: str) -> list[list[float]]:
@@ -75,10 +78,9 @@ def _draw(points: DataFrame, taken: Centres, count: int, salt: str) -> list[list
 
     A point's luck is a hash of its features, so neither layout nor retries affect the draw.
     """
+    rate = WEIGHT
     if taken:
-        points, rate = with_nearest(points, taken), F.col(WEIGHT) * F.col(DISTANCE)
-    else:
-        rate = F.col(WEIGHT)
-    luck = (F.shiftrightunsigned(F.xxhash64(F.lit(salt), FEATURES), 11) + 1) / 2.0**53
-    racers = points.where(rate > 0).select((-F.log(luck) / rate).alias("wait"), FEATURES)
+        points, rate = with_nearest(points, taken), f"({WEIGHT} * {DISTANCE})"
+    luck = f"(shiftrightunsigned(xxhash64('{salt}', {FEATURES}), 11) + 1) / power(2, 53)"
+    racers = points.where(f"{rate} > 0").selectExpr(f"-ln({luck}) / {rate} AS wait", FEATURES)
     return [row[FEATURES] for row in racers.orderBy("wait", FEATURES).take(count)]

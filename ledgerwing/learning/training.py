@@ -1,18 +1,18 @@
-"""Train k-means on weighted points. The same points and seed give the same centres in any layout."""
+"""Train k-means on weighted points. Equal points and seeds give equal centres in any layout."""
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.learning.distances import CLUSTER_ID, DISTANCE, Centres, nearest_centre
+from ledgerwing.learning.distances import DISTANCE, Centres, nearest_centre
 from ledgerwing.learning.features import FEATURES
-from ledgerwing.learning.points import WEIGHT, cluster_means, with_nearest
+from ledgerwing.learning.passes import group_points
+from ledgerwing.learning.points import WEIGHT
 from ledgerwing.learning.seeding import summarise
 
 MAX_ITERATIONS = 20
@@ -40,42 +40,39 @@ def learn_centres(points: DataFrame, sizes: Sequence[int], seed: int) -> dict[in
     summary = summarise(points, sizes[-1], seed)
     if summary is None:
         return {k: [] for k in sizes}
-
-    @inheritable_thread_target(points.sparkSession)
-    def fit(k: int) -> Fit:
-        return refine(points, summary.start(k, seed))
-
-    with ThreadPoolExecutor() as pool:
-        fits = dict(zip(sizes, pool.map(fit, sizes)))
+    fits = refine(points, {k: summary.start(k, seed) for k in sizes})
     for smaller, larger in pairwise(sizes):
         if fits[larger].cost > fits[smaller].cost:
             start = summary.extended(fits[smaller].centres, larger, np.random.default_rng(seed))
-            fits[larger] = refine(points, start)
-    return {k: each.centres for k, each in fits.items()}
+            fits |= refine(points, {larger: start})
+    return {k: fits[k].centres for k in sizes}
+
 
+def refine(points: DataFrame, starts: Mapping[int, Centres]) -> dict[int, Fit]:
+    """Move each centre to the mean of its points until little is gained.
 
-def refine(points: DataFrame, start: Centres) -> Fit:
-    """Move each centre to the mean of its points, one pass per move, until little is gained."""
-    centres = np.array(start)
-    cost = F.sum(F.col(WEIGHT) * F.col(DISTANCE)).alias("cost")
+    All starts that are still moving share each pass over the points.
+    """
+    moving, fits = {k: np.array(start) for k, start in starts.items()}, {}
     for _ in range(MAX_ITERATIONS):
-        clusters = cluster_means(with_nearest(points, centres), centres.shape[1], cost).collect()
-        fit = Fit(centres.tolist(), sum(cluster.cost for cluster in clusters))
-        gain = 0.0
-        for cluster in clusters:
-            gain += cluster[WEIGHT] * np.square(centres[cluster[CLUSTER_ID]] - cluster.mean).sum()
-            centres[cluster[CLUSTER_ID]] = cluster.mean
-        if gain <= TOLERANCE * fit.cost:
+        measured, moving = moving, {}
+        groupings = group_points(points, list(measured.values()))
+        for (k, centres), found in zip(measured.items(), groupings):
+            fits[k] = Fit(centres.tolist(), found.cost)
+            gain = found.weights @ np.square(found.means - centres).sum(axis=1)
+            if gain > TOLERANCE * found.cost:
+                moving[k] = found.means
+        if not moving:
             break
-    return fit
+    return fits
 
 
 def compare_costs(centres: Mapping[int, Centres], **point_sets: DataFrame) -> DataFrame:
     """Per ``k``, the ``<set>_rows`` and ``<set>_cost`` of each named set, all in one pass."""
-    tagged = [points.select(FEATURES, F.col(WEIGHT).alias(name)) for name, points in point_sets.items()]
-    together = tagged[0]
-    for points in tagged[1:]:
-        together = together.unionByName(points, allowMissingColumns=True)
+    together = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (points.select(FEATURES, F.col(WEIGHT).alias(name)) for name, points in point_sets.items()),
+    )
     scored = together.withColumns(
         {f"gap_{k}": nearest_centre(F.col(FEATURES), each)[DISTANCE] for k, each in centres.items()}
     )

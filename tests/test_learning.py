@@ -5,11 +5,12 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 
 from ledgerwing.learning.features import fit_encoding
+from ledgerwing.learning.passes import group_points
 from ledgerwing.learning.preparation import NUMBER_FEATURES, training_and_test
 from ledgerwing.learning.seeding import Summary
 from ledgerwing.learning.training import compare_costs, learn_centres
@@ -118,6 +119,37 @@ def points_on_a_line(spark, weights: dict[float, int]):
     return literal_table(spark, rows, "features array<double>, weight bigint")
 
 
+def test_a_pass_gives_weighted_means_that_no_layout_changes(spark):
+    chance = np.random.default_rng(1)
+    places, weights = chance.lognormal(0, 2, (3000, 2)), chance.integers(1, 1000, 3000)
+    rows = list(zip(places.tolist(), weights.tolist()))
+    points = literal_table(spark, rows, "features array<double>, weight bigint")
+    centres = [[0.0, 0.0], [9.0, 9.0], [-1e6, 0.0]]
+    [one], [many] = (group_points(points.repartition(count), [centres]) for count in (1, 7))
+    assert (one.means.tolist(), one.cost) == (many.means.tolist(), many.cost)
+
+    distances = squared_distances(places, centres)
+    first = distances.argmin(axis=1) == 0
+    assert one.weights.tolist() == sums_by_nearest(places, centres, weights)
+    assert one.means[0] == pytest.approx(np.average(places[first], 0, weights[first]))
+    assert one.means[2].tolist() == centres[2]
+    assert one.cost == pytest.approx(weights @ distances.min(axis=1))
+
+
+def test_a_portable_model_scores_lines_as_its_report_says(spark, data_dir, tmp_path):
+    saved = str(tmp_path / "model")
+    report = clusters.line_clusters_portable(spark, data_dir, save_to=saved).collect()
+    model = PipelineModel.load(saved)
+    centres = model.stages[-1].clusterCenters()
+    periods = training_and_test(INVOICE_LINES.read(spark, data_dir))
+    for column, lines in zip(("train_rows", "test_rows"), periods):
+        encoded = np.array([row.features.toArray() for row in model.transform(lines).collect()])
+        nearest = Counter(squared_distances(encoded, centres).argmin(axis=1).tolist())
+        assert nearest == Counter({row.cluster_id: row[column] for row in report})
+        if column == "train_rows":
+            assert squared_distances(encoded, centres).min(axis=1).sum() <= spread(encoded) / 5
+
+
 def test_a_fit_that_is_worse_than_a_smaller_one_is_redone(spark, monkeypatch):
     points = points_on_a_line(spark, {0.0: 1, 1.0: 1, 100.0: 1, 101.0: 1})
     starts = {2: [[0.0], [100.0]], 3: [[500.0], [600.0], [700.0]]}
