@@ -1,39 +1,30 @@
-"""List, explain and run the named jobs from a command line."""
+"""Run named jobs, SQL, merges and standing streams from a command line."""
 
 import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from ledgerwing.plans.catalog import jobs
 from ledgerwing.session import build_session, local_settings
+from ledgerwing.sources.csv_files import stream_csv
+from ledgerwing.sources.feeds import INVOICE_SCHEMA
+from ledgerwing.sources.keyed_table import read_keyed_table
+from ledgerwing.sources.spend_table import merge_delivery
+from ledgerwing.sources.tables import INVOICE_LINES, publish
+from ledgerwing.sources.text_files import FolderFiles
+from ledgerwing.sources.views import publish_sources
+from ledgerwing.streaming import arrivals
+from ledgerwing.streaming.sinks import finish
+from ledgerwing.streaming.spend import start_closed_days, start_live_spend
 
+_STREAMS = {"live-spend": start_live_spend, "closed-days": start_closed_days}
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledgerwing", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show every job with its purpose and parameters")
-    run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=list(jobs()), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder with the tables and feeds")
-    run.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        metavar="NAME=VALUE",
-        help="a job parameter; numbers, lists and mappings are written as JSON",
-    )
-    run.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-    result = run.add_mutually_exclusive_group()
-    result.add_argument("--output", help="write the result as Parquet to this new folder")
-    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print the first rows")
-    result.add_argument("--explain", action="store_true", help="print the result's plan")
-    return parser
 
-
-def _options(job: Callable) -> dict[str, inspect.Parameter]:
-    """The parameters that follow the session and the data folder."""
-    return dict(list(inspect.signature(job).parameters.items())[2:])
+class UsageError(ValueError):
+    """A request that cannot be carried out as written."""
 
 
 def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, object]:
@@ -41,37 +32,124 @@ def job_arguments(job: Callable, settings: Sequence[str]) -> dict[str, object]:
     options, arguments = _options(job), {}
     for name, _, value in (setting.partition("=") for setting in settings):
         if name not in options:
-            raise ValueError(f"{job.__name__} has no parameter {name!r}; it has {list(options)}")
+            raise UsageError(f"{job.__name__} has no parameter {name!r}; it has {list(options)}")
         is_text = options[name].annotation in (str, str | None)
         try:
             arguments[name] = value if is_text else json.loads(value)
         except json.JSONDecodeError:
-            raise ValueError(f"{name} must be written as JSON, got {value!r}") from None
+            raise UsageError(f"{name} must be written as JSON, got {value!r}") from None
     return arguments
 
 
-def _print_jobs() -> None:
+def _options(job: Callable) -> dict[str, inspect.Parameter]:
+    """The parameters that follow the session and the data folder."""
+    return dict(list(inspect.signature(job).parameters.items())[2:])
+
+
+def _session(request: argparse.Namespace, name: str) -> SparkSession:
+    return build_session(name, local_settings(request.local) if request.local else None)
+
+
+def _deliver(result: DataFrame, request: argparse.Namespace) -> None:
+    if request.output:
+        result.write.parquet(request.output)
+    elif request.explain:
+        result.explain("formatted")
+    else:
+        result.show(request.show, truncate=False)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """Show every job with its parameters and purpose."""
     for name, job in jobs().items():
         print(f"{name}({', '.join(_options(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _run(request: argparse.Namespace) -> None:
+    """Run one job."""
+    job = jobs()[request.job]
+    arguments = job_arguments(job, request.set)
+    _deliver(job(_session(request, request.job), request.data, **arguments), request)
+
+
+def _sql(request: argparse.Namespace) -> None:
+    """Query the tables and feeds of a data folder, or stored spend tables."""
+    spark = _session(request, "sql")
+    if request.data:
+        publish_sources(spark, request.data)
+    for name, path in request.table:
+        publish(read_keyed_table(spark, path), name)
+    _deliver(spark.sql(request.query), request)
+
+
+def _merge(request: argparse.Namespace) -> None:
+    """Add one delivery of invoice lines to a stored spend table, unless it is already in."""
+    reader = _session(request, "merge").read.schema(INVOICE_LINES.schema)
+    merge_delivery(request.into, reader.parquet(request.delivery), request.name)
+
+
+def _watch(request: argparse.Namespace) -> None:
+    """Keep a spend table current from the invoice files that arrive in a folder."""
+    if request.csv and request.stream == "closed-days":
+        raise UsageError("closed-days needs the file_date of each line, which CSV files lack")
+    spark = _session(request, request.stream)
+    if request.csv:
+        files = FolderFiles(spark, request.inbox)
+        lines = stream_csv(files, INVOICE_SCHEMA, request.files_per_batch or 1)
+    else:
+        lines = arrivals.watch(spark, request.inbox, INVOICE_LINES.schema, request.files_per_batch)
+    finish(_STREAMS[request.stream](lines, request.home, catch_up=request.catch_up))
+
+
+def _parser() -> argparse.ArgumentParser:
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    with_result = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    result = with_result.add_mutually_exclusive_group()
+    result.add_argument("--output", help="write the result as Parquet to this new folder")
+    result.add_argument("--show", type=int, default=20, metavar="ROWS", help="print the first rows")
+    result.add_argument("--explain", action="store_true", help="print the result's plan")
+
+    parser = argparse.ArgumentParser(prog="ledgerwing", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> Callable:
+        options = commands.add_parser(name, help=action.__doc__, parents=parents)
+        options.set_defaults(action=action)
+        return options.add_argument
+
+    command("list", _list)
+
+    option = command("run", _run, with_result)
+    option("job", choices=list(jobs()), metavar="JOB")
+    option("--data", required=True, help="folder with the tables and feeds")
+    option("--set", action="append", default=[], metavar="NAME=VALUE", help="text or JSON value")
+
+    option = command("sql", _sql, with_result)
+    option("query")
+    option("--data", help="folder with the tables and feeds")
+    option("--table", action="append", default=[], nargs=2, metavar=("NAME", "PATH"))
+
+    option = command("merge", _merge, on_spark)
+    option("delivery", help="Parquet file or folder of invoice lines")
+    option("--name", required=True, help="what the table knows this delivery by")
+    option("--into", required=True, help="folder of the spend table")
+
+    option = command("watch", _watch, on_spark)
+    option("stream", choices=list(_STREAMS))
+    option("--inbox", required=True, help="folder in which files arrive")
+    option("--home", required=True, help="folder for the stream's table and progress")
+    option("--csv", action="store_true", help="the files are CSV, not Parquet")
+    option("--files-per-batch", type=int, help="by default one CSV file, or all Parquet files")
+    option("--catch-up", action="store_true", help="stop after the files that are there now")
+    return parser
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
     parser = _parser()
     request = parser.parse_args(argv)
-    if request.command == "list":
-        _print_jobs()
-        return
-    job = jobs()[request.job]
     try:
-        arguments = job_arguments(job, request.set)
-    except ValueError as problem:
+        request.action(request)
+    except UsageError as problem:
         parser.error(str(problem))
-    spark = build_session(request.job, local_settings(request.local) if request.local else None)
-    result = job(spark, request.data, **arguments)
-    if request.output:
-        result.write.parquet(request.output)
-    elif request.explain:
-        result.explain("formatted")
-    else:
-        result.show(request.show, truncate=False)

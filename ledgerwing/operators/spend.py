@@ -1,12 +1,13 @@
 """Customer spend per time window: one definition for batch jobs, merges and streams."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwing.functions.names import aliased
+from ledgerwing.functions.names import aliased, sort_keys
 from ledgerwing.operators.ordering import top_rows
 
 COST_DECIMALS = 4
+SPEND_INPUTS = ("customer_id", "invoice_date", "quantity", "unit_price")
 SPEND_KEYS = ("customer_id", "window_start", "window_end")
 
 # Largest purchases first; the other keys make the order total.
@@ -43,3 +44,13 @@ def reported(totals: DataFrame) -> DataFrame:
 def largest_purchases(totals: DataFrame, count: int) -> DataFrame:
     """The largest totals, numbered by ``place``."""
     return top_rows(reported(totals), LARGEST_FIRST, count)
+
+
+def peak_purchases(totals: DataFrame) -> DataFrame:
+    """Each customer's largest total, the earliest of equal ones.
+
+    Spark keeps only a customer's best row in each task before it shuffles.
+    """
+    ranking = Window.partitionBy("customer_id").orderBy(*sort_keys(LARGEST_FIRST))
+    ranked = reported(totals).withColumn("_place", F.row_number().over(ranking))
+    return ranked.where("_place = 1").drop("_place")

@@ -1,7 +1,5 @@
 """Find the named jobs: they are the public functions of the job modules."""
 
-import importlib
-import importlib.util
 import inspect
 from collections.abc import Callable
 
@@ -50,11 +48,3 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
-
-
-def result_sql(job: Callable[..., DataFrame]) -> str | None:
-    """DuckDB SQL for what a job returns with its default parameters, if SQL can state that."""
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), job.__name__.upper(), None)

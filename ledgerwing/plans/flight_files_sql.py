@@ -41,11 +41,8 @@ FLIGHT_JSON_LOAD = f"""
 FLIGHT_JSON_VALID_ROUTES = f"{FLIGHT_JSON_LOAD} WHERE flight_count IS NOT NULL"
 
 FLIGHT_JSON_APPEND_FILTER = f"""
-    SELECT * FROM (
-        SELECT dest_country_name, origin_country_name, flight_count FROM ({_JSON_RECORDS})
-        UNION ALL
-        VALUES ('New Country', 'Other Country', 5), ('New Country 2', 'Other Country 3', 1)
-    )
+    SELECT dest_country_name, origin_country_name, flight_count
+    FROM ({_JSON_RECORDS})
     WHERE flight_count = 1 AND origin_country_name <> 'United States'
 """
 

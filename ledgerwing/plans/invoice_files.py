@@ -74,4 +74,4 @@ def invoice_daily_csv_export(
     lines = INVOICE_LINES.read(spark, data_dir)
     target = target or new_path(spark, "invoices-by-day")
     write_daily_csv(lines, target, "file_date", feeds.INVOICE_HEADER)
-    return read_daily_csv(spark, target, lines.schema, "file_date")
+    return read_daily_csv(spark, target, lines.schema)

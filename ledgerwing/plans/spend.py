@@ -1,38 +1,47 @@
 """Jobs that total each customer's spend per day: in one pass, by merging, and as streams.
 
-The stream jobs work off a stored backlog and return the final result. A standing stream is made
-of the same parts from :mod:`ledgerwing.streaming`, with a lasting checkpoint folder. A job that
-stores a table keeps it at ``target``, by default in the shared folder.
+The stream jobs work off the stored history and return the final result; the same streams stand
+by for new files under ``ledgerwing watch``. A job that stores a table keeps it at ``target``, by
+default in the shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.names import sort_keys
-from ledgerwing.operators.spend import LARGEST_FIRST, largest_purchases, reported, spend_totals
+from ledgerwing.operators.spend import (
+    LARGEST_FIRST,
+    SPEND_INPUTS,
+    largest_purchases,
+    peak_purchases,
+    reported,
+    spend_totals,
+)
 from ledgerwing.plans.invoice_files import invoice_csv_load
 from ledgerwing.sources import feeds
 from ledgerwing.sources.csv_files import read_csv, record_schema, stream_csv
-from ledgerwing.sources.spend_table import spend_table
+from ledgerwing.sources.keyed_table import read_keyed_table
+from ledgerwing.sources.spend_table import merge_delivery
 from ledgerwing.sources.tables import INVOICE_LINES
 from ledgerwing.sources.text_files import ArchivedFiles, open_files
 from ledgerwing.sources.workspace import new_path, scratch_folder
 from ledgerwing.streaming import arrivals
-from ledgerwing.streaming.sinks import finish, start_appends, start_upserts
+from ledgerwing.streaming.sinks import finish
 from ledgerwing.streaming.spend import (
     GRACE_DAYS,
     LIVE_TABLE,
-    closed_day_totals,
     largest_live_purchases,
+    start_closed_days,
     start_live_spend,
+    start_spend_upserts,
 )
 
-SPEND_COLUMNS = ["customer_id", "invoice_date", "quantity", "unit_price", "file_date"]
+DELIVERED_COLUMNS = (*SPEND_INPUTS, "file_date")
 SECOND_DELIVERY = "2011-07-01"
 
 
-def _spend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return INVOICE_LINES.read(spark, data_dir).select(*SPEND_COLUMNS)
+def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return INVOICE_LINES.read(spark, data_dir).select(*DELIVERED_COLUMNS)
 
 
 def _two_deliveries(lines: DataFrame, second_from: str) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +51,12 @@ def _two_deliveries(lines: DataFrame, second_from: str) -> tuple[DataFrame, Data
 
 def top_customer_days(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Rank the largest amounts that any customer spent on one day."""
-    return largest_purchases(spend_totals(_spend_lines(spark, data_dir)), count)
+    return largest_purchases(spend_totals(INVOICE_LINES.read(spark, data_dir)), count)
+
+
+def customer_peak_hours(spark: SparkSession, data_dir: str, duration: str = "1 hour") -> DataFrame:
+    """Find the hour, or other time window, in which each customer made their largest purchase."""
+    return peak_purchases(spend_totals(INVOICE_LINES.read(spark, data_dir), duration))
 
 
 def invoice_csv_daily_spend(
@@ -61,17 +75,14 @@ def daily_spend_incremental_merge(
 ) -> DataFrame:
     """Build a stored spend table from two deliveries, the second of which is offered twice.
 
-    Late lines add to the days stored earlier. The table knows each delivery by its name, so a
-    retried one changes nothing.
+    The result equals one pass over all lines: late lines add to the days stored earlier, and
+    the retried delivery changes nothing.
     """
-    first, second = (
-        spend_totals(lines, line_count=F.count("*"))
-        for lines in _two_deliveries(_spend_lines(spark, data_dir), second_from)
-    )
-    table = spend_table(target or new_path(spark, "daily-spend"), like=first)
-    table.add(first, f"files before {second_from}")
-    table.add(second, f"files from {second_from}")
-    table.add(second, f"files from {second_from}")
+    first, second = _two_deliveries(_delivered_lines(spark, data_dir), second_from)
+    target = target or new_path(spark, "daily-spend")
+    merge_delivery(target, first, f"files before {second_from}")
+    merge_delivery(target, second, f"files from {second_from}")
+    table = merge_delivery(target, second, f"files from {second_from}")
     return reported(table.read())
 
 
@@ -79,23 +90,22 @@ def invoice_csv_stream_daily_spend(
     spark: SparkSession,
     data_dir: str,
     pattern: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 1,
     target: str | None = None,
 ) -> DataFrame:
     """Stream the daily CSV files into the live table ``customer_purchases``.
 
-    A standing stream takes one file per batch. For a backlog that would leave the cluster idle,
-    so unless a number is given, the waiting files are divided over a few batches.
+    An archived feed is first unpacked into a few deliveries. Many tasks write each of them in
+    parts, and the parts of a delivery together count as one file.
     """
     files = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
-    with scratch_folder(spark, "csv-stream") as scratch:
+    home = new_path(spark, "live-spend", target)
+    with scratch_folder(spark, "inbox") as scratch:
         if isinstance(files, ArchivedFiles):
-            files = files.unpack_csv(f"{scratch}/inbox", arrivals.BACKLOG_BATCHES)
-        backlog = read_csv(files, feeds.INVOICE_SCHEMA)
-        files_per_batch = files_per_batch or arrivals.backlog_share(backlog)
-        totals = spend_totals(stream_csv(files, record_schema(backlog), files_per_batch))
-        table = spend_table(target or new_path(spark, "daily-spend"), like=totals)
-        finish(start_live_spend(totals, table, f"{scratch}/progress", catch_up=True))
+            files = files.unpack_csv(f"{scratch}/csv", arrivals.BACKLOG_BATCHES)
+            files_per_batch *= arrivals.backlog_share(files.lines())
+        schema = record_schema(read_csv(files, feeds.INVOICE_SCHEMA))
+        finish(start_live_spend(stream_csv(files, schema, files_per_batch), home, catch_up=True))
     return spark.table(LIVE_TABLE)
 
 
@@ -103,11 +113,10 @@ def stream_top_customer_days(
     spark: SparkSession, data_dir: str, count: int = 5, target: str | None = None
 ) -> DataFrame:
     """Stream the invoice table into a live spend table, and rank its largest days by SQL."""
-    with scratch_folder(spark, "spend-stream") as scratch:
-        lines = arrivals.replay(spark, INVOICE_LINES, data_dir, SPEND_COLUMNS, f"{scratch}/inbox")
-        totals = spend_totals(lines)
-        table = spend_table(target or new_path(spark, "daily-spend"), like=totals)
-        finish(start_live_spend(totals, table, f"{scratch}/progress", catch_up=True))
+    home = new_path(spark, "live-spend", target)
+    with scratch_folder(spark, "inbox") as inbox:
+        lines = arrivals.replay(spark, INVOICE_LINES, data_dir, SPEND_INPUTS, inbox)
+        finish(start_live_spend(lines, home, catch_up=True))
     return largest_live_purchases(spark, count)
 
 
@@ -115,12 +124,11 @@ def stream_daily_spend_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Stream the invoice table into a stored spend table, upserting what each batch changes."""
-    with scratch_folder(spark, "spend-stream") as scratch:
-        lines = arrivals.replay(spark, INVOICE_LINES, data_dir, SPEND_COLUMNS, f"{scratch}/inbox")
-        totals = spend_totals(lines, last_file_date=F.max("file_date"))
-        table = spend_table(target or new_path(spark, "daily-spend"), like=totals)
-        finish(start_upserts(totals, table, f"{scratch}/progress", catch_up=True))
-    return reported(table.read())
+    home = new_path(spark, "daily-spend", target)
+    with scratch_folder(spark, "inbox") as inbox:
+        lines = arrivals.replay(spark, INVOICE_LINES, data_dir, DELIVERED_COLUMNS, inbox)
+        finish(start_spend_upserts(lines, home, catch_up=True, last_file_date=F.max("file_date")))
+    return reported(read_keyed_table(spark, home))
 
 
 def stream_daily_spend_restart(
@@ -131,30 +139,27 @@ def stream_daily_spend_restart(
 ) -> DataFrame:
     """Run the spend stream on one delivery, stop it, and resume it when the next has arrived.
 
-    The second run finds the finished files and the running totals in the checkpoint folder.
+    The second run finds the finished files and the running totals in the stream's home folder.
     """
-    lines = _spend_lines(spark, data_dir)
-    target = target or new_path(spark, "daily-spend")
-    with scratch_folder(spark, "spend-stream") as scratch:
+    lines = _delivered_lines(spark, data_dir)
+    home = new_path(spark, "daily-spend", target)
+    with scratch_folder(spark, "inbox") as inbox:
         for delivery in _two_deliveries(lines, second_from):
-            arrivals.deliver(delivery, f"{scratch}/inbox")
-            arriving = arrivals.watch(spark, f"{scratch}/inbox", lines.schema)
-            totals = spend_totals(arriving, line_count=F.count("*"))
-            table = spend_table(target, like=totals)
-            finish(start_upserts(totals, table, f"{scratch}/progress", catch_up=True))
-    return reported(table.read())
+            arrivals.deliver(delivery, inbox)
+            arriving = arrivals.watch(spark, inbox, lines.schema)
+            finish(start_spend_upserts(arriving, home, catch_up=True, line_count=F.count("*")))
+    return reported(read_keyed_table(spark, home))
 
 
 def stream_closed_days(
     spark: SparkSession, data_dir: str, grace_days: int = GRACE_DAYS, target: str | None = None
 ) -> DataFrame:
     """Stream deliveries in date order, and store each customer day once it can no longer change."""
-    lines = _spend_lines(spark, data_dir)
-    target = target or new_path(spark, "closed-days")
-    with scratch_folder(spark, "spend-stream") as scratch:
+    lines = _delivered_lines(spark, data_dir)
+    home = new_path(spark, "closed-days", target)
+    with scratch_folder(spark, "inbox") as inbox:
         for delivery in arrivals.date_spans(lines, "file_date"):
-            arrivals.deliver(delivery, f"{scratch}/inbox")
-            arriving = arrivals.watch(spark, f"{scratch}/inbox", lines.schema)
-            closed = closed_day_totals(arriving, grace_days)
-            finish(start_appends(closed, target, f"{scratch}/progress", catch_up=True))
-    return spark.read.schema(closed.schema).parquet(target)
+            arrivals.deliver(delivery, inbox)
+            arriving = arrivals.watch(spark, inbox, lines.schema)
+            finish(start_closed_days(arriving, home, grace_days, catch_up=True))
+    return spark.read.parquet(home)

@@ -23,6 +23,18 @@ TOP_CUSTOMER_DAYS = f"""
 """
 STREAM_TOP_CUSTOMER_DAYS = TOP_CUSTOMER_DAYS
 
+CUSTOMER_PEAK_HOURS = """
+    SELECT DISTINCT ON (customer_id) * FROM (
+        SELECT customer_id, date_trunc('hour', invoice_date) AS window_start,
+            window_start + INTERVAL 1 HOUR AS window_end,
+            round(sum(quantity * unit_price), 4) AS total_cost
+        FROM invoice_lines
+        WHERE invoice_date IS NOT NULL
+        GROUP BY customer_id, window_start
+    )
+    ORDER BY total_cost DESC NULLS LAST, window_start
+"""
+
 INVOICE_CSV_DAILY_SPEND = _daily_spend(f"({INVOICE_CSV_ROWS})")
 INVOICE_CSV_STREAM_DAILY_SPEND = INVOICE_CSV_DAILY_SPEND
 

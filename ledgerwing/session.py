@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Running totals per customer and day outgrow the heap, so stream state lives in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,7 +27,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     app_name: str = "ledgerwing", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on the cluster that ``spark-submit`` names; ``settings`` win over defaults."""
+    """Start a session on the cluster that ``spark-submit`` names, with ``settings`` on top."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
@@ -38,4 +39,11 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk Hadoop starts a process for each file that it creates or renames. These
+        # settings spare a stream its second set of checksums and the costlier way to rename.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
     }

@@ -22,7 +22,7 @@ _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+(?:"|\z)'
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the leading fields of ``line_text`` as text columns; surplus fields are ignored.
 
-    Most lines hold no quote. They are cut at their commas, which costs a fraction of a parse.
+    Most lines hold no quote. They are cut at their commas, which is cheaper than a parse.
     """
     line = F.col("line_text")
     cut = lines.withColumn("_pieces", F.when(~line.contains('"'), F.split(line, ",")))
@@ -37,7 +37,7 @@ def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def field_count(line: Column) -> Column:
     """The number of fields in a line: one more than its commas outside quoted fields."""
     bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(bare, ","))
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def typed_columns(schema: StructType) -> list[Column]:

@@ -1,14 +1,13 @@
 """A CSV folder with one subfolder per day, written and read back without loss.
 
-Files lie at ``month=2011-06/day=2011-06-24/part-*.csv``. A null is an empty field and an empty
-text is ``""``; quotes are doubled, and a value with a line break is quoted.
+Files lie at ``<day column>=2011-06-24/part-*.csv``. A null is an empty field and an empty text
+is ``""``; quotes are doubled, and a value with a line break is quoted.
 """
 
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import named
@@ -23,7 +22,7 @@ _DIALECT = {
 }
 
 # A file with quoted line breaks is read by a single task, so files must stay moderate.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 def write_daily_csv(
@@ -32,7 +31,8 @@ def write_daily_csv(
     """Write rows to a new folder, separated by the date column ``day``.
 
     ``header`` renames the other columns in the files. Rebalancing gives a quiet day one file
-    and splits a busy day over many tasks.
+    and splits a busy day over many tasks. Rows are moved and sorted while they are still compact,
+    and become text last.
     """
     fields = rows.drop(day).schema
     # The text form of a time has a fraction only where there is one, and then all of it.
@@ -40,24 +40,19 @@ def write_daily_csv(
         named(field.name).cast("string").alias(name)
         for field, name in zip(fields, header or fields.names, strict=True)
     ]
-    month = F.substring_index(named(day).cast("string"), "-", 2)
-    dated = rows.hint("rebalance", named(day)).select(
-        *values, month.alias("month"), named(day).alias("day")
-    )
-    writer = dated.write.partitionBy("month", "day").option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(folder)
+    by_day = rows.hint("rebalance", named(day)).sortWithinPartitions(named(day))
+    writer = by_day.select(*values, named(day)).write.partitionBy(day)
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def read_daily_csv(
-    spark: SparkSession, folder: str, schema: StructType, day: str, pattern: str = "*"
+    spark: SparkSession, folder: str, schema: StructType, pattern: str = "*"
 ) -> DataFrame:
     """Read such a folder under the schema of the rows that were written.
 
-    The pattern picks subfolders, for example ``"month=2011-0[1-6]"``.
+    The pattern picks subfolders, for example ``"*=2011-0[1-6]-*"``.
     """
-    stored = StructType([field for field in schema if field.name != day])
-    stored = stored.add("month", "string").add("day", "date")
     # The reader turns "" into null unless null has another name, so give it one that no text has.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex)
-    rows = reader.schema(stored).option("basePath", folder).csv(f"{folder}/{pattern}")
-    return rows.withColumnRenamed("day", day).select(*map(named, schema.names))
+    rows = reader.schema(schema).option("basePath", folder).csv(f"{folder}/{pattern}")
+    return rows.select(*map(named, schema.names))

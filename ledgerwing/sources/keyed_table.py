@@ -1,9 +1,9 @@
 """A stored Parquet table with one row per key, kept current by merging in changes.
 
-A merge rewrites only the partitions that its changes touch. It writes them to new folders and
-then publishes a small numbered file that lists the current folder of every partition. Readers
-see the table before or after a merge and never in between, and a merge that fails leaves no
-trace in it. The table expects one writer at a time.
+Plain Parquet has no ``MERGE``, and overwriting partitions in place loses them if the job dies
+halfway. A merge therefore writes the partitions that it touches to new folders, and then
+publishes a small numbered file that lists the current folder of every partition. Readers see the
+table before or after a merge and never in between. The table expects one writer at a time.
 """
 
 import json
@@ -24,13 +24,33 @@ _PARTITION = "partition"
 
 @dataclass(frozen=True)
 class _Version:
-    """The folder of each partition, and the last batch number taken from each source."""
+    """The columns, the folder of each partition, and the last batch taken from each source."""
 
+    schema: dict
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
 
+def _latest_version(spark: SparkSession, path: str) -> _Version | None:
+    names = storage.children(spark, f"{path}/versions")
+    latest = max((name for name in names if name.endswith(".json")), default=None)
+    return latest and _Version(**json.loads(storage.read_text(spark, f"{path}/versions/{latest}")))
+
+
+def _read(spark: SparkSession, path: str, version: _Version, labels: Iterable[str]) -> DataFrame:
+    folders = [f"{path}/{version.folders[label]}" for label in labels]
+    return spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+
+
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that some other job maintains."""
+    version = _latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"Nothing has been merged into {path}")
+    return _read(spark, path, version, version.folders)
+
+
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
     """The table at ``path``. ``partition`` is a coarse function of the keys, such as a month."""
@@ -43,7 +63,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid and unchanged while later merges run."""
-        return self._read(self._current().folders.values())
+        version = self._current()
+        return _read(self.spark, self.path, version, version.folders)
 
     def upsert(self, changes: DataFrame, source: str, batch: int = 0) -> bool:
         """Insert new keys and replace existing ones, given one changed row per key.
@@ -59,8 +80,12 @@ class KeyedTable:
     def superseded_folders(self) -> list[str]:
         """Folders that a retention job may delete once no merge or older read is running."""
         current = set(self._current().folders.values())
-        writes = storage.children(self.spark, f"{self.path}/data")
-        written = (folder for name in writes for folder in self._folders(f"data/{name}").values())
+        written = (
+            f"data/{write}/{name}"
+            for write in storage.children(self.spark, f"{self.path}/data")
+            for name in storage.children(self.spark, f"{self.path}/data/{write}")
+            if name.startswith(f"{_PARTITION}=")
+        )
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
     def _replaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -79,40 +104,36 @@ class KeyedTable:
         source: str,
         batch: int,
     ) -> bool:
-        require_same_columns(self.schema, changes.schema)
         old = self._current()
+        require_same_columns(StructType.fromJson(old.schema), changes.schema)
         if old.applied.get(source, -1) >= batch:
             return False
-        # Writing the changes first computes them once, and finishes the partitions that are new.
-        changed = self._write(changes)
-        shared = sorted(changed.keys() & old.folders.keys())
-        if shared:
-            stored = self._read(old.folders[partition] for partition in shared)
-            arrived = self._read(changed[partition] for partition in shared)
-            changed |= self._write(combine(stored, arrived))
-        new = _Version(old.number + 1, old.folders | changed, old.applied | {source: batch})
+        changes.persist()
+        try:
+            touched = {row[0] for row in changes.select(self._label()).distinct().collect()}
+            known = sorted(touched & old.folders.keys())
+            stored = _read(self.spark, self.path, old, known)
+            target = self._write(combine(stored, changes) if known else stored.union(changes))
+        finally:
+            changes.unpersist()
+        folders = old.folders | {label: f"{target}/{_PARTITION}={label}" for label in touched}
+        new = _Version(old.schema, old.number + 1, folders, old.applied | {source: batch})
         version_file = f"{self.path}/versions/{new.number:012d}.json"
         storage.publish_text(self.spark, version_file, json.dumps(asdict(new)))
         return True
 
     def _current(self) -> _Version:
-        names = storage.children(self.spark, f"{self.path}/versions")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        if latest is None:
-            return _Version()
-        return _Version(**json.loads(storage.read_text(self.spark, f"{self.path}/versions/{latest}")))
+        return _latest_version(self.spark, self.path) or _Version(self.schema.jsonValue())
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _label(self) -> Column:
+        """A row's partition as text that is safe in a folder name."""
+        safe = F.regexp_replace(self.partition.cast("string"), r"[^\w-]|\A\z", "_")
+        return F.coalesce(safe, F.lit("_")).alias(_PARTITION)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> str:
+        """Write to a new folder: a small partition as one file, a large one by many tasks."""
         target = f"data/{uuid.uuid4().hex}"
         columns = [named(each.name).cast(each.dataType) for each in self.schema]
-        placed = rows.select(*columns, self.partition.alias(_PARTITION))
+        placed = rows.select(*columns, self._label()).hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{target}")
-        return self._folders(target)
-
-    def _folders(self, target: str) -> dict[str, str]:
-        names = storage.children(self.spark, f"{self.path}/{target}")
-        return {name: f"{target}/{name}" for name in names if name.startswith(f"{_PARTITION}=")}
+        return target

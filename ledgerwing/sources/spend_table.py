@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.operators.spend import SPEND_KEYS
+from ledgerwing.operators.spend import SPEND_KEYS, spend_totals
 from ledgerwing.sources.keyed_table import KeyedTable
 
 
@@ -13,5 +13,17 @@ def spend_table(path: str, like: DataFrame) -> KeyedTable:
     It is partitioned by month: lines arrive at most weeks late, so a daily delivery rewrites
     one or two months however long the history is.
     """
-    month = F.trunc(F.col("window_start"), "month")
+    month = F.year("window_start") * 100 + F.month("window_start")
     return KeyedTable(like.sparkSession, path, like.schema, SPEND_KEYS, month)
+
+
+def merge_delivery(path: str, lines: DataFrame, name: str) -> KeyedTable:
+    """Add a delivery of invoice lines to the spend and ``line_count`` stored at a path.
+
+    Late lines add to days stored earlier. The table knows each delivery by its name, so one that
+    is offered again changes nothing and is not even read.
+    """
+    totals = spend_totals(lines, line_count=F.count("*"))
+    table = spend_table(path, like=totals)
+    table.add(totals, name)
+    return table

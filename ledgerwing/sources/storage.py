@@ -11,6 +11,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is a folder."""
     system, location = locate(spark, path)

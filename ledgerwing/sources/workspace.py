@@ -29,9 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for a result that outlives the job."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+def new_path(spark: SparkSession, purpose: str, chosen: str | None = None) -> str:
+    """An unused path for a result that outlives the job: as chosen, else in the shared folder."""
+    if chosen and storage.exists(spark, chosen):
+        raise FileExistsError(f"{chosen} exists already; name a new folder")
+    return chosen or f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager

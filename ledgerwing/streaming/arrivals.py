@@ -14,6 +14,9 @@ from ledgerwing.sources.tables import Table
 # A backlog is worked off in this many batches, each spread over the whole cluster.
 BACKLOG_BATCHES = 3
 
+# A Parquet file this small has one row group and so one reader; more files mean more readers.
+_ROWS_PER_FILE = 500_000
+
 
 def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
@@ -23,9 +26,9 @@ def watch(
     return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
-def deliver(rows: DataFrame, folder: str) -> None:
+def deliver(rows: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
     """Let rows arrive in a watched folder as new files."""
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
 
 def backlog_share(backlog: DataFrame, batches: int = BACKLOG_BATCHES) -> int:
@@ -49,7 +52,7 @@ def replay(
     rows, folder = table.read(spark, data_dir), table.path(data_dir)
     if len(rows.inputFiles()) < max(batches, 2):
         narrow, folder = rows.select(*columns), scratch
-        narrow.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        deliver(narrow, folder, min(math.ceil(rows.count() / batches), _ROWS_PER_FILE))
         rows = spark.read.schema(narrow.schema).parquet(folder)
     return watch(spark, folder, rows.schema, backlog_share(rows, batches)).select(*columns)
 

@@ -26,6 +26,11 @@ def finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def _stream_id(batch: DataFrame, checkpoint: str) -> str:
+    """Who is writing. Batch numbers count per checkpoint, and so does the id of a query."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
+
+
 def start_upserts(
     totals: DataFrame,
     table: KeyedTable,
@@ -33,12 +38,13 @@ def start_upserts(
     after_batch: Callable[[], object] | None = None,
     catch_up: bool = False,
 ) -> StreamingQuery:
-    """Upsert the totals that each batch changes into a stored table, then call ``after_batch``."""
+    """Upsert the totals that each batch changes into a stored table, then call ``after_batch``.
 
-    def write_batch(changes: DataFrame, batch: int) -> None:
-        # Batch numbers count per checkpoint, and so does the id of a query.
-        stream_id = changes.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not table.upsert(changes, stream_id or checkpoint, batch):
+    This suits any aggregate, as Spark keeps the running values in the stream's state.
+    """
+
+    def write_batch(changes: DataFrame, number: int) -> None:
+        if not table.upsert(changes, _stream_id(changes, checkpoint), number):
             # The table has this batch already, but its running totals must still be committed.
             changes.write.format("noop").mode("append").save()
         if after_batch:
@@ -48,6 +54,27 @@ def start_upserts(
     return _start(writer, checkpoint, catch_up)
 
 
+def start_additions(
+    rows: DataFrame,
+    totals_of: Callable[[DataFrame], DataFrame],
+    table: KeyedTable,
+    checkpoint: str,
+    after_batch: Callable[[], object] | None = None,
+    catch_up: bool = False,
+) -> StreamingQuery:
+    """Add each batch's own totals to a stored table exactly once, then call ``after_batch``.
+
+    This suits sums and counts only, but the stream keeps no state however many keys there are.
+    """
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        table.add(totals_of(batch), _stream_id(batch, checkpoint), number)
+        if after_batch:
+            after_batch()
+
+    return _start(rows.writeStream.foreachBatch(write_batch), checkpoint, catch_up)
+
+
 def start_appends(
     rows: DataFrame, path: str, checkpoint: str, catch_up: bool = False
 ) -> StreamingQuery:

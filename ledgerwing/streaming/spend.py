@@ -1,37 +1,60 @@
-"""Daily customer spend from a stream of invoice lines."""
+"""Daily customer spend from a stream of invoice lines.
 
-from pyspark.sql import DataFrame, SparkSession
+Each stream has a ``home`` folder for its table and its progress, so that neither outlives the
+other. Started again on the same home, a stream goes on where it stopped.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwing.functions.dates import as_clock_time, as_instant
-from ledgerwing.operators.spend import LARGEST_FIRST, reported, spend_totals
-from ledgerwing.sources.keyed_table import KeyedTable
+from ledgerwing.operators.spend import LARGEST_FIRST, SPEND_INPUTS, reported, spend_totals
+from ledgerwing.sources.spend_table import spend_table
 from ledgerwing.sources.tables import publish
-from ledgerwing.streaming.sinks import start_upserts
+from ledgerwing.streaming.sinks import start_additions, start_appends, start_upserts
 
 LIVE_TABLE = "customer_purchases"
 GRACE_DAYS = 3
 
 
+def _progress(home: str) -> str:
+    """The checkpoint folder; the underscore hides it from readers of the table beside it."""
+    return f"{home}/_progress"
+
+
 def start_live_spend(
-    totals: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    name: str = LIVE_TABLE,
-    catch_up: bool = False,
+    lines: DataFrame, home: str, name: str = LIVE_TABLE, catch_up: bool = False
 ) -> StreamingQuery:
     """Keep the complete totals queryable under a name, from the start and after every batch.
 
-    The name points at a stored table, so a batch writes only the months it changes and the
-    totals never have to fit in one machine's memory. No line is too late to count.
+    No line is too late to count, so the totals grow for ever. They are therefore kept neither
+    in memory nor in stream state, but in a stored table of which a batch rewrites only the
+    months that it changes.
     """
+    table = spend_table(home, like=spend_totals(lines))
 
     def republish() -> None:
         publish(reported(table.read()), name)
 
     republish()
-    return start_upserts(totals, table, checkpoint, republish, catch_up)
+    needed = lines.select(*SPEND_INPUTS)
+    return start_additions(needed, spend_totals, table, _progress(home), republish, catch_up)
+
+
+def start_spend_upserts(
+    lines: DataFrame, home: str, catch_up: bool = False, **measures: Column
+) -> StreamingQuery:
+    """Keep a stored table of the totals and of further aggregates, which need not be sums."""
+    totals = spend_totals(lines, **measures)
+    return start_upserts(totals, spend_table(home, like=totals), _progress(home), catch_up=catch_up)
+
+
+def start_closed_days(
+    lines: DataFrame, home: str, grace_days: int = GRACE_DAYS, catch_up: bool = False
+) -> StreamingQuery:
+    """Append the rows of :func:`closed_day_totals` to a Parquet table, each exactly once."""
+    return start_appends(closed_day_totals(lines, grace_days), home, _progress(home), catch_up)
 
 
 def largest_live_purchases(spark: SparkSession, count: int, name: str = LIVE_TABLE) -> DataFrame:

@@ -1,7 +1,8 @@
 """Helpers to build small tables and to compare results."""
 
+import importlib.util
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -135,6 +136,14 @@ def assert_same_rows(actual: Iterable, expected: Iterable) -> None:
     assert len(actual) == len(expected)
 
 
+def result_sql(job: Callable[..., DataFrame]) -> str | None:
+    """DuckDB SQL for what a job returns with its default parameters, if SQL can state that."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB computes from the data folder."""
     with duckdb.connect() as database:
@@ -142,6 +151,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)
         expected = database.sql(sql).to_arrow_table()
-    schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.schema.simpleString() == schema.simpleString()
-    assert_same_rows(result.collect(), expected.to_pylist())
+        schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        assert result.schema.simpleString() == schema.simpleString()
+        database.register("expected", expected)
+        database.register("actual", result.toArrow())
+        # Rows that agree exactly cancel out; the rest must agree but for their last digits.
+        surplus = database.sql("FROM actual EXCEPT ALL FROM expected").fetchall()
+        lacking = database.sql("FROM expected EXCEPT ALL FROM actual").fetchall()
+    assert_same_rows(surplus, lacking)

@@ -1,10 +1,13 @@
-"""The command line lists and runs jobs."""
+"""The command line lists and runs jobs, answers SQL, and keeps spend tables current."""
 
 import pytest
 
 from ledgerwing import cli
 from ledgerwing.plans.catalog import jobs
-from tests.support import rows_of
+from ledgerwing.sources.keyed_table import read_keyed_table
+from ledgerwing.sources.views import publish_sources
+from tests import awkward
+from tests.support import rows_of, write_files, write_tables
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -31,3 +34,39 @@ def test_a_bad_parameter_is_reported_before_spark_starts(capsys, setting, compla
     with pytest.raises(SystemExit):
         cli.main(["run", "flight_preview", "--data", "unused", "--set", setting])
     assert complaint in capsys.readouterr().err
+
+
+def test_sql_sees_the_tables_and_feeds_that_a_folder_holds(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", invoice_lines=[awkward.line()])
+    write_files(tmp_path / "data/flight_csv", {"a.csv": [awkward.FLIGHT_HEADER, "Hub,Isle,4"]})
+    output = str(tmp_path / "result")
+    query = "SELECT flight_count + (SELECT count(*) FROM invoice_lines) AS n FROM flight_csv"
+    cli.main(["sql", query, "--data", data_dir, "--output", output])
+    assert rows_of(spark.read.parquet(output)) == [(5,)]
+    assert publish_sources(spark, data_dir) == ["invoice_lines", "flight_csv"]
+
+
+def test_a_delivery_is_merged_once_per_name_and_can_be_queried(spark, tmp_path):
+    delivery = write_tables(tmp_path / "delivery", invoice_lines=[awkward.line(unit_price=2.0)])
+    table, output = str(tmp_path / "spend"), str(tmp_path / "result")
+    for name in ("monday", "monday", "tuesday"):
+        cli.main(["merge", delivery, "--name", name, "--into", table])
+    query = "SELECT total_cost, line_count FROM spend"
+    cli.main(["sql", query, "--table", "spend", table, "--output", output])
+    assert rows_of(spark.read.parquet(output)) == [(4.0, 2)]
+
+
+def test_watching_a_folder_again_takes_only_its_new_files(spark, tmp_path):
+    day = [awkward.INVOICE_HEADER, "1,001,KITE,2,2011-06-30 09:30:00,1.5,7.0"]
+    home = str(tmp_path / "spend")
+    for number in (1, 2):
+        inbox = write_files(tmp_path / "inbox", {f"shop/{number}.csv": day})
+        cli.main(["watch", "live-spend", "--csv", "--inbox", inbox, "--home", home, "--catch-up"])
+        assert rows_of(read_keyed_table(spark, home).select("total_cost")) == [(3.0 * number,)]
+
+
+def test_watching_for_closed_days_leaves_out_the_open_ones(spark, tmp_path):
+    lines = [awkward.line(invoice_date=day) for day in ("2011-06-01", "2011-06-05")]
+    inbox, home = write_tables(tmp_path / "inbox", invoice_lines=lines), str(tmp_path / "closed")
+    cli.main(["watch", "closed-days", "--inbox", inbox, "--home", home, "--catch-up"])
+    assert [row.window_start.day for row in spark.read.parquet(home).collect()] == [1]

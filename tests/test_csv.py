@@ -149,10 +149,10 @@ def test_exported_files_hold_one_day_each_and_feed_the_file_jobs(spark, tmp_path
     for file in target.rglob("*.csv"):
         header, *body = file.read_text().splitlines()
         assert header == awkward.INVOICE_HEADER
-        assert all(file.parent.name.removeprefix("day=") in text for text in body)
-    loaded = read_csv(FolderFiles(spark, str(target), "*/*/*.csv"), feeds.INVOICE_SCHEMA)
+        assert all(file.parent.name.removeprefix("file_date=") in text for text in body)
+    loaded = read_csv(FolderFiles(spark, str(target), "*/*.csv"), feeds.INVOICE_SCHEMA)
     assert_same_rows(rows_of(loaded.drop("file_name")), [line[:-1] for line in lines])
-    july = read_daily_csv(spark, str(target), schema, "file_date", "month=2011-07")
+    july = read_daily_csv(spark, str(target), schema, "*=2011-07-*")
     assert rows_of(july) == lines[-1:]
 
 

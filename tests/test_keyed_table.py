@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ledgerwing.sources import storage
-from ledgerwing.sources.keyed_table import KeyedTable
+from ledgerwing.sources.keyed_table import KeyedTable, read_keyed_table
 from ledgerwing.sources.tables import literal_table
 from tests.support import assert_same_rows, rows_of
 
@@ -54,7 +54,7 @@ def test_only_touched_partitions_are_rewritten_and_earlier_reads_stay_valid(tabl
     assert kept == {file for file in before.inputFiles() if "south" in file}
     assert_same_rows(rows_of(before), FIRST)
     superseded = table.superseded_folders()
-    assert len(superseded) == 2
+    assert len(superseded) == 1
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
@@ -76,6 +76,32 @@ def test_changes_with_other_columns_are_refused(table):
         table.upsert(changes(table).drop("total"), "feed", 1)
 
 
+def test_a_table_keeps_the_columns_that_it_was_made_with(table):
+    other = changes(table, *FIRST).withColumnRenamed("total", "refund")
+    reopened = KeyedTable(table.spark, table.path, other.schema, table.keys, table.partition)
+    with pytest.raises(ValueError, match="Expected the columns"):
+        reopened.add(other, "refunds")
+
+
+def test_a_reader_needs_only_the_path(table):
+    assert_same_rows(rows_of(read_keyed_table(table.spark, table.path)), FIRST)
+    with pytest.raises(FileNotFoundError):
+        read_keyed_table(table.spark, f"{table.path}-misspelt")
+
+
+def test_partitions_that_share_a_folder_name_keep_each_others_rows(table):
+    alike = [("a/b", 1, 1.0), ("a*b", 1, 2.0), ("", 1, 3.0), (None, 1, 4.0)]
+    for batch, row in enumerate(alike, 1):
+        table.upsert(changes(table, row), "feed", batch)
+    assert_same_rows(rows_of(table.read()), FIRST + alike)
+
+
+def test_many_tasks_leave_one_file_per_small_partition(table):
+    many = table.spark.range(0, 400, 1, 20).selectExpr("'east' AS shop", "id AS customer", "1D total")
+    table.add(many, "east")
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     path = str(tmp_path / "version.json")
     storage.publish_text(spark, path, "première")

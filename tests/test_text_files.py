@@ -5,10 +5,16 @@ import gzip
 import pytest
 
 from ledgerwing.plans import flight_files, invoice_files, spend
-from ledgerwing.plans.catalog import result_sql
 from ledgerwing.sources.text_files import ArchivedFiles, FolderFiles, open_files
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    result_sql,
+    rows_of,
+    settings,
+    write_files,
+)
 
 
 @pytest.fixture(scope="module")
