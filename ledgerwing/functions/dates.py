@@ -34,6 +34,11 @@ def read_date(text: Column, form: str = ISO_FORM, *other_forms: str) -> Column:
     )
 
 
+def read_time(text: Column, form: str) -> Column:
+    """Like :func:`read_date`, but a zone-less time; midnight if the form has no time of day."""
+    return F.when(read_date(text, form).isNotNull(), F.to_timestamp_ntz(F.trim(text), F.lit(form)))
+
+
 def _outline(form: str) -> str:
     """A regular expression that every date written in this form matches.
 

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerwing.learning.distances import DISTANCE, Centres, nearest
 from ledgerwing.learning.features import FEATURES

@@ -43,6 +43,21 @@ def spread_by_key_balanced(rows: DataFrame, key: str) -> DataFrame:
     return with_partition_id(rows.hint("rebalance", named(key)))
 
 
+def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:
+    """Lay a stored table out so that writing it by key makes few files and uses every core.
+
+    A task writes a file per key that it holds. One pass over the key alone counts those files.
+    If the rows already lie by key, they are left where they are and the table is never shuffled.
+    Otherwise rebalancing gives a rare key one task and splits a dominant one over many.
+    """
+    pairs = with_partition_id(rows.select(named(key))).distinct()
+    counts = F.count("*"), F.count_distinct(PARTITION_ID), F.count_distinct(named(key))
+    files, tasks, keys = pairs.agg(*counts).first()
+    if files <= 2 * (tasks + keys) and tasks >= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.hint("rebalance", named(key))
+
+
 def merge_partitions(rows: DataFrame, partitions: int) -> DataFrame:
     """Join whole partitions into fewer, without a shuffle."""
     return with_partition_id(rows.coalesce(partitions))

@@ -37,7 +37,8 @@ def sort_with_places(rows: DataFrame, order: Order, place: str = "row_place") ->
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     before = accumulate((sizes.get(each, 0) for each in range(max(sizes, default=0))), initial=0)
     offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in before)})")
-    return ordered.select((offsets[F.spark_partition_id()] + place_in_partition()).alias(place), "*")
+    overall = offsets[F.spark_partition_id()] + place_in_partition()
+    return ordered.select(overall.alias(place), "*")
 
 
 def sort_partitions(rows: DataFrame, order: Order) -> DataFrame:

@@ -17,7 +17,9 @@ def csv_fields(archive: str) -> str:
 
 def whole_number(text: str, sql_type: str) -> str:
     """The text as an integer of a type, or null."""
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {sql_type}) END"
+    return f"""CASE
+        WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {sql_type})
+    END"""
 
 
 def decimal_number(text: str) -> str:
@@ -32,12 +34,15 @@ def decimal_number(text: str) -> str:
 def exact_time(text: str, form: str = "%Y-%m-%d %H:%M:%S") -> str:
     """The time that prints as exactly this text in a form, or null."""
     parsed = f"try_strptime({text}, '{form}')"
-    return f"CASE WHEN strftime({parsed}, '{form}') = {text} AND year({parsed}) > 0 THEN {parsed} END"
+    return f"""CASE
+        WHEN strftime({parsed}, '{form}') = {text} AND year({parsed}) > 0 THEN {parsed}
+    END"""
 
 
 def json_object(text: str) -> str:
     """The text as JSON if it is one complete object, or null."""
-    return f"CASE WHEN json_type(TRY_CAST({text} AS JSON)) = 'OBJECT' THEN TRY_CAST({text} AS JSON) END"
+    parsed = f"TRY_CAST({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 def upper_case(text: str) -> str:

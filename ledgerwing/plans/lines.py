@@ -1,6 +1,6 @@
 """Jobs that filter invoice lines and compute figures for each line."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +21,13 @@ def lines_except_invoice(
 
 
 def postage_lines(
-    spark: SparkSession, data_dir: str, charge_code: str = "DOT", above_price: float = 600
+    spark: SparkSession,
+    data_dir: str,
+    charge_codes: Sequence[str] = ("DOT",),
+    above_price: float = 600,
 ) -> DataFrame:
-    """Find the lines of a charge code that are costly or described as postage."""
-    is_charge = F.col("stock_code") == charge_code
+    """Find the lines of some charge codes that are costly or described as postage."""
+    is_charge = F.col("stock_code").isin(*charge_codes)
     stands_out = (F.col("unit_price") > above_price) | F.col("description").contains("POSTAGE")
     lines = INVOICE_LINES.read(spark, data_dir)
     return filters.keep_flagged(lines, "is_expensive", is_charge & stands_out)

@@ -102,7 +102,8 @@ def invoice_csv_stream_daily_spend(
     home = new_path(spark, "live-spend", target)
     with scratch_folder(spark, "inbox") as scratch:
         if isinstance(files, ArchivedFiles):
-            files = files.unpack_csv(f"{scratch}/csv", arrivals.BACKLOG_BATCHES)
+            header = ",".join(feeds.INVOICE_HEADER)
+            files = files.unpack_csv(f"{scratch}/csv", header, arrivals.BACKLOG_BATCHES)
             files_per_batch *= arrivals.backlog_share(files.lines())
         schema = record_schema(read_csv(files, feeds.INVOICE_SCHEMA))
         finish(start_live_spend(stream_csv(files, schema, files_per_batch), home, catch_up=True))

@@ -39,6 +39,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.showConsoleProgress": "false",
+        # Every sort and aggregate first clears one page of memory, however few rows it gets.
+        "spark.buffer.pageSize": "4m",
         # On a local disk Hadoop starts a process for each file that it creates or renames. These
         # settings spare a stream its second set of checksums and the costlier way to rename.
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

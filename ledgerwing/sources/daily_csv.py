@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import named
+from ledgerwing.operators.layout import gather_for_writing
 
 _DIALECT = {
     "header": True,
@@ -30,9 +31,8 @@ def write_daily_csv(
 ) -> None:
     """Write rows to a new folder, separated by the date column ``day``.
 
-    ``header`` renames the other columns in the files. Rebalancing gives a quiet day one file
-    and splits a busy day over many tasks. Rows are moved and sorted while they are still compact,
-    and become text last.
+    ``header`` renames the other columns in the files. Rows are gathered and sorted while they
+    are still compact, and become text last.
     """
     fields = rows.drop(day).schema
     # The text form of a time has a fraction only where there is one, and then all of it.
@@ -40,7 +40,7 @@ def write_daily_csv(
         named(field.name).cast("string").alias(name)
         for field, name in zip(fields, header or fields.names, strict=True)
     ]
-    by_day = rows.hint("rebalance", named(day)).sortWithinPartitions(named(day))
+    by_day = gather_for_writing(rows, day).sortWithinPartitions(named(day))
     writer = by_day.select(*values, named(day)).write.partitionBy(day)
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 

@@ -24,11 +24,15 @@ _WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1", "quote": ""}
 
 @dataclass(frozen=True)
 class FolderFiles:
-    """The files under a folder whose relative path matches a pattern; all files without one."""
+    """The files under a folder whose relative path matches a pattern; all files without one.
+
+    Lines end in a line feed, a carriage return or both, unless ``line_end`` names one of these.
+    """
 
     spark: SparkSession
     folder: str
     pattern: str | None = None
+    line_end: str | None = None
 
     def lines(self, skip_header: bool = False) -> DataFrame:
         """The non-blank lines, each with its file's path relative to the folder."""
@@ -50,6 +54,8 @@ class FolderFiles:
 
     def _load(self, reader: DataFrameReader | DataStreamReader, skip_header: bool) -> DataFrame:
         reader = reader.schema("line_text string").options(recursiveFileLookup=True)
+        if self.line_end:
+            reader = reader.option("lineSep", self.line_end)
         if skip_header:
             lines = reader.options(**_WHOLE_LINES).csv(self._path)
         else:
@@ -79,7 +85,7 @@ class ArchivedFiles:
         first = self._rows().where("line_no = 1").select("line_text").first()
         return first and first[0]
 
-    def unpack_csv(self, folder: str, pieces: int) -> FolderFiles:
+    def unpack_csv(self, folder: str, header: str, pieces: int) -> FolderFiles:
         """Write the data lines of archived CSV files to a new folder, as files with a header.
 
         Each task cuts its own lines into files, at least ``pieces`` in all. Restoring the
@@ -88,9 +94,9 @@ class ArchivedFiles:
         lines = self.lines(skip_header=True)
         per_file = max(1, math.ceil(self._rows().count() / pieces))
         opens_file = (place_in_partition() - 1) % per_file == 0
-        text = F.concat_ws("\n", F.when(opens_file, self.header() or "header"), "line_text")
+        text = F.concat_ws("\n", F.when(opens_file, header), "line_text")
         lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
-        return FolderFiles(self.spark, folder)
+        return FolderFiles(self.spark, folder, line_end="\n")
 
     def _rows(self) -> DataFrame:
         rows = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.archive)

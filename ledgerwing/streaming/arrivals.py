@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwing.functions.names import named
+from ledgerwing.functions.names import Expression, named
 from ledgerwing.sources.tables import Table
 
 # A backlog is worked off in this many batches, each spread over the whole cluster.
@@ -31,9 +31,9 @@ def deliver(rows: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_FILE) -
     rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
 
-def backlog_share(backlog: DataFrame, batches: int = BACKLOG_BATCHES) -> int:
-    """How many files a batch must take to work off a backlog in about that many batches."""
-    return max(1, round(len(backlog.inputFiles()) / batches))
+def backlog_share(backlog: DataFrame) -> int:
+    """How many files a batch must take to work off a backlog in a few batches."""
+    return max(1, round(len(backlog.inputFiles()) / BACKLOG_BATCHES))
 
 
 def replay(
@@ -41,20 +41,22 @@ def replay(
     table: Table,
     data_dir: str,
     columns: Sequence[str],
-    scratch: str,
-    batches: int = BACKLOG_BATCHES,
+    inbox: str,
+    condition: Expression = "true",
 ) -> DataFrame:
-    """Stream columns of a stored table in several batches, in no set order.
+    """Stream columns of a stored table's matching rows in several batches, in no set order.
 
     A table with enough files is streamed where it lies. Only one with fewer files than batches
-    is first copied, in pieces, to the unused path ``scratch``.
+    is first copied, in pieces, to the empty folder ``inbox``.
     """
-    rows, folder = table.read(spark, data_dir), table.path(data_dir)
-    if len(rows.inputFiles()) < max(batches, 2):
-        narrow, folder = rows.select(*columns), scratch
-        deliver(narrow, folder, min(math.ceil(rows.count() / batches), _ROWS_PER_FILE))
-        rows = spark.read.schema(narrow.schema).parquet(folder)
-    return watch(spark, folder, rows.schema, backlog_share(rows, batches)).select(*columns)
+    stored = table.read(spark, data_dir)
+    if len(stored.inputFiles()) >= BACKLOG_BATCHES:
+        arriving = watch(spark, table.path(data_dir), stored.schema, backlog_share(stored))
+        return arriving.where(condition).select(*columns)
+    needed = stored.where(condition).select(*columns)
+    deliver(needed, inbox, min(math.ceil(needed.count() / BACKLOG_BATCHES), _ROWS_PER_FILE))
+    copied = spark.read.schema(needed.schema).parquet(inbox)
+    return watch(spark, inbox, needed.schema, backlog_share(copied))
 
 
 def date_spans(rows: DataFrame, day: str, count: int = BACKLOG_BATCHES) -> list[DataFrame]:

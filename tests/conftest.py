@@ -24,7 +24,16 @@ hypothesis.settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", local_settings(4) | {"spark.driver.memory": "4g"})
+    machine = {
+        # A task that fails gets a second attempt, as on a cluster.
+        "spark.master": "local[4,2]",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs never repay the work of the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+    }
+    session = build_session("tests", local_settings(4) | machine)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -91,8 +91,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text, with nothing abbreviated."""
-    whole = {"spark.sql.maxMetadataStringLength": "9999", "spark.sql.debug.maxToStringFields": "999"}
-    with settings(result.sparkSession, whole):
+    limits = ["spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields"]
+    with settings(result.sparkSession, dict.fromkeys(limits, "9999")):
         return result.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
@@ -146,7 +146,7 @@ def result_sql(job: Callable[..., DataFrame]) -> str | None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows that DuckDB computes from the data folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(path.stem)

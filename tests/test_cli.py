@@ -25,11 +25,14 @@ def test_a_job_runs_with_parameters_and_writes_its_result(spark, awkward_dir, tm
 
 
 def test_text_parameters_stay_text_and_others_are_json():
-    assert cli.job_arguments(jobs()["fill_missing_codes"], ["placeholder=0"]) == {"placeholder": "0"}
-    assert cli.job_arguments(jobs()["invoice_key_split"], ["weights=[1, 2]"]) == {"weights": [1, 2]}
+    fill, split = jobs()["fill_missing_codes"], jobs()["invoice_key_split"]
+    assert cli.job_arguments(fill, ["placeholder=0"]) == {"placeholder": "0"}
+    assert cli.job_arguments(split, ["weights=[1, 2]"]) == {"weights": [1, 2]}
 
 
-@pytest.mark.parametrize(("setting", "complaint"), [("size=3", "no parameter"), ("count=x", "JSON")])
+@pytest.mark.parametrize(
+    ("setting", "complaint"), [("size=3", "no parameter"), ("count=x", "JSON")]
+)
 def test_a_bad_parameter_is_reported_before_spark_starts(capsys, setting, complaint):
     with pytest.raises(SystemExit):
         cli.main(["run", "flight_preview", "--data", "unused", "--set", setting])

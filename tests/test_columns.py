@@ -49,7 +49,8 @@ def test_renames_happen_at_once(table):
 
 
 def test_conversion_gives_null_for_what_does_not_fit(table):
-    assert rows_of(columns.convert(table, {"code": "int"}).select("code")) == [(7,), (None,), (None,)]
+    converted = columns.convert(table, {"code": "int"})
+    assert rows_of(converted.select("code")) == [(7,), (None,), (None,)]
 
 
 @pytest.mark.parametrize(
@@ -108,7 +109,8 @@ def test_defaults_and_replacements_apply_per_column_and_only_once(table):
 
 
 def test_nan_counts_as_missing(spark):
-    prices = literal_table(spark, [("", 0.0), ("a", float("nan")), (None, None)], "a string, b double")
+    rows = [("", 0.0), ("a", float("nan")), (None, None)]
+    prices = literal_table(spark, rows, "a string, b double")
     assert rows_of(missing.require_all(prices)) == [("", 0.0)]
     assert missing.require_any(prices).count() == 2
 
@@ -132,4 +134,5 @@ def test_nested_tables_can_be_queried_by_sql(spark, awkward_dir):
 def test_flag_columns_follow_the_given_list(spark, awkward_dir):
     flagged = descriptions.color_flags(spark, awkward_dir, ["off-white", "teal"], ["off-white"])
     assert flagged.columns[:3] == ["is_off-white", "is_teal", "invoice_no"]
-    assert [row[:2] + row[4:5] for row in rows_of(flagged)] == [(True, False, "OFF-WHITE BLACKTHORN")]
+    [row] = rows_of(flagged)
+    assert row[:2] + row[4:5] == (True, False, "OFF-WHITE BLACKTHORN")

@@ -85,7 +85,10 @@ def test_inference_takes_names_from_the_header_and_types_from_all_files(spark, t
     ]
     assert_same_rows(
         rows_of(rows),
-        [(1, 1, 1.0, datetime(2011, 6, 30, 9, 30), "007", None), (2, 3 * 10**9, 1.5, None, "7a", None)],
+        [
+            (1, 1, 1.0, datetime(2011, 6, 30, 9, 30), "007", None),
+            (2, 3 * 10**9, 1.5, None, "7a", None),
+        ],
     )
 
 

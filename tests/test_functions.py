@@ -62,6 +62,13 @@ def test_terms_and_placeholders_are_plain_text(spark):
     assert rows_of(found) == [("AXB $1\\ $1\\ $1\\", "(é)")]
 
 
+def test_times_are_read_in_any_form_even_where_the_session_zone_skips_them(spark):
+    texts = texts_table(spark, [" 2011-13-03 02:30 ", "2017-20-12", "2017-12-20", "2011-31-04"])
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        read = rows_of(texts.select(dates.read_time(F.col("text"), "yyyy-dd-MM[ HH:mm]")))
+    assert read == [(datetime(2011, 3, 13, 2, 30),), (datetime(2017, 12, 20),), (None,), (None,)]
+
+
 def test_of_two_terms_at_one_place_the_longer_is_first(spark):
     first = text.first_term(F.col("text"), ["RED", "REDWOOD"])
     assert rows_of(texts_table(spark, ["A REDWOOD"]).select(first)) == [("REDWOOD",)]

@@ -97,7 +97,7 @@ def test_partitions_that_share_a_folder_name_keep_each_others_rows(table):
 
 
 def test_many_tasks_leave_one_file_per_small_partition(table):
-    many = table.spark.range(0, 400, 1, 20).selectExpr("'east' AS shop", "id AS customer", "1D total")
+    many = table.spark.range(0, 400, 1, 20).selectExpr("'east' shop", "id customer", "1D total")
     table.add(many, "east")
     assert len(table.read().inputFiles()) == 3
 

@@ -10,7 +10,7 @@ from ledgerwing.operators import layout, ordering
 from ledgerwing.plans import flight_files, flights, layouts, spend
 from ledgerwing.sources.tables import INVOICE_LINES, literal_table
 from tests import awkward
-from tests.support import assert_same_rows, rows_of, settings, stored_rows, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, settings, stored_rows, write_tables
 
 MANY_PARTITIONS = {
     "spark.sql.shuffle.partitions": "12",
@@ -25,7 +25,8 @@ def partitions_of(result) -> list[list]:
 def assert_laid_out(result, sample_dir: str, count: int) -> list[list]:
     """All flight rows lie in ``count`` non-empty partitions and know which one."""
     partitions = partitions_of(result)
-    assert [{row.partition_id for row in rows} for rows in partitions] == [{n} for n in range(count)]
+    claimed = [{row.partition_id for row in rows} for rows in partitions]
+    assert claimed == [{n} for n in range(count)]
     delivered = [row[:4] for rows in partitions for row in rows]
     assert_same_rows(delivered, stored_rows(sample_dir, "flight_summary"))
     return partitions
@@ -43,7 +44,8 @@ def test_each_destination_lies_in_one_partition(spark, sample_dir):
 
 
 def test_merging_keeps_partitions_whole(spark, sample_dir):
-    partitions = assert_laid_out(layouts.flights_merged_partitions(spark, sample_dir), sample_dir, 2)
+    merged = layouts.flights_merged_partitions(spark, sample_dir)
+    partitions = assert_laid_out(merged, sample_dir, 2)
     sources = [{row.first_partition_id for row in rows} for rows in partitions]
     assert sorted([*sources[0], *sources[1]]) == [0, 1, 2, 3, 4]
     before = layouts.flights_destination_partitions(spark, sample_dir)
@@ -58,10 +60,23 @@ def test_a_balanced_layout_splits_a_dominant_key(spark):
     assert max(Counter(row.partition_id for row in spread).values()) < 15_000
 
 
+@pytest.mark.parametrize(
+    ("key", "tasks", "shuffled"),
+    [("id div 100", 8, False), ("id % 80", 8, True), ("id div 100", 1, True)],
+)
+def test_a_write_shuffles_only_scattered_rows_or_too_few_tasks(spark, key, tasks, shuffled):
+    rows = spark.range(0, 8000, 1, tasks).withColumn("key", F.expr(key))
+    gathered = layout.gather_for_writing(rows, "key")
+    assert ("Exchange" in plan_of(gathered)) == shuffled
+    assert_same_rows(rows_of(gathered), rows_of(rows))
+
+
 def test_the_profile_describes_the_real_layout_by_customer(spark, sample_dir):
     real = layout.spread_by_key(INVOICE_LINES.read(spark, sample_dir), "customer_id", 7)
     sizes = [Counter(row.customer_id for row in rows) for rows in partitions_of(real)]
-    expected = [(no, each.total(), len(each), max(each.values())) for no, each in enumerate(sizes) if each]
+    expected = [
+        (no, each.total(), len(each), max(each.values())) for no, each in enumerate(sizes) if each
+    ]
     assert_same_rows(rows_of(layouts.customer_partition_profile(spark, sample_dir, 7)), expected)
 
 
@@ -108,18 +123,20 @@ def test_places_run_through_many_partitions_and_a_run_of_equal_rows_is_split(spa
 def test_sorted_jobs_deliver_their_rows_in_order(spark, sample_dir, awkward_dir):
     with settings(spark, MANY_PARTITIONS):
         places = [row.row_place for row in flights.flights_sorted(spark, sample_dir).collect()]
-        totals = [row.total_cost for row in spend.invoice_csv_daily_spend(spark, awkward_dir).collect()]
+        days = spend.invoice_csv_daily_spend(spark, awkward_dir).collect()
+    totals = [row.total_cost for row in days]
     assert places == list(range(1, len(places) + 1))
     known = sorted((total for total in totals if total is not None), reverse=True)
     assert None in totals and totals[: len(known)] == known
 
 
-def test_json_routes_are_sorted_inside_the_partition_they_were_read_into(spark, sample_dir, tmp_path):
+def test_json_routes_are_sorted_inside_their_own_partitions(spark, sample_dir, tmp_path):
     archive = stored_rows(sample_dir, "flight_json_lines")
     data_dir = write_tables(tmp_path, files=3, flight_json_lines=archive)
     as_read = partitions_of(flight_files.flight_json_load(spark, data_dir).drop("file_name"))
     found = defaultdict(list)
-    for row in flight_files.flight_json_sorted_partitions(spark, data_dir).orderBy("row_place").collect():
+    placed = flight_files.flight_json_sorted_partitions(spark, data_dir)
+    for row in placed.orderBy("row_place").collect():
         found[row.partition_id].append(row)
     assert len(found) == len(as_read) > 1
     for partition_id, rows in found.items():

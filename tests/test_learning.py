@@ -33,7 +33,8 @@ def vectors(lines: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     counts = Counter(f"{line[0]:%A}" for line, trains in zip(dated, in_training) if trains)
     weekdays = sorted(counts, key=lambda name: (-counts[name], name))[:-1]
     encoded = np.array(
-        [[*numbers, *(f"{time:%A}" == name for name in weekdays)] for time, *numbers in dated], float
+        [[*numbers, *(f"{time:%A}" == name for name in weekdays)] for time, *numbers in dated],
+        dtype=float,
     )
     return encoded[in_training], encoded[~in_training]
 
@@ -174,7 +175,8 @@ def test_the_clusters_are_as_good_as_those_that_mllib_finds_on_all_rows(spark, s
     training, _ = training_and_test(INVOICE_LINES.read(spark, sample_dir))
     encoded = fit_encoding(training, NUMBER_FEATURES, "day_of_week").transform(training)
     standard = KMeans(k=20, seed=1, solver="row").fit(encoded).summary.trainingCost
-    assert sum(by_cluster(clusters.line_cluster_centres(spark, sample_dir))["train_cost"]) <= standard
+    report = by_cluster(clusters.line_cluster_centres(spark, sample_dir))
+    assert sum(report["train_cost"]) <= standard
 
 
 def test_without_training_lines_there_are_no_clusters(spark, tmp_path):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ledgerwing.plans.catalog import jobs
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 EAGER = re.compile("stream|cluster|merge$|export|validated_load|cleaning")
 
@@ -31,7 +31,8 @@ def test_python_runs_only_for_user_functions_and_then_in_batches(plans):
 
 
 def test_rows_are_numbered_by_a_window_only_after_a_top_k(plans):
-    assert having(plans, r"Window \[") == having(plans, r"Window \[.*\n.*TakeOrderedAndProject")
+    after_top_k = r"Window \[.*\n.*(TakeOrderedAndProject|WindowGroupLimit)"
+    assert having(plans, r"Window \[") == having(plans, after_top_k)
 
 
 def test_row_by_row_jobs_do_not_shuffle(plans):
@@ -83,3 +84,16 @@ def test_no_line_is_parsed_twice(plans):
     assert len(having(plans, typed_parse)) > 5
     for name in having(plans, typed_parse):
         assert len(re.findall(typed_parse, plans[name])) == 1, name
+
+
+def test_generated_parsing_code_is_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for name, job in jobs().items():
+            if re.search("csv|json|period", name) and not EAGER.search(name):
+                job(spark, sample_dir).explain("codegen")
+                sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+                assert max(map(int, sizes)) <= 8000, name
+
+
+def test_each_task_keeps_only_a_customers_best_hour_before_the_shuffle(plans):
+    assert re.search(r"WindowGroupLimit .*Partial", plans["customer_peak_hours"])

@@ -8,12 +8,14 @@ from ledgerwing.plans import flight_files, invoice_files, spend
 from ledgerwing.sources.text_files import ArchivedFiles, FolderFiles, open_files
 from tests import awkward
 from tests.support import (
+    archived,
     assert_matches_sql,
     assert_same_rows,
     result_sql,
     rows_of,
     settings,
     write_files,
+    write_tables,
 )
 
 
@@ -81,9 +83,10 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert rows_of(lines) == [("day.csv.gz", "a,b")]
 
 
-def test_unpacking_an_archive_keeps_every_line(spark, awkward_dir, tmp_path):
-    packed = open_files(spark, awkward_dir, "invoice_csv")
-    unpacked = packed.unpack_csv(str(tmp_path / "files"), pieces=3)
+def test_unpacking_an_archive_keeps_every_line(spark, tmp_path):
+    lines = archived({"a.csv": ["  ", "1,001,STRAY\rRETURN"]} | awkward.INVOICE_FILES)
+    packed = open_files(spark, write_tables(tmp_path, invoice_csv_lines=lines), "invoice_csv")
+    unpacked = packed.unpack_csv(str(tmp_path / "files"), awkward.INVOICE_HEADER, pieces=3)
     assert len(unpacked.lines().inputFiles()) == 3
     assert unpacked.header() == awkward.INVOICE_HEADER
     assert_same_rows(
