@@ -137,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("watch", _watch, on_spark)
     option("stream", choices=list(_STREAMS))
-    option("--inbox", required=True, help="folder in which files arrive")
+    option("--inbox", required=True, help="folder, or pattern of folders, in which files arrive")
     option("--home", required=True, help="folder for the stream's table and progress")
     option("--csv", action="store_true", help="the files are CSV, not Parquet")
     option("--files-per-batch", type=int, help="by default one CSV file, or all Parquet files")

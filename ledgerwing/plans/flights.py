@@ -1,8 +1,11 @@
 """Jobs that reshape, filter, summarise and order the typed flight summary table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwing.functions.names import Expression
 from ledgerwing.operators import columns, ordering, routes
 from ledgerwing.operators.filters import keep
 from ledgerwing.sources.tables import FLIGHT_SUMMARY, number_sequence
@@ -10,6 +13,15 @@ from ledgerwing.sources.tables import FLIGHT_SUMMARY, number_sequence
 # Appended to an order so that only wholly equal rows tie.
 TIE_BREAKERS = "flight_count, dest_country_name, origin_country_name, file_name"
 
+RARE_ROUTE_CONDITIONS = ("flight_count < 2", "origin_country_name != 'Croatia'")
+
+CONSUMER_COLUMNS = (
+    "destination",
+    "`This Long Column-Name` AS new_col",
+    "count2",
+    "CAST(count2 AS string) AS count_text",
+)
+
 
 def flight_domestic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the routes that stay within one country, and add a constant 1 for consumers to sum."""
@@ -18,8 +30,10 @@ def flight_domestic_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.add_constants(flagged, {"number_one": 1})
 
 
-def flight_column_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the flight table the column names and types that a consumer expects."""
+def flight_column_reshape(
+    spark: SparkSession, data_dir: str, wanted: Sequence[Expression] = CONSUMER_COLUMNS
+) -> DataFrame:
+    """Give the flight table a consumer's names and types, and select by name or by SQL text."""
     copies = {"This Long Column-Name": "origin_country_name", "count2": "FLIGHT_COUNT"}
     return (
         FLIGHT_SUMMARY.read(spark, data_dir)
@@ -27,22 +41,15 @@ def flight_column_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(columns.derive, copies)
         .transform(columns.drop, "origin_country_name", "flight_count", "file_name")
         .transform(columns.convert, {"count2": "bigint"})
-        .transform(
-            columns.project,
-            "destination",
-            "`This Long Column-Name` AS new_col",
-            "count2",
-            "CAST(count2 AS string) AS count_text",
-        )
+        .transform(columns.project, *wanted)
     )
 
 
 def rare_routes(
-    spark: SparkSession, data_dir: str, below: int = 2, except_origin: str = "Croatia"
+    spark: SparkSession, data_dir: str, conditions: Sequence[Expression] = RARE_ROUTE_CONDITIONS
 ) -> DataFrame:
-    """List the route records with very few flights, leaving out one origin."""
-    flights = FLIGHT_SUMMARY.read(spark, data_dir)
-    return keep(flights, f"flight_count < {below:d}", F.col("origin_country_name") != except_origin)
+    """List the route records that meet all conditions: by default few flights, bar one origin."""
+    return keep(FLIGHT_SUMMARY.read(spark, data_dir), *conditions)
 
 
 def even_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,22 @@
 """Jobs that filter invoice lines and compute figures for each line."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.custom import python_function, register_function
+from ledgerwing.functions.names import Expression
 from ledgerwing.operators import filters
-from ledgerwing.operators.columns import derive
-from ledgerwing.operators.spend import line_cost
+from ledgerwing.operators.columns import derive, project
 from ledgerwing.sources.tables import INVOICE_LINES
 
+# The standard formulas, in types that no 32-bit quantity can overflow.
+FORMULAS = {
+    "real_quantity": "power(quantity * unit_price, 2) + 5",
+    "below_price": "(bigint(quantity) + 5) * 200 - 6 < unit_price",
+}
+
 
 def lines_except_invoice(
     spark: SparkSession, data_dir: str, invoice_no: str = "536365"
@@ -41,14 +47,12 @@ def expensive_lines(
     return flagged.select("description", "unit_price")
 
 
-def line_formulas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute a numeric and a boolean formula for each line, in types that cannot overflow."""
-    lines = INVOICE_LINES.read(spark, data_dir).select("customer_id", "quantity", "unit_price")
-    formulas = {
-        "real_quantity": line_cost() ** 2 + 5,
-        "below_price": "(bigint(quantity) + 5) * 200 - 6 < unit_price",
-    }
-    return derive(lines, formulas)
+def line_formulas(
+    spark: SparkSession, data_dir: str, formulas: Mapping[str, Expression] = FORMULAS
+) -> DataFrame:
+    """Add one column per formula, given as SQL text or built in code, to each line's figures."""
+    derived = derive(INVOICE_LINES.read(spark, data_dir), formulas)
+    return project(derived, *dict.fromkeys(["customer_id", "quantity", "unit_price", *formulas]))
 
 
 def price_rounding(spark: SparkSession, data_dir: str, decimals: int = 0) -> DataFrame:

@@ -7,6 +7,7 @@ table before or after a merge and never in between. The table expects one writer
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
@@ -19,6 +20,8 @@ from ledgerwing.functions.names import named
 from ledgerwing.operators.combine import require_same_columns
 from ledgerwing.sources import storage
 
+log = logging.getLogger(__name__)
+
 _PARTITION = "partition"
 
 
@@ -107,6 +110,7 @@ class KeyedTable:
         old = self._current()
         require_same_columns(StructType.fromJson(old.schema), changes.schema)
         if old.applied.get(source, -1) >= batch:
+            log.warning("%s already holds batch %d of %r; skipping it", self.path, batch, source)
             return False
         changes.persist()
         try:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgerwing.functions.positions import place_in_partition
 from ledgerwing.sources import storage
+from ledgerwing.sources.file_stream import arriving_files
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
@@ -40,8 +41,7 @@ class FolderFiles:
 
     def stream_lines(self, skip_header: bool = False, files_per_batch: int = 1) -> DataFrame:
         """The same rows as :meth:`lines`, as a stream that picks up files as they arrive."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        return self._load(reader, skip_header)
+        return self._load(arriving_files(self.spark, files_per_batch), skip_header)
 
     def header(self) -> str | None:
         """The first line of one of the files, or None if all are empty."""

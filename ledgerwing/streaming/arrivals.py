@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import Expression, named
+from ledgerwing.sources.file_stream import arriving_files
 from ledgerwing.sources.tables import Table
 
 # A backlog is worked off in this many batches, each spread over the whole cluster.
@@ -21,9 +22,8 @@ _ROWS_PER_FILE = 500_000
 def watch(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the rows that arrive in a folder; a batch takes all new files unless limited."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(folder)
+    """A stream of the rows that arrive in a folder, or in subfolders if named like ``in/*``."""
+    return arriving_files(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def deliver(rows: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_FILE) -> None:

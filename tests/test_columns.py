@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerwing.operators import columns, filters, missing, nested
 from ledgerwing.operators.combine import append
-from ledgerwing.plans import descriptions, messages
+from ledgerwing.plans import descriptions, flights, lines, messages
 from ledgerwing.sources.tables import literal_table
 from tests.support import rows_of
 
@@ -37,6 +37,14 @@ def test_text_and_code_give_equal_formulas_and_filters(table):
     assert rows_of(by_text) == rows_of(by_code) == ROWS[:1]
 
 
+def test_jobs_take_code_where_their_defaults_are_text(spark, awkward_dir):
+    units, price = F.col("quantity").cast("bigint"), F.col("unit_price")
+    formulas = {"real_quantity": (units * price) ** 2 + 5, "below_price": units * 200 + 994 < price}
+    conditions = [F.col("origin_country_name") != "Croatia", F.col("flight_count") < 2]
+    for job, in_code in ((lines.line_formulas, formulas), (flights.rare_routes, conditions)):
+        assert rows_of(job(spark, awkward_dir, in_code)) == rows_of(job(spark, awkward_dir))
+
+
 def test_constants_take_the_type_of_their_python_value(table):
     added = columns.add_constants(table, {"whole": 5, "word": "units", "real": 5.0})
     assert added.dtypes[3:] == [("whole", "int"), ("word", "string"), ("real", "double")]

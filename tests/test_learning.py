@@ -200,6 +200,16 @@ def test_the_encoding_equals_that_of_the_standard_stages(spark, sample_dir):
         assert (row.day_of_week_index, row.features) == (row.code, row.vector.toArray().tolist())
 
 
+def test_a_saved_encoding_applies_to_other_rows(spark, tmp_path):
+    days = ["2011-06-20", "2011-06-21", "2011-06-21"]
+    data_dir = write_tables(tmp_path, invoice_lines=[awkward.line(invoice_date=d) for d in days])
+    clusters.line_feature_vectors(spark, data_dir, save_to=str(tmp_path / "encoding"))
+    rows = [(2.5, 4, "Tuesday"), (None, 1, "Sunday")]
+    others = literal_table(spark, rows, "unit_price double, quantity int, day_of_week string")
+    encoded = PipelineModel.load(str(tmp_path / "encoding")).transform(others)
+    assert [row[3:] for row in rows_of(encoded)] == [(0, [2.5, 4, 1]), (None, [0, 1, 0])]
+
+
 def test_saved_weekday_codes_apply_to_other_rows(spark, tmp_path):
     days = ["2011-06-20", "2011-06-24", "2011-06-21", "2011-06-21"]
     data_dir = write_tables(tmp_path, invoice_lines=[awkward.line(invoice_date=d) for d in days])
