@@ -10,12 +10,14 @@ from ledgerwing.plans import (
     clusters,
     dates,
     descriptions,
+    features,
     flight_files,
     flights,
     invoice_files,
     layouts,
     lines,
     messages,
+    packing,
     profiles,
     samples,
     spend,
@@ -25,12 +27,14 @@ MODULES = (
     invoice_files,
     flight_files,
     spend,
+    features,
     clusters,
     cleaning,
     profiles,
     lines,
     descriptions,
     dates,
+    packing,
     messages,
     flights,
     samples,

@@ -1,13 +1,10 @@
-"""Jobs on nested values: structs and maps made from invoice lines, and JSON invoice messages."""
+"""Jobs that write, read and total JSON invoice messages."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.operators import json_text, nested
-from ledgerwing.sources.tables import INVOICE_LINES, INVOICE_MESSAGES, publish
-
-PACKED_VIEW = "packed_lines"
-MAP_VIEW = "description_maps"
+from ledgerwing.sources.tables import INVOICE_LINES, INVOICE_MESSAGES
 
 # The members of a message that name its invoice and product, and the list of units per shipment.
 INVOICE_MEMBERS = "InvoiceNo string, Description string"
@@ -22,24 +19,6 @@ def _member_columns(parsed: DataFrame, record: str) -> list[Column]:
     return [F.col(record)[key].alias(MEMBER_COLUMNS.get(key, key)) for key in keys]
 
 
-def line_struct_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack description and invoice number into a struct, publish it, and read its fields back."""
-    lines = INVOICE_LINES.read(spark, data_dir).select("description", "invoice_no")
-    packed = publish(nested.pack(lines, "packed", lines.columns), PACKED_VIEW)
-    return nested.unpack(packed, "packed")
-
-
-def description_map_entries(
-    spark: SparkSession, data_dir: str, wanted: str = "WHITE METAL LANTERN"
-) -> DataFrame:
-    """Publish each line as a map from description to invoice, look up a key, and list entries."""
-    lines = INVOICE_LINES.read(spark, data_dir)
-    maps = publish(nested.with_map(lines, "invoice_of", "description", "invoice_no"), MAP_VIEW)
-    return nested.map_entry_rows(maps, "invoice_of").select(
-        "entry_key", "entry_value", F.col("invoice_of")[wanted].alias("looked_up")
-    )
-
-
 def line_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each line as a JSON message and parse it back, to show that nothing is lost."""
     lines = INVOICE_LINES.read(spark, data_dir)

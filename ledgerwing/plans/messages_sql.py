@@ -1,21 +1,9 @@
-"""What the nested value and message jobs return, in DuckDB SQL."""
+"""What the message jobs return, in DuckDB SQL."""
 
 from ledgerwing.plans.fragments_sql import json_object, whole_number
 
 _RECORDS = f"SELECT message_id, {json_object('json_text')} AS record FROM invoice_messages"
 
-LINE_STRUCT_FIELDS = """
-    SELECT struct_pack(description, invoice_no) AS packed, description, invoice_no
-    FROM invoice_lines
-"""
-
-DESCRIPTION_MAP_ENTRIES = """
-    SELECT description AS entry_key, invoice_no AS entry_value,
-        CASE WHEN description = 'WHITE METAL LANTERN' THEN invoice_no END AS looked_up
-    FROM invoice_lines
-    WHERE description IS NOT NULL
-"""
-
 LINE_JSON_ROUNDTRIP = """
     SELECT '{' || concat_ws(
             ',', '"InvoiceNo":' || to_json(invoice_no), '"Description":' || to_json(description)

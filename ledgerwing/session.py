@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit the library's jobs.
 
-The jobs give the same results in any session; these settings only affect speed and resources.
+No result depends on these settings, so the jobs also run in a session of your own.
 """
 
 from collections.abc import Mapping

@@ -31,10 +31,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
+def uri_tail(spark: SparkSession, path: str) -> str:
+    """The host, if any, and the absolute path, as they are spelt in a URI after its scheme."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    uri = system.makeQualified(location).toUri()
+    return (uri.getRawAuthority() or "") + uri.getRawPath()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,7 +8,7 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -60,11 +60,15 @@ class FolderFiles:
             lines = reader.options(**_WHOLE_LINES).csv(self._path)
         else:
             lines = reader.text(self._path)
-        root = storage.absolute_path(self.spark, self.folder).rstrip("/")
-        encoded = F.regexp_replace("_metadata.file_path", r"\A[^/]*(//[^/]*)?", "")
-        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        file_name = F.substr(path, F.lit(len(root) + 2))
-        return _non_blank(lines.select(file_name.alias("file_name"), "line_text"))
+        return _non_blank(lines.select(self._file_name().alias("file_name"), "line_text"))
+
+    def _file_name(self) -> Column:
+        """What follows the folder in a file's URI. Few names have escapes, so few are decoded."""
+        root = storage.uri_tail(self.spark, self.folder).rstrip("/") + "/"
+        uri = F.col("_metadata.file_path")
+        name = F.substr(uri, F.instr(uri, root) + len(root))
+        decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        return F.when(uri.contains("%"), decoded).otherwise(name)
 
 
 @dataclass(frozen=True)

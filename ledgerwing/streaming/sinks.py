@@ -4,6 +4,7 @@ A stream started again on the same folder resumes where it stopped. With ``catch
 itself after the files that are there at its start; otherwise it runs until it is stopped.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerwing.sources.keyed_table import KeyedTable
 
+log = logging.getLogger(__name__)
+
+_SECONDS_BETWEEN_CHECKS = 10
+
 
 def _start(writer: DataStreamWriter, checkpoint: str, catch_up: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -18,9 +23,18 @@ def _start(writer: DataStreamWriter, checkpoint: str, catch_up: bool) -> Streami
 
 
 def finish(query: StreamingQuery) -> StreamingQuery:
-    """Wait for a catching-up stream, raise its failure if any, and never leave it running."""
+    """Wait for a stream to end, raise its failure if any, and never leave it running.
+
+    Spark drops rows behind a watermark without a word, so each batch that did is logged here.
+    """
+    checked, ended = -1, False
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_SECONDS_BETWEEN_CHECKS)
+            for batch in (each for each in query.recentProgress if each.batchId > checked):
+                if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    log.warning("Batch %d dropped rows of windows that had closed", batch.batchId)
+                    checked = batch.batchId
     finally:
         query.stop()
     return query

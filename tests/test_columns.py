@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerwing.operators import columns, filters, missing, nested
 from ledgerwing.operators.combine import append
-from ledgerwing.plans import descriptions, flights, lines, messages
+from ledgerwing.plans import descriptions, flights, lines, packing
 from ledgerwing.sources.tables import literal_table
 from tests.support import rows_of
 
@@ -131,8 +131,8 @@ def test_a_struct_gives_back_one_field_or_all(table):
 
 
 def test_nested_tables_can_be_queried_by_sql(spark, awkward_dir):
-    messages.line_struct_fields(spark, awkward_dir)
-    messages.description_map_entries(spark, awkward_dir)
+    packing.line_struct_fields(spark, awkward_dir)
+    packing.description_map_entries(spark, awkward_dir)
     by_field = "SELECT packed.* FROM packed_lines WHERE packed.description = 'null'"
     by_key = "SELECT invoice_of FROM description_maps WHERE invoice_of['null'] IS NOT NULL"
     assert rows_of(spark.sql(by_field)) == [("null", "700001")]

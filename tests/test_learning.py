@@ -14,7 +14,7 @@ from ledgerwing.learning.passes import group_points
 from ledgerwing.learning.preparation import NUMBER_FEATURES, training_and_test
 from ledgerwing.learning.seeding import Summary
 from ledgerwing.learning.training import compare_costs, learn_centres
-from ledgerwing.plans import clusters
+from ledgerwing.plans import clusters, features
 from ledgerwing.plans.invoice_files import invoice_csv_load
 from ledgerwing.sources.tables import INVOICE_LINES, literal_table
 from tests import awkward
@@ -184,7 +184,7 @@ def test_without_training_lines_there_are_no_clusters(spark, tmp_path):
     assert clusters.line_cluster_centres(spark, data_dir).isEmpty()
     assert clusters.stream_cluster_scoring(spark, data_dir).isEmpty()
     assert rows_of(clusters.line_cluster_scoring(spark, data_dir))[0][-3:] == (None, None, None)
-    assert rows_of(clusters.line_feature_vectors(spark, data_dir))[0][-2:] == (None, [1.25, 1.0])
+    assert rows_of(features.line_feature_vectors(spark, data_dir))[0][-2:] == (None, [1.25, 1.0])
     assert clusters.cluster_count_sweep(spark, data_dir).count() == 5
 
 
@@ -203,7 +203,7 @@ def test_the_encoding_equals_that_of_the_standard_stages(spark, sample_dir):
 def test_a_saved_encoding_applies_to_other_rows(spark, tmp_path):
     days = ["2011-06-20", "2011-06-21", "2011-06-21"]
     data_dir = write_tables(tmp_path, invoice_lines=[awkward.line(invoice_date=d) for d in days])
-    clusters.line_feature_vectors(spark, data_dir, save_to=str(tmp_path / "encoding"))
+    features.line_feature_vectors(spark, data_dir, save_to=str(tmp_path / "encoding"))
     rows = [(2.5, 4, "Tuesday"), (None, 1, "Sunday")]
     others = literal_table(spark, rows, "unit_price double, quantity int, day_of_week string")
     encoded = PipelineModel.load(str(tmp_path / "encoding")).transform(others)
@@ -213,7 +213,7 @@ def test_a_saved_encoding_applies_to_other_rows(spark, tmp_path):
 def test_saved_weekday_codes_apply_to_other_rows(spark, tmp_path):
     days = ["2011-06-20", "2011-06-24", "2011-06-21", "2011-06-21"]
     data_dir = write_tables(tmp_path, invoice_lines=[awkward.line(invoice_date=d) for d in days])
-    clusters.weekday_index(spark, data_dir, save_to=str(tmp_path / "codes"))
+    features.weekday_index(spark, data_dir, save_to=str(tmp_path / "codes"))
     others = texts_table(spark, ["Tuesday", "Friday", "Monday", "Sunday"], "day_of_week")
     coded = StringIndexerModel.load(str(tmp_path / "codes")).transform(others)
     assert [code for _, code in rows_of(coded)] == [0, 1, 2, 3]
