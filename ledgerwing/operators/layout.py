@@ -38,9 +38,16 @@ def spread_by_key(
     return with_partition_id(rows.repartition(*count, named(key)), name)
 
 
-def spread_by_key_balanced(rows: DataFrame, key: str) -> DataFrame:
-    """Group rows by key in partitions of Spark's advisory size, splitting those that exceed it."""
-    return with_partition_id(rows.hint("rebalance", named(key)))
+def spread_by_key_balanced(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """Cut rows into equally large ranges of the key, so that a dominant key fills several.
+
+    By default there are as many partitions as before, or one per core if that is more. Rows are
+    counted, not weighed: Spark's own skew handling goes by compressed size and so overlooks a
+    flood of copies.
+    """
+    partitions = partitions or max(rows.rdd.getNumPartitions(), _cores(rows))
+    ranges = with_row_ids(rows, "_row").repartitionByRange(partitions, named(key), "_row")
+    return with_partition_id(ranges.drop("_row"))
 
 
 def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:
@@ -48,14 +55,17 @@ def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:
 
     A task writes a file per key that it holds. One pass over the key alone counts those files.
     If the rows already lie by key, they are left where they are and the table is never shuffled.
-    Otherwise rebalancing gives a rare key one task and splits a dominant one over many.
     """
     pairs = with_partition_id(rows.select(named(key))).distinct()
     counts = F.count("*"), F.count_distinct(PARTITION_ID), F.count_distinct(named(key))
     files, tasks, keys = pairs.agg(*counts).first()
-    if files <= 2 * (tasks + keys) and tasks >= rows.sparkSession.sparkContext.defaultParallelism:
+    if files <= 2 * (tasks + keys) and tasks >= _cores(rows):
         return rows
-    return rows.hint("rebalance", named(key))
+    return spread_by_key_balanced(rows, key, max(tasks, _cores(rows))).drop(PARTITION_ID)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
 
 def merge_partitions(rows: DataFrame, partitions: int) -> DataFrame:

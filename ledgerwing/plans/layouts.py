@@ -20,9 +20,12 @@ def flights_destination_partitions(
     return layout.spread_by_key(flights, "dest_country_name", partitions)
 
 
-def flights_balanced_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_balanced_partitions(
+    spark: SparkSession, data_dir: str, partitions: int | None = None
+) -> DataFrame:
     """Lay the flight records out by destination, but split a hub that outgrows one partition."""
-    return layout.spread_by_key_balanced(FLIGHT_SUMMARY.read(spark, data_dir), "dest_country_name")
+    flights = FLIGHT_SUMMARY.read(spark, data_dir)
+    return layout.spread_by_key_balanced(flights, "dest_country_name", partitions)
 
 
 def flights_merged_partitions(

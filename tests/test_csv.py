@@ -159,6 +159,14 @@ def test_exported_files_hold_one_day_each_and_feed_the_file_jobs(spark, tmp_path
     assert rows_of(july) == lines[-1:]
 
 
+def test_a_flood_of_copies_on_one_day_is_written_by_several_tasks(spark, tmp_path):
+    quiet = [awkward.line(invoice_date=f"2011-07-0{day}") for day in range(1, 6)]
+    data_dir = write_tables(tmp_path, invoice_lines=quiet + [awkward.line()] * 6000)
+    invoice_files.invoice_daily_csv_export(spark, data_dir, str(tmp_path / "by-day"))
+    sizes = [len(file.read_text().splitlines()) - 1 for file in tmp_path.rglob("*.csv")]
+    assert sum(sizes) == 6005 and max(sizes) < 2500
+
+
 def test_an_export_never_overwrites(spark, awkward_dir, tmp_path):
     (tmp_path / "precious.txt").write_text("keep")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
