@@ -3,7 +3,9 @@
 No result depends on these settings, so the jobs also run in a session of your own.
 """
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Running totals per customer and day outgrow the heap, so stream state lives in RocksDB.
+    # Running totals per customer and day can outgrow the heap, so stream state lives in RocksDB.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -25,10 +27,10 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(
-    app_name: str = "ledgerwing", settings: Mapping[str, str] | None = None
+    app_name: str = "ledgerwing", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session on the cluster that ``spark-submit`` names, with ``settings`` on top."""
-    chosen = {**DEFAULT_SETTINGS, **(settings or {})}
+    """Start a session on the cluster that ``spark-submit`` names, with ``overrides`` on top."""
+    chosen = {**DEFAULT_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
@@ -49,3 +51,24 @@ def local_settings(cores: int) -> dict[str, str]:
             "FileSystemBasedCheckpointFileManager"
         ),
     }
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in its own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -3,7 +3,6 @@
 Whatever a job keeps between its steps goes there, so that losing an executor loses no data.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwing.session import on_one_machine
 from ledgerwing.sources import storage
 
 SETTING = "spark.checkpoint.dir"
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not on_one_machine(spark):
             raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="ledgerwing-")
     if context.getCheckpointDir() is None:

@@ -10,16 +10,33 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerwing.session import on_one_machine, settings
 from ledgerwing.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
 _SECONDS_BETWEEN_CHECKS = 10
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, catch_up: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    catch_up: bool,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Start a stream, whose first start fixes for good how many partitions hold its state.
+
+    Each of them commits a file in every batch and none is ever merged away. Their number is the
+    session's shuffle setting, but a single machine that names none gets one per core, not 200.
+    """
+    spark = stream.sparkSession
+    if not state_partitions and not spark.conf.get(_PARTITIONS, None) and on_one_machine(spark):
+        state_partitions = spark.sparkContext.defaultParallelism
     writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if catch_up else writer).start()
+    with settings(spark, {_PARTITIONS: str(state_partitions)} if state_partitions else {}):
+        return (writer.trigger(availableNow=True) if catch_up else writer).start()
 
 
 def finish(query: StreamingQuery) -> StreamingQuery:
@@ -65,7 +82,7 @@ def start_upserts(
             after_batch()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _start(writer, checkpoint, catch_up)
+    return _start(totals, writer, checkpoint, catch_up)
 
 
 def start_additions(
@@ -86,7 +103,7 @@ def start_additions(
         if after_batch:
             after_batch()
 
-    return _start(rows.writeStream.foreachBatch(write_batch), checkpoint, catch_up)
+    return _start(rows, rows.writeStream.foreachBatch(write_batch), checkpoint, catch_up)
 
 
 def start_appends(
@@ -94,7 +111,7 @@ def start_appends(
 ) -> StreamingQuery:
     """Append each final row to a Parquet table exactly once."""
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
-    return _start(writer, checkpoint, catch_up)
+    return _start(rows, writer, checkpoint, catch_up)
 
 
 def start_memory_table(
@@ -102,4 +119,4 @@ def start_memory_table(
 ) -> StreamingQuery:
     """Hold the complete totals in the session's memory as a table. For a fixed, small key set."""
     writer = totals.writeStream.outputMode("complete").format("memory").queryName(name)
-    return _start(writer, checkpoint, catch_up)
+    return _start(totals, writer, checkpoint, catch_up, state_partitions=1)

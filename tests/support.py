@@ -2,8 +2,7 @@
 
 import importlib.util
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -12,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgerwing.session import settings
+
 _ARCHIVE = pa.schema({"file_name": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
 SCHEMAS = {
     "invoice_lines": pa.schema(
@@ -96,19 +97,6 @@ def plan_of(result: DataFrame) -> str:
         return result.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def _flat(value) -> list:
     if isinstance(value, dict):
         value = list(value.values())

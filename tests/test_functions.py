@@ -10,8 +10,9 @@ from ledgerwing.functions.custom import python_function, register_function
 from ledgerwing.plans.dates import line_age_at_run
 from ledgerwing.plans.descriptions import description_case_forms
 from ledgerwing.plans.lines import custom_function_cube
+from ledgerwing.session import settings
 from tests import awkward
-from tests.support import rows_of, settings, texts_table, write_tables
+from tests.support import rows_of, texts_table, write_tables
 
 ZONES = ["UTC", "America/New_York", "Pacific/Kiritimati"]
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from ledgerwing.plans.catalog import jobs
-from tests.support import plan_of, settings
+from ledgerwing.session import settings
+from tests.support import plan_of
 
 EAGER = re.compile("stream|cluster|merge$|export|validated_load|cleaning")
 
