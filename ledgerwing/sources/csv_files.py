@@ -27,13 +27,19 @@ def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     line = F.col("line_text")
     cut = lines.withColumn("_pieces", F.when(~line.contains('"'), F.split(line, ",")))
     pieces = (f"nullif(get(_pieces, {no}), '') AS {quote(name)}" for no, name in enumerate(names))
-    schema = ", ".join(f"{quote(name)} string" for name in names)
-    fields = F.when(cut["_pieces"].isNull(), F.from_csv(line, schema, {"escape": '"'})).otherwise(
-        F.expr(f"struct({', '.join(pieces)})")
-    )
+    plain = F.expr(f"struct({', '.join(pieces)})")
+    fields = F.when(cut["_pieces"].isNull(), _parsed_fields(line, names)).otherwise(plain)
     return compute_once(cut, "_fields", fields).select(*lines.columns, "_fields.*")
 
 
+def _parsed_fields(line: Column, names: Sequence[str]) -> Column:
+    """Surplus fields are cut off first, as the parser fails the job on too many of them."""
+    field = f"(?:{_QUOTED_FIELD})?+[^,]*+"
+    wanted = F.regexp_extract(line, rf"\A{field}(?:,{field}){{0,{len(names) - 1}}}+", 0)
+    schema = ", ".join(f"{quote(name)} string" for name in names)
+    return F.from_csv(wanted, schema, {"escape": '"'})
+
+
 def field_count(line: Column) -> Column:
     """The number of fields in a line: one more than its commas outside quoted fields."""
     bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)

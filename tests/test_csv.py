@@ -48,6 +48,14 @@ def test_a_quote_inside_a_bare_field_is_an_ordinary_character(spark):
     assert rows_of(cut) == [(4, "1", '9" BOWL', '12" LID', "2")]
 
 
+def test_no_number_of_commas_stops_a_job_or_shortens_a_field(spark):
+    commas = "," * 30_000
+    lines = texts_table(spark, [f'1,"x"{commas}', f'1,"{commas}",2', f"1{commas}"], "line_text")
+    cut = split_fields(lines, list("abc")).select(field_count(F.col("line_text")), *"abc")
+    expected = [(30_002, "1", "x", None), (3, "1", commas, "2"), (30_001, "1", None, None)]
+    assert rows_of(cut) == expected
+
+
 def test_dropping_a_fraction_keeps_long_ids_exact(spark):
     cases = {
         "9007199254740993.0": 9007199254740993,
