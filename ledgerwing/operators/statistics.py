@@ -1,6 +1,5 @@
 """Summary statistics as tables. Each takes one pass, with partial results merged across tasks."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +8,6 @@ from pyspark.sql.types import NumericType, StringType
 
 from ledgerwing.functions.names import aliased, named
 
-# Quantile sketches are built this many times finer than asked, as merging them loses accuracy.
-_SKETCH_MARGIN = 5
-
 
 def summarise_columns(
     rows: DataFrame,
@@ -77,28 +73,3 @@ def correlation(rows: DataFrame, first: str, second: str) -> DataFrame:
     return rows.where(x.isNotNull() & y.isNotNull()).agg(
         F.count("*").alias("pair_count"), F.when(both_vary, clamped).alias("correlation")
     )
-
-
-def approx_quantiles(
-    rows: DataFrame,
-    column: str,
-    quantiles: Mapping[str, float],
-    rank_error: float,
-    by: Sequence[str] = (),
-    count_name: str = "value_count",
-) -> DataFrame:
-    """The exact count of a column's known values and one named estimate per quantile.
-
-    Each estimate is one of the values, with a rank within ``rank_error`` times the count of the
-    true rank. Tasks exchange sketches of bounded size, so a dominant group costs nothing extra.
-    """
-    if not 0 < rank_error < 1:
-        raise ValueError(f"The rank error must lie between 0 and 1, got {rank_error}")
-    accuracy = math.ceil(_SKETCH_MARGIN / rank_error)
-    shares = [float(share) for share in quantiles.values()]
-    sketched = rows.groupBy(*map(named, by)).agg(
-        F.count(named(column)).alias(count_name),
-        F.percentile_approx(named(column), shares, accuracy).alias("_estimates"),
-    )
-    estimates = {name: F.get("_estimates", place) for place, name in enumerate(quantiles)}
-    return sketched.withColumns(estimates).drop("_estimates")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwing.operators import frequencies, statistics
+from ledgerwing.operators import frequencies, quantiles, statistics
+from ledgerwing.operators.columns import rename
 from ledgerwing.sources.tables import INVOICE_LINES
 
 RANK_ERROR = 0.05
@@ -30,9 +31,8 @@ def approx_median_price(
 ) -> DataFrame:
     """Estimate the median unit price without sorting the table."""
     lines = INVOICE_LINES.read(spark, data_dir)
-    return statistics.approx_quantiles(
-        lines, "unit_price", {"median_price": 0.5}, rank_error, count_name="price_count"
-    )
+    median = quantiles.approx_quantiles(lines, "unit_price", {"median_price": 0.5}, rank_error)
+    return rename(median, {"value_count": "price_count"})
 
 
 def approx_product_price_quartiles(
@@ -40,10 +40,11 @@ def approx_product_price_quartiles(
 ) -> DataFrame:
     """Estimate the quartiles of the prices at which each product was sold."""
     lines = INVOICE_LINES.read(spark, data_dir)
-    quartiles = {"price_q1": 0.25, "price_median": 0.5, "price_q3": 0.75}
-    return statistics.approx_quantiles(
-        lines, "unit_price", quartiles, rank_error, by=["stock_code"], count_name="price_count"
+    shares = {"price_q1": 0.25, "price_median": 0.5, "price_q3": 0.75}
+    found = quantiles.approx_group_quantiles(
+        lines, "unit_price", shares, rank_error, by=["stock_code"]
     )
+    return rename(found, {"value_count": "price_count"})
 
 
 def stock_quantity_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

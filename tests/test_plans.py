@@ -33,7 +33,9 @@ def test_python_runs_only_for_user_functions_and_then_in_batches(plans):
 
 def test_rows_are_numbered_by_a_window_only_after_a_top_k(plans):
     after_top_k = r"Window \[.*\n.*(TakeOrderedAndProject|WindowGroupLimit)"
-    assert having(plans, r"Window \[") == having(plans, after_top_k)
+    over_bounded_summaries = {"approx_product_price_quartiles"}
+    assert having(plans, r"Window \[row_number") == having(plans, after_top_k)
+    assert having(plans, r"Window \[") == having(plans, after_top_k) | over_bounded_summaries
 
 
 def test_row_by_row_jobs_do_not_shuffle(plans):
