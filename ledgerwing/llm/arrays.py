@@ -28,7 +28,8 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:stop].fill_null("").cast(pa.string())
+        # Arrow misplaces the offsets when it casts a slice of large strings, so copy it first.
+        yield pa.concat_arrays([texts[start:stop]]).fill_null("").cast(pa.string())
 
 
 def hashed_parts(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
