@@ -2,17 +2,18 @@
 
 import math
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.llm.arrays import as_lists, flat, list_lengths, starts_run
+from ledgerwing.llm.arrays import as_lists, flat, list_lengths
 from ledgerwing.llm.binary_codes import Quantiser, fit_quantiser
 from ledgerwing.llm.components import connected_components, with_component
 from ledgerwing.llm.joins import salted_join
+from ledgerwing.llm.tiles import per_tile
 from ledgerwing.sources.workspace import checkpoint
 
 # A bucket is cut into blocks of about this many vectors, and a task compares two blocks at a time.
@@ -82,15 +83,13 @@ def _search(classes: DataFrame, min_cosine: float, recall: float, sample_rows: i
         keys = quantiser.keys(_unit_rows(lists, len(quantiser.mean)))
         return as_lists(keys.ravel(), np.full(len(lists), quantiser.tables))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in _whole_tiles(batches):
-            yield from _links_in(tile, quantiser.radius, min_cosine)
-
     keys = F.arrow_udf(keys_of, "array<bigint>")("vector")
     coded = checkpoint(classes.drop("fingerprint").withColumn("keys", keys))
-    tiles = _tiles(coded).join(coded, "class_id").repartition("tile").sortWithinPartitions("tile")
-    schema = "class_id bigint, n_links bigint, leader_id bigint, root_id bigint"
-    return tiles.mapInArrow(compare, schema)
+    return per_tile(
+        _tiles(coded).join(coded, "class_id"),
+        partial(_links_in, radius=quantiser.radius, min_cosine=min_cosine),
+        "class_id bigint, n_links bigint, leader_id bigint, root_id bigint",
+    )
 
 
 def _fit(classes: DataFrame, min_cosine: float, recall: float, sample_rows: int) -> Quantiser:
@@ -137,19 +136,6 @@ def _unit_rows(lists: pa.Array, width: int) -> np.ndarray:
     return values.reshape(-1, width)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by tile into one batch per tile."""
-
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            tiles = batch["tile"].to_numpy()
-            for start, stop in pairwise([*np.flatnonzero(starts_run(tiles)), len(batch)]):
-                yield tiles[start], batch[start:stop]
-
-    for _, parts in groupby(runs(), key=lambda run: run[0]):
-        yield pa.concat_batches([part for _, part in parts])
-
-
 def _links_in(tile: pa.RecordBatch, radius: int, min_cosine: float) -> Iterator[pa.RecordBatch]:
     """Rerank a tile's pairs of close codes. A pair counts in the first table where it meets."""
     side, keys = tile["side"].to_numpy(), flat(tile["keys"]).reshape(len(tile), -1)

@@ -1,9 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Words lie between ASCII white space and A-Z counts as a-z. A document's set holds the 64-bit hashes
-of its different shingles; a text with fewer words than a shingle is one shingle as a whole.
-Candidates must share several shingles of their adaptive prefixes (see ``prefixes``) and are then
-verified on their whole sets. Equal sets take part once, under their smallest ``doc_id``.
+of its different shingles; a text with fewer words than a shingle is one shingle as a whole. Equal
+sets take part once, under their smallest ``doc_id``.
+
+Sets that share a leading shingle meet in a cell, and a large cell is cut into tiles. There a pair
+must share several shingles of its adaptive prefixes (see ``prefixes``) before its whole sets are
+compared. Sets thus travel once per tile, and candidate pairs never travel at all.
 
 In every function here a null or wordless text has an empty set and links with nothing, and so does
 a row without ``doc_id``. Rows that share a ``doc_id`` are one document, which has the links of all
@@ -13,6 +16,7 @@ columns ``doc_id`` and ``text`` are read.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,17 +25,16 @@ from pyspark.sql import functions as F
 from ledgerwing.llm.components import connected_components, with_component
 from ledgerwing.llm.expressions import carried, text_or_empty
 from ledgerwing.llm.joins import look_up, salted_join
+from ledgerwing.llm.prefix_index import LINKS, links_in
 from ledgerwing.llm.prefixes import Similarity, prefixed_sets
+from ledgerwing.llm.tiles import per_tile
 from ledgerwing.sources.tables import store
 from ledgerwing.sources.workspace import checkpoint, scratch_folder
 
-# Long posting lists are compared in tiles with about this many postings on each side.
-TILE = 1000
-# Passes that link sets to hubs pay while a posting meets more than this many others on average.
-CROWDED = 8
-HUB_PASSES = 3
-
-_POSTING = "doc_id", "component_id", "n_shingles", "matches", "position"
+# A block holds about this many sets, or fewer with this many shingles. A tile is one or two blocks.
+BLOCK_SETS, BLOCK_SHINGLES = 256, 500_000
+# One set in this many also visits a second block of its cell, to connect the blocks.
+BRIDGE_EVERY = 16
 
 
 class JaccardJoin(NamedTuple):
@@ -49,9 +52,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Jacc
     the square of their number; ``jaccard_groups`` avoids that where the groups are enough.
     """
     with _indexed(docs, similarity) as (sets, classes):
-        postings = _postings(classes.withColumn("component_id", F.col("doc_id")), similarity)
-        meetings = _open_meetings(_contested(postings, _contested_lists(postings)))
-        links = _verified(_candidates(meetings, similarity), sets, similarity)
+        cells = _cells(classes, similarity).withColumn("component_id", F.col("doc_id"))
+        tiles = _own_blocks(cells.where("blocks = 1")).union(_open_tiles(cells.where("blocks > 1")))
+        links = _compared(sets, tiles, similarity, spanning=False).distinct()
         alone = sets.where(F.isnull("fingerprint") | F.isnull("doc_id"))
         members = _members(sets, classes).union(alone.select("doc_id", "n_shingles", "doc_id"))
         return JaccardJoin(checkpoint(links), checkpoint(members))
@@ -61,27 +64,22 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     """Per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id in reach.
 
     The groups are exactly those of all links, but sets known to be connected are not compared.
-    While posting lists are crowded, each set is first tried against the hubs of its lists, which
-    connects a mass of near copies with linear work. Every pair that is still open is then tried.
+    A first pass links sets within their blocks, which connects a mass of near copies with linear
+    work. In the second, whatever is outside a cell's largest component meets the whole cell.
     """
     with _indexed(docs, similarity) as (sets, classes):
 
-        def links_of(meetings: DataFrame) -> DataFrame:
-            links = _verified(_candidates(meetings, similarity), sets, similarity)
-            return links.select("left_id", "right_id")
-
-        known = classes.select("doc_id", F.col("doc_id").alias("component_id")).where(F.lit(False))
-        for attempt in range(HUB_PASSES + 1):
-            labelled = checkpoint(with_component(classes, known, "doc_id"))
-            postings = _postings(labelled, similarity)
-            lists = _contested_lists(postings)
-            if attempt == HUB_PASSES or not _crowded(lists):
-                break
-            known = connected_components(known.union(links_of(_hub_meetings(postings, attempt))))
-        remaining = links_of(_open_meetings(_contested(postings, lists)))
+        def grown(known: DataFrame, tiles: DataFrame) -> DataFrame:
+            links = _compared(sets, tiles, similarity, spanning=True)
+            return connected_components(known.union(links.select("left_id", "right_id")))
+
+        cells = _cells(classes, similarity)
         copies = _members(sets, classes).select("doc_id", "representative_id")
-        components = connected_components(known.union(remaining).union(copies))
-        return checkpoint(with_component(sets.select("doc_id", "n_shingles"), components, "doc_id"))
+        known = grown(copies, _own_blocks(cells.withColumn("component_id", F.col("doc_id"))))
+        divided = checkpoint(with_component(cells.where("blocks > 1"), known, "doc_id"))
+        if divided.count():
+            known = grown(known, _open_tiles(divided))
+        return checkpoint(with_component(sets.select("doc_id", "n_shingles"), known, "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,11 +100,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 @contextmanager
 def _indexed(docs: DataFrame, similarity: Similarity) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The stored sets of all documents, and one prefix for each class of equal sets."""
+    """The stored sets of all documents, and the leading shingles of each class of equal sets."""
     with scratch_folder(docs.sparkSession, "shingles") as folder:
         sets = store(prefixed_sets(docs, similarity), f"{folder}/sets")
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "n_private", "matches", "prefix")]
-        classes = sets.dropna(subset=["doc_id", "matches"]).groupBy("fingerprint")
+        alike = [F.first(name).alias(name) for name in ("n_shingles", "n_early", "rarity", "lead")]
+        classes = sets.dropna(subset=["doc_id", "rarity"]).groupBy("fingerprint")
         yield sets, checkpoint(classes.agg(F.min("doc_id").alias("doc_id"), *alike))
 
 
@@ -116,115 +114,78 @@ def _members(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return salted_join(named, leaders, ["fingerprint"], "doc_id").drop("fingerprint")
 
 
-def _least_overlap(size: Column, other_size: Column, similarity: Similarity) -> Column:
-    """How many shingles two sets of these sizes must share to link."""
-    numerator, denominator = similarity.ratio
-    both = numerator + denominator
-    return F.call_function("div", (size + other_size) * numerator + both - 1, F.lit(both))
-
-
-def _postings(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row per prefix shingle. Only an ``early`` one can match a set that is no smaller."""
-    size, position = F.col("n_shingles"), F.col("n_private") + F.col("place")
-    early = position < size - _least_overlap(size, size, similarity) + F.col("matches")
-    spread = classes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    placed = spread.withColumns({"position": position, "early": early})
-    return placed.select("shingle", "early", "n_private", *_POSTING)
-
+def _cells(classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc_id`` and ``weight`` of the members of each ``cell``, and its number of ``blocks``.
 
-def _contested_lists(postings: DataFrame) -> DataFrame:
-    """The sizes of each posting list that spans components, and of its ``main`` component."""
-    parts = postings.groupBy("shingle", "component_id").agg(
-        F.count("*").alias("n_all"), F.count_if("early").alias("n_early")
+    Two sets that link are on one posting list: that of a leading shingle, early in the smaller
+    set, and of that set's binary size band. A list belongs to the cell of its hub, the member
+    whose lead is least rare, as an original is among its edited copies. Near copies share many
+    lists but few hubs, and so few cells.
+    """
+    size, band = F.col("n_shingles"), F.col("band")
+    lowest, own = (F.length(F.bin(n)) for n in (F.floor(size * similarity.threshold), size))
+    spread = classes.withColumn("band", F.explode(F.sequence(lowest, own)))
+    postings = spread.select("*", F.posexplode("lead").alias("place", "shingle")).select(
+        F.xxhash64("shingle", band).alias("list"),
+        ((band == own) & (F.col("place") < F.col("n_early"))).alias("early"),
+        F.greatest(size, F.lit(BLOCK_SHINGLES // BLOCK_SETS)).alias("weight"),
+        "rarity",
+        "doc_id",
     )
-    lists = parts.groupBy("shingle").agg(
-        F.max(F.struct("n_all", "n_early", "component_id")).alias("main"),
-        F.sum("n_all").alias("n_all"),
-        F.sum("n_early").alias("n_early"),
+    lists = postings.groupBy("list").agg(
+        F.min(F.struct("rarity", "doc_id"))["doc_id"].alias("cell"),
+        ((F.count("*") > 1) & F.bool_or("early")).alias("contested"),
     )
-    return checkpoint(lists.where("n_all > main.n_all AND n_early > 0"))
-
+    placed = salted_join(postings, lists.where("contested"), ["list"], "doc_id")
+    members = checkpoint(placed.groupBy("cell", "doc_id").agg(F.max("weight").alias("weight")))
+    sizes = members.groupBy("cell").agg(_blocks(F.sum("weight")).alias("blocks"))
+    return checkpoint(salted_join(members, sizes, ["cell"], "doc_id"))
 
-def _crowded(lists: DataFrame) -> bool:
-    meetings = F.expr("double(n_early) * n_all - double(main.n_early) * main.n_all")
-    return bool(lists.agg(F.sum(meetings) > CROWDED * F.sum("n_all")).first()[0])
 
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_SHINGLES)
 
-def _contested(postings: DataFrame, lists: DataFrame) -> DataFrame:
-    return checkpoint(salted_join(postings, lists, ["shingle"], "doc_id"))
 
+def _drawn(choices: Column | int, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(choices))
 
-def _hub_meetings(postings: DataFrame, attempt: int) -> DataFrame:
-    """Each posting beside the hub of its list.
 
-    The first hub is the set with the smallest private share, as an original has among its edited
-    copies. Later hubs are drawn by hash, and so tend to come from the largest unlinked crowd.
-    """
-    private_share = F.col("n_private") / F.col("n_shingles")
-    rank = F.xxhash64("doc_id", F.lit(attempt)) if attempt else private_share
-    hub = F.min(F.struct(rank.alias("rank"), F.struct(*_POSTING).alias("posting")))["posting"]
-    hubs = postings.groupBy("shingle").agg(hub.alias("a"))
-    followers = postings.select("shingle", F.struct(*_POSTING).alias("b"))
-    return salted_join(followers, hubs, ["shingle"], "b.doc_id")
+def _own_blocks(cells: DataFrame) -> DataFrame:
+    """Each block as a tile of its own, together with the cell's hub and some visitors."""
+    blocks = F.col("blocks")
+    own, second = _drawn(blocks), _drawn(blocks, 1)
+    visited = (
+        F.when(F.col("doc_id") == F.col("cell"), F.sequence(F.lit(0), blocks - 1))
+        .when((_drawn(BRIDGE_EVERY, 2) == 0) & (own != second), F.array(own, second))
+        .otherwise(F.array(own))
+    )
+    tiled = cells.withColumn("block", F.explode(visited))
+    return tiled.select("doc_id", "component_id", F.xxhash64("cell", "block").alias("tile"))
 
 
-def _open_meetings(contested: DataFrame) -> DataFrame:
-    """Each early posting beside the larger sets of its list, unless both are in its main component.
+def _open_tiles(cells: DataFrame) -> DataFrame:
+    """Tiles in which all members of a cell meet, unless both are in its largest component.
 
-    Early postings of the main component meet the list's outsiders; those of outsiders meet all.
+    The outsiders fill a cell's first blocks and that component the others.
     """
-    in_main, of_main = F.col("component_id") == F.col("main.component_id"), F.col("of_main")
-    n_smaller = F.when(of_main, F.col("main.n_early")).otherwise(F.expr("n_early - main.n_early"))
-    n_larger = F.when(of_main, F.expr("n_all - main.n_all")).otherwise(F.col("n_all"))
-
-    def tiled(rows: DataFrame, side: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        return rows.where(n_other > 0).select(
-            "shingle",
-            "of_main",
-            F.pmod(F.xxhash64("doc_id"), F.ceil(n_own / TILE)).alias(f"tile_{side}"),
-            F.explode(F.sequence(F.lit(0), F.ceil(n_other / TILE) - 1)).alias(f"tile_{other}"),
-            F.struct(*_POSTING).alias(side),
-        )
-
-    smaller = contested.where("early").withColumn("of_main", in_main)
-    faces = F.array_distinct(F.array(F.lit(False), ~in_main))
-    larger = contested.withColumn("of_main", F.explode(faces))
-    met = tiled(smaller, "a", n_smaller, "b", n_larger).join(
-        tiled(larger, "b", n_larger, "a", n_smaller), ["shingle", "of_main", "tile_a", "tile_b"]
-    )
-    return met.where("(a.n_shingles, a.doc_id) < (b.n_shingles, b.doc_id)")
-
-
-def _candidates(meetings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of sets of fitting sizes that meet as often, and as early, as their prefixes demand."""
-    a, b = F.col("a"), F.col("b")
-    overlap = _least_overlap(a.n_shingles, b.n_shingles, similarity)
-    required = F.least(a.matches, b.matches)
-    useful = meetings.where(
-        (a.component_id != b.component_id)
-        & (F.least(a.n_shingles, b.n_shingles) >= overlap)
-        & (a.position < a.n_shingles - overlap + required)
-        & (b.position < b.n_shingles - overlap + required)
-    )
-    pairs = useful.groupBy(a.doc_id.alias("a_id"), b.doc_id.alias("b_id"))
-    counted = pairs.agg((F.count("*") >= F.min(required)).alias("enough"))
-    return checkpoint(counted.where("enough").drop("enough"))
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates that link. Adaptive execution splits the last join where a hub is busy."""
-    wanted = candidates.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct()
-    whole = sets.select("doc_id", "shingles").where(F.isnotnull("shingles"))
-    whole = look_up(whole, checkpoint(wanted), ["doc_id"], "doc_id")
-    paired = candidates.join(whole.toDF("b_id", "b"), "b_id").join(whole.toDF("a_id", "a"), "a_id")
-    # A generator keeps the filter below from repeating the intersection inside the join.
-    measured = paired.select(
-        F.least("a_id", "b_id").alias("left_id"),
-        F.greatest("a_id", "b_id").alias("right_id"),
-        F.explode(F.array(F.size(F.array_intersect("a", "b")).cast("bigint"))).alias("n_shared"),
-        (F.size("a").cast("bigint") + F.size("b")).alias("n_both"),
+    parts = cells.groupBy("cell", "component_id").agg(F.sum("weight").alias("weight"))
+    outline = parts.groupBy("cell").agg(
+        F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
+        _blocks(F.max("weight")).alias("n_inner"),
+        _blocks(F.sum("weight") - F.max("weight")).alias("n_outer"),
     )
-    shared, union = F.col("n_shared"), F.col("n_both") - F.col("n_shared")
-    numerator, denominator = similarity.ratio
-    links = measured.where(shared * denominator >= union * numerator)
-    return links.select("left_id", "right_id", "n_shared", (shared / union).alias("jaccard"))
+    placed = salted_join(cells, outline.where("n_outer > 0"), ["cell"], "doc_id")
+    inside, n_inner, n_outer = F.expr("component_id = main"), F.col("n_inner"), F.col("n_outer")
+    own = F.when(inside, n_outer + _drawn(n_inner)).otherwise(_drawn(n_outer))
+    n_met = F.when(inside, n_outer).otherwise(n_outer + n_inner)
+    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
+    tile = F.xxhash64("cell", F.least(own, "other"), F.greatest(own, "other"))
+    return tiled.select("doc_id", "component_id", tile.alias("tile"))
+
+
+def _compared(
+    sets: DataFrame, tiles: DataFrame, similarity: Similarity, spanning: bool
+) -> DataFrame:
+    whole = sets.select("doc_id", "n_shingles", "n_private", "matches", "shingles").dropna()
+    placed = look_up(whole, checkpoint(tiles), ["doc_id"], "doc_id")
+    return per_tile(placed, partial(links_in, similarity=similarity, spanning=spanning), LINKS)

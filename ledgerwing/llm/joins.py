@@ -33,7 +33,7 @@ def look_up(
     spread_by: Column | str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join wide rows to a stored table of a few fixed-width columns and one row per key.
+    """Join wide rows to a stored table of a few fixed-width columns and few rows per key.
 
     The table is counted. Up to ``BROADCAST_ROWS`` it is broadcast, so that the rows stay where
     they are; a larger one takes a salted join with the same result.

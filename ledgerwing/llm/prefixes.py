@@ -8,7 +8,6 @@ documents share, so the frequencies decide only how much work there is, never th
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,12 @@ SHARD_TEXT_BYTES = 12 << 20
 TOP_FREQUENCY = np.iinfo(np.int16).max
 # Verifying one shingle of a candidate costs about this share of comparing one posting.
 VERIFY_COST = 0.25
+# A threshold counts in whole millionths, so that comparisons with it are exact.
+_WHOLE = 1_000_000
 
 SETS = (
-    "doc_id bigint, n_shingles bigint, fingerprint binary, "
-    "shingles array<bigint>, n_private bigint, matches bigint, prefix array<bigint>"
+    "doc_id bigint, n_shingles bigint, fingerprint binary, shingles array<bigint>, "
+    "n_private bigint, matches bigint, lead array<bigint>, n_early bigint, rarity double"
 )
 _DETAILS = pa.schema(
     {
@@ -35,7 +36,9 @@ _DETAILS = pa.schema(
         "shingles": pa.list_(pa.int64()),
         "n_private": pa.int64(),
         "matches": pa.int64(),
-        "prefix": pa.list_(pa.int64()),
+        "lead": pa.list_(pa.int64()),
+        "n_early": pa.int64(),
+        "rarity": pa.float64(),
     }
 )
 
@@ -52,22 +55,31 @@ class Similarity:
     max_matches: int = 8
 
     def __post_init__(self) -> None:
-        if self.width < 1 or self.max_matches < 1 or not 0 < self.threshold <= 1:
+        if self.width < 1 or self.max_matches < 1 or not 0 < self._parts <= _WHOLE:
             raise ValueError(f"Expected positive counts and a threshold up to 1, got {self}")
 
+    def least_overlap(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        """How many shingles two sets of these sizes must share to link."""
+        return -((sizes + other_sizes) * self._parts // -(self._parts + _WHOLE))
+
+    def shortest_prefix(self, sizes: np.ndarray) -> np.ndarray:
+        """How many of its first shingles a set needs to have one in common with any partner."""
+        return sizes * (_WHOLE - self._parts) // _WHOLE + 1
+
     @property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as numerator and denominator, so that comparisons are exact."""
-        return Fraction(self.threshold).limit_denominator(1_000_000).as_integer_ratio()
+    def _parts(self) -> int:
+        return round(self.threshold * _WHOLE)
 
 
 def prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row of ``SETS`` per document.
 
-    Shingles that no other document holds are private. They come first in the order and cannot
-    match, so ``prefix`` starts after them. A document whose shortest prefix is wholly private has
-    no partner and gets only its size. Equal sets have equal fingerprints; within a batch only the
-    one with the smallest id gets the other columns.
+    ``shingles`` run from rare to frequent. The first ``n_private`` are in no other document and
+    cannot match; the rest of the shortest prefix is the ``lead``, and its first ``n_early`` can
+    match a set that is no smaller. ``rarity`` is that prefix's mean inverse frequency.
+
+    A document without a lead has no partner and gets only its size. Equal sets have equal
+    fingerprints; within a batch only the one with the smallest id gets the other columns.
     """
 
     def ask(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -113,21 +125,28 @@ def _describe(batch: pa.Table, frequencies: np.ndarray, similarity: Similarity)
     hashes, members, owners = _shingle_sets(batch, similarity.width)
     sizes = np.bincount(owners, minlength=len(batch))
     private = np.bincount(owners[frequencies[members] == 1], minlength=len(batch))
-    numerator, denominator = similarity.ratio
-    shortest = sizes * (denominator - numerator) // denominator + 1
     ends = np.cumsum(sizes)
     details, seen = [{} for _ in sizes], set()
-    for row in np.flatnonzero(private < np.minimum(shortest, sizes)):
+    for row in np.flatnonzero(private < np.minimum(similarity.shortest_prefix(sizes), sizes)):
         own = members[ends[row] - sizes[row] : ends[row]]
         fingerprint = details[row]["fingerprint"] = xxh3_128_digest(hashes[own].tobytes())
         if fingerprint not in seen:
             seen.add(fingerprint)
-            own = own[np.argsort(frequencies[own], kind="stable")]
-            matches = cheapest_matches(frequencies[own], shortest[row], similarity.max_matches)
-            shingles = hashes[own].view(np.int64)
-            prefix = shingles[private[row] : shortest[row] + matches - 1]
-            details[row].update(
-                shingles=shingles, n_private=private[row], matches=matches, prefix=prefix
-            )
+            details[row] |= _ordered_set(hashes[own], frequencies[own], similarity)
     described = pa.Table.from_pylist(details, _DETAILS)
     return described.add_column(0, "doc_id", batch["doc_id"]).add_column(1, "n_shingles", [sizes])
+
+
+def _ordered_set(hashes: np.ndarray, frequencies: np.ndarray, similarity: Similarity) -> dict:
+    """The hashes are sorted, so a stable sort breaks ties alike in every document."""
+    order = np.argsort(frequencies, kind="stable")
+    shingles, frequencies, size = hashes[order].view(np.int64), frequencies[order], len(order)
+    private, shortest = np.count_nonzero(frequencies == 1), similarity.shortest_prefix(size)
+    return {
+        "shingles": shingles,
+        "n_private": private,
+        "matches": cheapest_matches(frequencies, shortest, similarity.max_matches),
+        "lead": shingles[private:shortest],
+        "n_early": size - similarity.least_overlap(size, size) + 1 - private,
+        "rarity": np.mean(1 / frequencies[:shortest]),
+    }

@@ -57,7 +57,7 @@ def edited_families(seed: int) -> list[str]:
 def small_parts(monkeypatch):
     """Many batches and tiles, as a large corpus would have."""
     monkeypatch.setattr(exchange, "SLICE_BYTES", 20_000)
-    monkeypatch.setattr(join, "TILE", 16)
+    monkeypatch.setattr(join, "BLOCK_SETS", 6)
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8)])
@@ -96,17 +96,17 @@ def test_a_pair_exactly_at_the_threshold_links(spark):
 
 
 def test_a_mass_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
-    original, verified, verify = words_of(prose("mass", 200)), [], join._verified
+    original, tile_sizes, compare = words_of(prose("mass", 200)), [], join._compared
 
-    def counting(candidates, *others):
-        verified.append(candidates.count())
-        return verify(candidates, *others)
+    def counting(sets, tiles, *others, **named):
+        tile_sizes.extend(size for _, size in rows_of(tiles.groupBy("tile").count()))
+        return compare(sets, tiles, *others, **named)
 
-    monkeypatch.setattr(join, "_verified", counting)
-    texts = [" ".join([*original[: n % 200], f"edit{n}", *original[n % 200 :]]) for n in range(1500)]
+    monkeypatch.setattr(join, "_compared", counting)
+    texts = [" ".join([*original[: n % 200], f"e{n}", *original[n % 200 :]]) for n in range(3000)]
     groups = join.jaccard_groups(numbered(spark, texts))
-    assert rows_of(groups.groupBy("component_id").count()) == [(0, 1500)]
-    assert sum(verified) < 4 * len(texts)
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 3000)]
+    assert max(tile_sizes) < 2 * join.BLOCK_SETS and sum(tile_sizes) < 3 * len(texts)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
