@@ -3,7 +3,7 @@
 Whatever a job keeps between its steps goes there, so that losing an executor loses no data.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,16 +14,22 @@ from ledgerwing.session import on_one_machine
 from ledgerwing.sources import storage
 
 SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "LEDGERWING_LOCAL_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a single-machine session may leave it unset."""
+    """The session's shared folder.
+
+    Only a single-machine session may leave it unset. It then works in the folder that its caller
+    names in ``$LEDGERWING_LOCAL_DIR``, or else inside its SQL warehouse.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="ledgerwing-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE, f"{warehouse}/ledgerwing-work")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -22,10 +22,15 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(session_without_folder(master))
 
 
-def test_a_single_machine_gets_a_folder_of_its_own():
+@pytest.mark.parametrize("named", [True, False])
+def test_a_single_machine_works_where_told_or_else_in_its_warehouse(monkeypatch, named):
     session = session_without_folder("local[2]")
+    session.conf.get.side_effect = {"spark.sql.warehouse.dir": "/tables"}.get
+    monkeypatch.setenv(workspace.LOCAL_FOLDER_VARIABLE, "/chosen")
+    if not named:
+        monkeypatch.delenv(workspace.LOCAL_FOLDER_VARIABLE)
     folder = workspace.shared_folder(session)
-    assert Path(folder).is_dir()
+    assert folder == ("/chosen" if named else "/tables/ledgerwing-work")
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
