@@ -12,7 +12,7 @@ from ledgerwing.functions.names import aliased
 from ledgerwing.learning.distances import CLUSTER_ID, Centres
 from ledgerwing.learning.features import fit_encoding
 from ledgerwing.learning.points import WEIGHT, with_nearest
-from ledgerwing.learning.training import learn_centres
+from ledgerwing.learning.training import Stopping, learn_centres
 from ledgerwing.sources import storage
 
 
@@ -25,11 +25,17 @@ class Clustering:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, numbers: Sequence[str], category: str, k: int, seed: int
+        cls,
+        points: DataFrame,
+        numbers: Sequence[str],
+        category: str,
+        k: int,
+        seed: int,
+        stopping: Stopping = Stopping(),
     ) -> "Clustering":
         """Learn the encoding and k centres from weighted points; no points give no centres."""
         encoding = fit_encoding(points, numbers, category, WEIGHT)
-        return cls(encoding, learn_centres(encoding.transform(points), [k], seed)[k])
+        return cls(encoding, learn_centres(encoding.transform(points), [k], seed, stopping)[k])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Clustering":

@@ -15,20 +15,17 @@ from ledgerwing.learning.passes import group_points
 from ledgerwing.learning.points import WEIGHT
 from ledgerwing.learning.seeding import summarise
 
-MAX_ITERATIONS = 20
 
-# Training stops once moving the centres would save less than this share of the cost.
-TOLERANCE = 1e-3
+class Stopping(NamedTuple):
+    """Training ends after ``max_passes``, or once a pass saves at most this share of the cost."""
 
+    max_passes: int = 20
+    tolerance: float = 1e-3
 
-class Fit(NamedTuple):
-    """Centres, and the weighted sum of squared distances from the points to the nearest one."""
 
-    centres: Centres
-    cost: float
-
-
-def learn_centres(points: DataFrame, sizes: Sequence[int], seed: int) -> dict[int, Centres]:
+def learn_centres(
+    points: DataFrame, sizes: Sequence[int], seed: int, stopping: Stopping = Stopping()
+) -> dict[int, Centres]:
     """Centres for each number of clusters, from rows of ``features`` and ``weight``.
 
     There are fewer centres only if there are fewer different points. More clusters never cost
@@ -40,31 +37,39 @@ def learn_centres(points: DataFrame, sizes: Sequence[int], seed: int) -> dict[in
     summary = summarise(points, sizes[-1], seed)
     if summary is None:
         return {k: [] for k in sizes}
-    fits = refine(points, {k: summary.start(k, seed) for k in sizes})
+    centres = refine(points, {k: summary.start(k, seed) for k in sizes}, stopping)
+    costs = _costs(points, centres) if len(sizes) > 1 else {}
     for smaller, larger in pairwise(sizes):
-        if fits[larger].cost > fits[smaller].cost:
-            start = summary.extended(fits[smaller].centres, larger, np.random.default_rng(seed))
-            fits |= refine(points, {larger: start})
-    return {k: fits[k].centres for k in sizes}
+        if costs[larger] > costs[smaller]:
+            start = summary.extended(centres[smaller], larger, np.random.default_rng(seed))
+            redone = refine(points, {larger: start}, stopping)
+            centres, costs = centres | redone, costs | _costs(points, redone)
+    return centres
 
 
-def refine(points: DataFrame, starts: Mapping[int, Centres]) -> dict[int, Fit]:
+def refine(
+    points: DataFrame, starts: Mapping[int, Centres], stopping: Stopping = Stopping()
+) -> dict[int, Centres]:
     """Move each centre to the mean of its points until little is gained.
 
     All starts that are still moving share each pass over the points.
     """
-    moving, fits = {k: np.array(start) for k, start in starts.items()}, {}
-    for _ in range(MAX_ITERATIONS):
-        measured, moving = moving, {}
-        groupings = group_points(points, list(measured.values()))
-        for (k, centres), found in zip(measured.items(), groupings):
-            fits[k] = Fit(centres.tolist(), found.cost)
-            gain = found.weights @ np.square(found.means - centres).sum(axis=1)
-            if gain > TOLERANCE * found.cost:
-                moving[k] = found.means
+    centres, moving = {k: np.array(start) for k, start in starts.items()}, list(starts)
+    for _ in range(stopping.max_passes):
+        measured, moving = moving, []
+        for k, found in zip(measured, group_points(points, [centres[k] for k in measured])):
+            gain = found.weights @ np.square(found.means - centres[k]).sum(axis=1)
+            centres[k] = found.means
+            if gain > stopping.tolerance * found.cost:
+                moving.append(k)
         if not moving:
             break
-    return fits
+    return {k: own.tolist() for k, own in centres.items()}
+
+
+def _costs(points: DataFrame, centres: Mapping[int, Centres]) -> dict[int, float]:
+    groupings = group_points(points, [np.array(own) for own in centres.values()])
+    return {k: found.cost for k, found in zip(centres, groupings)}
 
 
 def compare_costs(centres: Mapping[int, Centres], **point_sets: DataFrame) -> DataFrame:
