@@ -5,6 +5,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerwing.functions.parsing import read_clock_time
+
+CLOCK_FORM = "yyyy-MM-dd HH:mm:ss"
 ISO_FORM = "yyyy-MM-dd"
 DAY_FIRST_FORM = "yyyy-dd-MM"
 
@@ -15,6 +18,9 @@ _PART_PATTERNS = {
     "yyyy": r"(?!0000)\d{4}",
     "MM": r"(?:0[1-9]|1[0-2])",
     "dd": r"(?:0[1-9]|[12]\d|3[01])",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
 }
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -36,6 +42,8 @@ def read_date(text: Column, form: str = ISO_FORM, *other_forms: str) -> Column:
 
 def read_time(text: Column, form: str) -> Column:
     """Like :func:`read_date`, but a zone-less time; midnight if the form has no time of day."""
+    if form == CLOCK_FORM:
+        return read_clock_time(F.trim(text))
     return F.when(read_date(text, form).isNotNull(), F.to_timestamp_ntz(F.trim(text), F.lit(form)))
 
 
@@ -45,7 +53,7 @@ def _outline(form: str) -> str:
     It rejects signed and five-digit years, and spares the date parser most texts on which it
     would raise and catch an exception.
     """
-    pieces = re.findall(r"'[^']*'|\[.*\]|y+|M+|d+|[A-Za-z]+|.", form)
+    pieces = re.findall(r"'[^']*'|\[.*\]|y+|M+|d+|H+|m+|s+|[A-Za-z]+|.", form)
     patterns = (
         _PART_PATTERNS.get(piece, ".*" if len(piece) > 1 or piece.isalpha() else re.escape(piece))
         for piece in pieces

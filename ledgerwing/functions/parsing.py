@@ -61,3 +61,14 @@ def read_field(text: Column, field: StructField) -> Column:
         return read_whole_part(text)
     reader = _READERS.get(field.dataType.simpleString())
     return reader(text) if reader else text.try_cast(field.dataType)
+
+
+def is_unreadable(text: Column, value: Column, field: StructField) -> Column:
+    """Whether a field's text is misspelt, given the ``value`` that :func:`read_field` made of it.
+
+    A decimal number is well spelt even if its whole part is too large to be kept.
+    """
+    lost = text.isNotNull() & value.isNull()
+    if DROP_FRACTION.items() <= field.metadata.items():
+        return lost & read_double(text).isNull()
+    return lost

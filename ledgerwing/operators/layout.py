@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.functions.names import named
+from ledgerwing.session import shuffle_partitions
 
 PARTITION_ID = "partition_id"
 
@@ -38,34 +39,22 @@ def spread_by_key(
     return with_partition_id(rows.repartition(*count, named(key)), name)
 
 
-def spread_by_key_balanced(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def in_key_ranges(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Cut rows into equally large ranges of the key, so that a dominant key fills several.
 
-    By default there are as many partitions as before, or one per core if that is more. Rows are
-    counted, not weighed: Spark's own skew handling goes by compressed size and so overlooks a
-    flood of copies.
-    """
-    partitions = partitions or max(rows.rdd.getNumPartitions(), _cores(rows))
-    ranges = with_row_ids(rows, "_row").repartitionByRange(partitions, named(key), "_row")
-    return with_partition_id(ranges.drop("_row"))
-
-
-def gather_for_writing(rows: DataFrame, key: str) -> DataFrame:
-    """Lay a stored table out so that writing it by key makes few files and uses every core.
-
-    A task writes a file per key that it holds. One pass over the key alone counts those files.
-    If the rows already lie by key, they are left where they are and the table is never shuffled.
+    Without a number, there are as many as the session has shuffle partitions. Rows are counted,
+    not weighed: Spark's own skew handling goes by compressed size and so overlooks a flood of
+    copies.
     """
-    pairs = with_partition_id(rows.select(named(key))).distinct()
-    counts = F.count("*"), F.count_distinct(PARTITION_ID), F.count_distinct(named(key))
-    files, tasks, keys = pairs.agg(*counts).first()
-    if files <= 2 * (tasks + keys) and tasks >= _cores(rows):
-        return rows
-    return spread_by_key_balanced(rows, key, max(tasks, _cores(rows))).drop(PARTITION_ID)
+    partitions = partitions or shuffle_partitions(rows.sparkSession)
+    numbered = with_row_ids(rows, "_row")
+    return numbered.repartitionByRange(partitions, named(key), "_row").drop("_row")
 
 
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def spread_by_key_balanced(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """:func:`in_key_ranges` of a stored table, by default no fewer than it is read in."""
+    partitions = partitions or max(rows.rdd.getNumPartitions(), shuffle_partitions(rows.sparkSession))
+    return with_partition_id(in_key_ranges(rows, key, partitions))
 
 
 def merge_partitions(rows: DataFrame, partitions: int) -> DataFrame:

@@ -50,3 +50,14 @@ def list_totals(rows: DataFrame, column: str) -> DataFrame:
     return known.withColumns({"value_count": count, "value_total": F.when(count > 0, total)}).drop(
         column
     )
+
+
+def nest_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per key, with the other columns of all its rows as a rising list of structs.
+
+    A key's rows end up in one value, so this suits keys of bounded size, such as invoices.
+    """
+    others = F.struct(*(named(column) for column in rows.columns if column != key))
+    # Gathering inside each task first would not shrink the rows, only box them.
+    by_key = rows.repartition(named(key)).groupBy(named(key))
+    return by_key.agg(F.sort_array(F.collect_list(others)).alias(name))

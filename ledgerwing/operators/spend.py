@@ -1,5 +1,8 @@
 """Customer spend per time window: one definition for batch jobs, merges and streams."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,32 +11,47 @@ from ledgerwing.operators.ordering import top_rows
 
 COST_DECIMALS = 4
 SPEND_INPUTS = ("customer_id", "invoice_date", "quantity", "unit_price")
-SPEND_KEYS = ("customer_id", "window_start", "window_end")
 
 # Largest purchases first; the other keys make the order total.
 LARGEST_FIRST = "total_cost desc nulls last, window_start asc, customer_id asc nulls first"
 
 
+class Measure(NamedTuple):
+    """An aggregate of invoice lines in SQL, and the aggregate that merges its partial results."""
+
+    of_lines: str
+    merged_by: str
+
+
+MEASURES = {
+    "total_cost": Measure("sum(quantity * unit_price)", "sum"),
+    "line_count": Measure("count(*)", "sum"),
+    "last_file_date": Measure("max(file_date)", "max"),
+}
+
+
 def line_cost() -> Column:
     """What an invoice line costs: negative for a return, null if quantity or price is unknown."""
     return F.col("quantity") * F.col("unit_price")
 
 
-def spend_totals(lines: DataFrame, duration: str = "1 day", **measures: Column) -> DataFrame:
-    """``total_cost`` and further named aggregates per customer and window of ``invoice_date``.
+def spend_totals(
+    lines: DataFrame, duration: str = "1 day", measures: Sequence[str] = ()
+) -> DataFrame:
+    """``total_cost`` and further ``MEASURES`` per customer and window of ``invoice_date``.
 
     Guests, whose customer is null, form one group, and undated lines are left out. Each task
     sums its own lines first, so a dominant customer sends one row per task and window. Totals
     keep their full precision so that they can be added up later; see :func:`reported`.
     """
-    measures = {"total_cost": F.sum(line_cost()), **measures}
+    values = {name: F.expr(MEASURES[name].of_lines) for name in ("total_cost", *measures)}
     bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     windowed = lines.withColumn("window", F.window("invoice_date", duration))
     if not lines.isStreaming:
         # Flat keys are hashed faster; only a watermark needs the window in one piece.
-        return windowed.groupBy("customer_id", *aliased(bounds)).agg(*aliased(measures))
-    totals = windowed.groupBy("customer_id", "window").agg(*aliased(measures))
-    return totals.select("customer_id", *aliased(bounds), *measures)
+        return windowed.groupBy("customer_id", *aliased(bounds)).agg(*aliased(values))
+    totals = windowed.groupBy("customer_id", "window").agg(*aliased(values))
+    return totals.select("customer_id", *aliased(bounds), *values)
 
 
 def reported(totals: DataFrame) -> DataFrame:

@@ -4,18 +4,30 @@
 that stores something writes to the new folder ``target``, by default in the shared folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerwing.functions.dates import CLOCK_FORM
+from ledgerwing.functions.rendering import as_text
 from ledgerwing.operators.statistics import numeric_summary
+from ledgerwing.operators.trade import hourly_sales
 from ledgerwing.sources import feeds
+from ledgerwing.sources.csv_files import read_csv, record_schema
 from ledgerwing.sources.daily_csv import read_daily_csv, write_daily_csv
-from ledgerwing.sources.inference import csv_column_types
+from ledgerwing.sources.inference import csv_column_types, infer_csv_schema, type_name
 from ledgerwing.sources.tables import INVOICE_LINES, publish
 from ledgerwing.sources.text_files import open_files
 from ledgerwing.sources.validation import CheckedLines, check_csv
 from ledgerwing.sources.workspace import new_path
 
 CSV_VIEW = "retail_lines"
+INFERRED_VIEW = "retail_lines_inferred"
+
+# How a sale time should be written, and how faulty tills write it.
+TIME_FORMS = (CLOCK_FORM, "dd/MM/yyyy HH:mm")
 
 # The reason given for a line whose first unreadable field is in this column.
 REJECTION_REASONS = {
@@ -52,6 +64,36 @@ def invoice_csv_inferred_types(
     return csv_column_types(files, feeds.INVOICE_HEADER, per_file=True)
 
 
+def invoice_csv_inferred_rows(
+    spark: SparkSession, data_dir: str, pattern: str | None = None
+) -> DataFrame:
+    """Publish the daily files for SQL under types inferred from every line, and list them as text.
+
+    No value is lost: one that fits no narrower type makes its column text. Other readers get the
+    inferred schema as the ``record_schema`` of the published table.
+    """
+    files = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
+    publish(read_csv(files, infer_csv_schema(files, feeds.INVOICE_SCHEMA.names)), INFERRED_VIEW)
+    table = spark.table(INFERRED_VIEW)
+    schema = record_schema(table)
+    values = (as_text(table[each.name], each.dataType).alias(each.name) for each in schema)
+    types = F.lit([type_name(each.dataType) for each in schema])
+    return table.select("file_name", *values, types.alias("column_types"))
+
+
+def invoice_csv_hourly_sales(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str | None = None,
+    forms: Sequence[str] = TIME_FORMS,
+) -> DataFrame:
+    """Report the trade of each hour, recovering the times that faulty tills write another way."""
+    time_as_text = StructField("invoice_date", StringType())
+    fields = [time_as_text if f.name == time_as_text.name else f for f in feeds.INVOICE_SCHEMA]
+    files = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
+    return hourly_sales(read_csv(files, StructType(fields)), forms)
+
+
 def invoice_csv_validated_load(
     spark: SparkSession, data_dir: str, pattern: str | None = None, target: str | None = None
 ) -> DataFrame:
@@ -68,10 +110,13 @@ def invoice_csv_rejected_lines(
 
 
 def invoice_daily_csv_export(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, gather: bool = True
 ) -> DataFrame:
-    """Export the invoice table as CSV files by delivery day, and return what the files hold."""
+    """Export the invoice table as CSV files by delivery day, and return what the files hold.
+
+    If the table is stored by day already, turning off ``gather`` saves the shuffle.
+    """
     lines = INVOICE_LINES.read(spark, data_dir)
     target = target or new_path(spark, "invoices-by-day")
-    write_daily_csv(lines, target, "file_date", feeds.INVOICE_HEADER)
+    write_daily_csv(lines, target, "file_date", feeds.INVOICE_HEADER, gather)
     return read_daily_csv(spark, target, lines.schema)

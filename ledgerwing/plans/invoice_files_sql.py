@@ -65,3 +65,16 @@ INVOICE_CSV_REJECTED_LINES = f"""
 """
 
 INVOICE_DAILY_CSV_EXPORT = "SELECT * FROM invoice_lines"
+
+INVOICE_CSV_HOURLY_SALES = f"""
+    SELECT date_trunc('hour', sale) AS sale_hour, count(*) AS line_count,
+        count(sale) - count(usual) AS recovered_lines, min(sale) AS first_sale,
+        max(sale) AS last_sale, round(sum(cost), 4) AS total_cost
+    FROM (
+        SELECT trim(f[5], ' ') AS written, {exact_time("written")} AS usual,
+            coalesce(usual, {exact_time("written", "%d/%m/%Y %H:%M")}) AS sale,
+            {whole_number("f[4]", "INTEGER")} * {decimal_number("f[6]")} AS cost
+        FROM ({csv_fields("invoice_csv_lines")})
+    )
+    GROUP BY ALL
+"""

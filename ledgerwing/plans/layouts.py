@@ -1,10 +1,13 @@
 """Jobs that lay tables out in partitions and report on the layout."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwing.operators import layout
 from ledgerwing.operators.columns import rename
+from ledgerwing.sources.divided_table import DividedTable
 from ledgerwing.sources.tables import FLIGHT_SUMMARY, INVOICE_LINES
+from ledgerwing.sources.workspace import new_path
 
 
 def flights_even_partitions(spark: SparkSession, data_dir: str, partitions: int = 5) -> DataFrame:
@@ -13,9 +16,12 @@ def flights_even_partitions(spark: SparkSession, data_dir: str, partitions: int
 
 
 def flights_destination_partitions(
-    spark: SparkSession, data_dir: str, partitions: int = 5
+    spark: SparkSession, data_dir: str, partitions: int | None = 5
 ) -> DataFrame:
-    """Lay the flight records out so that each destination lies in one partition."""
+    """Lay the flight records out so that each destination lies in one partition.
+
+    With ``partitions=None`` Spark chooses their number from the size of the data.
+    """
     flights = FLIGHT_SUMMARY.read(spark, data_dir)
     return layout.spread_by_key(flights, "dest_country_name", partitions)
 
@@ -28,6 +34,27 @@ def flights_balanced_partitions(
     return layout.spread_by_key_balanced(flights, "dest_country_name", partitions)
 
 
+def flights_destination_store(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the flight records in a folder per destination, and account for what each holds.
+
+    ``DividedTable.read_key`` then reads one destination alone.
+    """
+    flights, path = FLIGHT_SUMMARY.read(spark, data_dir), target or new_path(spark, "destinations")
+    stored = DividedTable.write(flights, "dest_country_name", path).read()
+    file = F.col("_metadata.file_name").alias("stored_file")
+    per_route = stored.groupBy("dest_country_name", "origin_country_name", file).agg(
+        F.count("*").alias("rows"), F.sum("flight_count").alias("flights")
+    )
+    return per_route.groupBy("dest_country_name").agg(
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("origin_country_name").alias("origin_count"),
+        F.sum("flights").alias("total_flights"),
+        F.count_distinct("stored_file").alias("stored_files"),
+    )
+
+
 def flights_merged_partitions(
     spark: SparkSession, data_dir: str, partitions: int = 5, merged: int = 2
 ) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.operators import json_text, nested
+from ledgerwing.sources.json_files import store_as_json
 from ledgerwing.sources.tables import INVOICE_LINES, INVOICE_MESSAGES
+from ledgerwing.sources.workspace import new_path
 
 # The members of a message that name its invoice and product, and the list of units per shipment.
 INVOICE_MEMBERS = "InvoiceNo string, Description string"
@@ -27,6 +29,19 @@ def line_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("json_text", *_member_columns(parsed, "record"))
 
 
+def invoice_json_documents(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write one nested JSON document per invoice to a new folder, and return what the files hold.
+
+    Lines without an invoice number belong to no document.
+    """
+    lines = INVOICE_LINES.read(spark, data_dir).where("invoice_no IS NOT NULL").drop("file_date")
+    documents = nested.nest_rows(lines, "invoice_no", "lines")
+    stored = store_as_json(documents, target or new_path(spark, "invoice-documents"))
+    return stored.select("invoice_no", F.size("lines").cast("bigint").alias("line_count"), "lines")
+
+
 def message_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the second shipment and the whole shipment member out of messages, with no schema."""
     found = json_text.extract(

@@ -44,3 +44,14 @@ MESSAGE_VALUE_TOTALS = f"""
     FROM typed
     GROUP BY invoice_no
 """
+
+INVOICE_JSON_DOCUMENTS = """
+    SELECT invoice_no, count(*) AS line_count, list(
+        struct_pack(stock_code, description, quantity, invoice_date, unit_price, customer_id)
+        ORDER BY stock_code NULLS FIRST, description NULLS FIRST, quantity NULLS FIRST,
+            invoice_date NULLS FIRST, unit_price NULLS FIRST, customer_id NULLS FIRST
+    ) AS lines
+    FROM invoice_lines
+    WHERE invoice_no IS NOT NULL
+    GROUP BY invoice_no
+"""

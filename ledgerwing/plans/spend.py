@@ -2,9 +2,12 @@
 
 The stream jobs work off the stored history and return the final result; the same streams stand
 by for new files under ``ledgerwing watch``. A job that stores a table keeps it at ``target``, by
-default in the shared folder.
+default in the shared folder. ``files_per_batch`` is handed to the stream as it is.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +21,14 @@ from ledgerwing.operators.spend import (
     spend_totals,
 )
 from ledgerwing.plans.invoice_files import invoice_csv_load
-from ledgerwing.sources import feeds
+from ledgerwing.sources import feeds, storage
 from ledgerwing.sources.csv_files import read_csv, record_schema, stream_csv
-from ledgerwing.sources.keyed_table import read_keyed_table
-from ledgerwing.sources.spend_table import merge_delivery
-from ledgerwing.sources.tables import INVOICE_LINES
-from ledgerwing.sources.text_files import ArchivedFiles, open_files
+from ledgerwing.sources.spend_table import merge_daily_files, spend_table
+from ledgerwing.sources.tables import INVOICE_LINES, literal_table
+from ledgerwing.sources.text_files import ArchivedFiles, FolderFiles, open_files
+from ledgerwing.sources.unpacking import unpack_csv
 from ledgerwing.sources.workspace import new_path, scratch_folder
-from ledgerwing.streaming import arrivals
+from ledgerwing.streaming import arrivals, progress
 from ledgerwing.streaming.sinks import finish
 from ledgerwing.streaming.spend import (
     GRACE_DAYS,
@@ -38,6 +41,7 @@ from ledgerwing.streaming.spend import (
 
 DELIVERED_COLUMNS = (*SPEND_INPUTS, "file_date")
 SECOND_DELIVERY = "2011-07-01"
+HEADER_LINE = ",".join(feeds.INVOICE_HEADER)
 
 
 def _delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +53,25 @@ def _two_deliveries(lines: DataFrame, second_from: str) -> tuple[DataFrame, Data
     return lines.where(in_first), lines.where(~in_first)
 
 
+def _csv_stream(files: FolderFiles, files_per_batch: int) -> DataFrame:
+    return stream_csv(files, record_schema(read_csv(files, feeds.INVOICE_SCHEMA)), files_per_batch)
+
+
+def _folded(home: str, lines: DataFrame, measures: Sequence[str]) -> DataFrame:
+    table = spend_table(home, like=spend_totals(lines, measures=measures))
+    table.fold()
+    return reported(table.read())
+
+
+def _not_yet_in(inbox: str, lines: DataFrame) -> DataFrame:
+    """The lines of those daily files that an inbox does not hold."""
+    if not storage.exists(lines.sparkSession, inbox):
+        return lines
+    arrived = lines.sparkSession.read.schema(lines.schema).parquet(inbox)
+    days = arrived.agg(F.collect_set("file_date")).scalar()
+    return lines.where(~F.array_contains(days, F.col("file_date")))
+
+
 def top_customer_days(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Rank the largest amounts that any customer spent on one day."""
     return largest_purchases(spend_totals(INVOICE_LINES.read(spark, data_dir)), count)
@@ -75,14 +98,13 @@ def daily_spend_incremental_merge(
 ) -> DataFrame:
     """Build a stored spend table from two deliveries, the second of which is offered twice.
 
-    The result equals one pass over all lines: late lines add to the days stored earlier, and
-    the retried delivery changes nothing.
+    The result equals one pass over all lines: late lines add to the days stored earlier, and no
+    daily file is merged twice. Run again on the same ``target``, the job adds only the new files.
     """
     first, second = _two_deliveries(_delivered_lines(spark, data_dir), second_from)
     target = target or new_path(spark, "daily-spend")
-    merge_delivery(target, first, f"files before {second_from}")
-    merge_delivery(target, second, f"files from {second_from}")
-    table = merge_delivery(target, second, f"files from {second_from}")
+    for delivery in (first, second, second):
+        table = merge_daily_files(target, delivery)
     return reported(table.read())
 
 
@@ -95,72 +117,106 @@ def invoice_csv_stream_daily_spend(
 ) -> DataFrame:
     """Stream the daily CSV files into the live table ``customer_purchases``.
 
-    An archived feed is first unpacked into a few deliveries. Many tasks write each of them in
-    parts, and the parts of a delivery together count as one file.
+    An archived feed is first unpacked into its files.
     """
     files = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
     home = new_path(spark, "live-spend", target)
     with scratch_folder(spark, "inbox") as scratch:
         if isinstance(files, ArchivedFiles):
-            header = ",".join(feeds.INVOICE_HEADER)
-            files = files.unpack_csv(f"{scratch}/csv", header, arrivals.BACKLOG_BATCHES)
-            files_per_batch *= arrivals.backlog_share(files.lines())
-        schema = record_schema(read_csv(files, feeds.INVOICE_SCHEMA))
-        finish(start_live_spend(stream_csv(files, schema, files_per_batch), home, catch_up=True))
+            files, _ = unpack_csv(files, f"{scratch}/csv", HEADER_LINE)
+        finish(start_live_spend(_csv_stream(files, files_per_batch), home, catch_up=True))
     return spark.table(LIVE_TABLE)
 
 
+def invoice_csv_stream_progress(
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str | None = None,
+    files_per_batch: int = 1,
+    target: str | None = None,
+) -> DataFrame:
+    """Stream the daily CSV files by name, and log the live table's size and top after each.
+
+    The top is the largest total; ties go to the earlier day, then the lower customer, null first.
+    Files that share a batch share its number and its figures.
+    """
+    source = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
+    home = new_path(spark, "live-spend", target)
+    log_batch = partial(progress.log_batch, f"{home}/log")
+    with scratch_folder(spark, "inbox") as scratch:
+        files, parts = unpack_csv(source, f"{scratch}/csv", HEADER_LINE)
+        lines = _csv_stream(files, files_per_batch)
+        finish(start_live_spend(lines, home, catch_up=True, after_batch=log_batch))
+    taken = [(place // files_per_batch, *part) for place, part in enumerate(parts)]
+    arrived = literal_table(spark, taken, "batch int, file_name string, line_count bigint")
+    return progress.by_file(progress.read_log(spark, f"{home}/log"), arrived)
+
+
 def stream_top_customer_days(
-    spark: SparkSession, data_dir: str, count: int = 5, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    count: int = 5,
+    files_per_batch: int = arrivals.FILES_PER_BATCH,
+    target: str | None = None,
 ) -> DataFrame:
     """Stream the invoice table into a live spend table, and rank its largest days by SQL."""
-    home = new_path(spark, "live-spend", target)
-    with scratch_folder(spark, "inbox") as inbox:
-        lines = arrivals.replay(spark, INVOICE_LINES, data_dir, SPEND_INPUTS, inbox)
-        finish(start_live_spend(lines, home, catch_up=True))
+    lines, home = _delivered_lines(spark, data_dir), new_path(spark, "live-spend", target)
+    with scratch_folder(spark, "inbox") as scratch:
+        arriving = arrivals.replay(lines, "file_date", f"{scratch}/lines", files_per_batch)
+        finish(start_live_spend(arriving, home, catch_up=True))
     return largest_live_purchases(spark, count)
 
 
 def stream_daily_spend_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int = arrivals.FILES_PER_BATCH,
+    target: str | None = None,
 ) -> DataFrame:
     """Stream the invoice table into a stored spend table, upserting what each batch changes."""
-    home = new_path(spark, "daily-spend", target)
-    with scratch_folder(spark, "inbox") as inbox:
-        lines = arrivals.replay(spark, INVOICE_LINES, data_dir, DELIVERED_COLUMNS, inbox)
-        finish(start_spend_upserts(lines, home, catch_up=True, last_file_date=F.max("file_date")))
-    return reported(read_keyed_table(spark, home))
+    lines, home = _delivered_lines(spark, data_dir), new_path(spark, "daily-spend", target)
+    with scratch_folder(spark, "inbox") as scratch:
+        arriving = arrivals.replay(lines, "file_date", f"{scratch}/lines", files_per_batch)
+        finish(start_spend_upserts(arriving, home, ["last_file_date"], catch_up=True))
+    return _folded(home, lines, ["last_file_date"])
 
 
 def stream_daily_spend_restart(
     spark: SparkSession,
     data_dir: str,
     second_from: str = SECOND_DELIVERY,
+    files_per_batch: int = arrivals.FILES_PER_BATCH,
     target: str | None = None,
 ) -> DataFrame:
-    """Run the spend stream on one delivery, stop it, and resume it when the next has arrived.
+    """Run the spend stream on one delivery, resume it on the next, and once more on none.
 
-    The second run finds the finished files and the running totals in the stream's home folder.
+    The inbox, the finished files and the running totals all lie in the stream's home folder. Run
+    again on the same ``target``, the job delivers and reads only the daily files that are new.
     """
-    lines = _delivered_lines(spark, data_dir)
-    home = new_path(spark, "daily-spend", target)
-    with scratch_folder(spark, "inbox") as inbox:
-        for delivery in _two_deliveries(lines, second_from):
-            arrivals.deliver(delivery, inbox)
-            arriving = arrivals.watch(spark, inbox, lines.schema)
-            finish(start_spend_upserts(arriving, home, catch_up=True, line_count=F.count("*")))
-    return reported(read_keyed_table(spark, home))
+    lines, home = _delivered_lines(spark, data_dir), target or new_path(spark, "daily-spend")
+    inbox = f"{home}/inbox"
+
+    def catch_up() -> None:
+        arriving = arrivals.watch(spark, inbox, lines.schema, files_per_batch)
+        finish(start_spend_upserts(arriving, home, ["line_count"], catch_up=True))
+
+    for delivery in _two_deliveries(lines, second_from):
+        arrivals.deliver(_not_yet_in(inbox, delivery), inbox)
+        catch_up()
+    catch_up()
+    return _folded(home, lines, ["line_count"])
 
 
 def stream_closed_days(
-    spark: SparkSession, data_dir: str, grace_days: int = GRACE_DAYS, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    grace_days: int = GRACE_DAYS,
+    files_per_batch: int = arrivals.FILES_PER_BATCH,
+    target: str | None = None,
 ) -> DataFrame:
     """Stream deliveries in date order, and store each customer day once it can no longer change."""
-    lines = _delivered_lines(spark, data_dir)
-    home = new_path(spark, "closed-days", target)
-    with scratch_folder(spark, "inbox") as inbox:
-        for delivery in arrivals.date_spans(lines, "file_date"):
-            arrivals.deliver(delivery, inbox)
-            arriving = arrivals.watch(spark, inbox, lines.schema)
-            finish(start_closed_days(arriving, home, grace_days, catch_up=True))
-    return spark.read.parquet(home)
+    lines, home = _delivered_lines(spark, data_dir), new_path(spark, "closed-days", target)
+    with scratch_folder(spark, "inbox") as scratch:
+        arriving = arrivals.replay(lines, "file_date", f"{scratch}/lines", files_per_batch)
+        finish(start_closed_days(arriving, home, grace_days, catch_up=True))
+    return spark.read.schema(spend_totals(lines).schema).parquet(home)

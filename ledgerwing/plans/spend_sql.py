@@ -50,3 +50,24 @@ STREAM_CLOSED_DAYS = f"""
     SELECT * FROM ({_daily_spend("on_time")})
     WHERE window_end <= (SELECT max(invoice_date) - INTERVAL 72 HOUR FROM on_time)
 """
+
+INVOICE_CSV_STREAM_PROGRESS = f"""
+    WITH parsed AS ({INVOICE_CSV_ROWS}),
+    files AS (SELECT DISTINCT file_name FROM invoice_csv_lines),
+    totals AS (
+        SELECT files.file_name, customer_id, invoice_date::DATE AS day,
+            round(sum(quantity * unit_price), 4) AS total
+        FROM files JOIN parsed ON parsed.file_name <= files.file_name
+        WHERE invoice_date IS NOT NULL
+        GROUP BY ALL
+    ),
+    tops AS (
+        SELECT DISTINCT ON (file_name) * FROM totals WHERE total IS NOT NULL
+        ORDER BY total DESC, day, customer_id NULLS FIRST
+    )
+    SELECT row_number() OVER (ORDER BY file_name)::INTEGER AS batch_no, file_name,
+        (SELECT count(*) FROM parsed WHERE parsed.file_name = files.file_name) AS line_count,
+        (SELECT count(*) FROM totals WHERE totals.file_name = files.file_name) AS customer_days,
+        customer_id AS top_customer_id, day AS top_day, total AS top_total
+    FROM files LEFT JOIN tops USING (file_name)
+"""

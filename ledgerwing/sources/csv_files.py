@@ -17,27 +17,30 @@ from ledgerwing.operators.columns import compute_once
 from ledgerwing.sources.text_files import FolderFiles, TextFiles
 
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+(?:"|\z)'
+_QUOTED_PARTS = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 
 
 def split_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the leading fields of ``line_text`` as text columns; surplus fields are ignored.
 
-    Most lines hold no quote. They are cut at their commas, which is cheaper than a parse.
+    Most lines hold no quote. They are cut at their commas, which is cheaper than a search.
     """
     line = F.col("line_text")
-    cut = lines.withColumn("_pieces", F.when(~line.contains('"'), F.split(line, ",")))
-    pieces = (f"nullif(get(_pieces, {no}), '') AS {quote(name)}" for no, name in enumerate(names))
-    plain = F.expr(f"struct({', '.join(pieces)})")
-    fields = F.when(cut["_pieces"].isNull(), _parsed_fields(line, names)).otherwise(plain)
-    return compute_once(cut, "_fields", fields).select(*lines.columns, "_fields.*")
-
-
-def _parsed_fields(line: Column, names: Sequence[str]) -> Column:
-    """Surplus fields are cut off first, as the parser fails the job on too many of them."""
-    field = f"(?:{_QUOTED_FIELD})?+[^,]*+"
-    wanted = F.regexp_extract(line, rf"\A{field}(?:,{field}){{0,{len(names) - 1}}}+", 0)
-    schema = ", ".join(f"{quote(name)} string" for name in names)
-    return F.from_csv(wanted, schema, {"escape": '"'})
+    pieces = F.when(line.contains('"'), _quoted_pieces(line)).otherwise(F.split(line, ","))
+    fields = (f"nullif(get(_pieces, {no}), '') AS {quote(name)}" for no, name in enumerate(names))
+    return compute_once(lines, "_pieces", pieces).selectExpr(*map(quote, lines.columns), *fields)
+
+
+def _quoted_pieces(line: Column) -> Column:
+    """A quote that is never closed runs to the line's end; text after a closing quote is kept."""
+    field = f",((?:{_QUOTED_FIELD})?+[^,]*+)"
+
+    def unquoted(piece: Column) -> Column:
+        inside, after = (F.regexp_extract(piece, _QUOTED_PARTS, part) for part in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(piece.startswith('"'), plain).otherwise(piece)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field)), unquoted)
 
 
 def field_count(line: Column) -> Column:

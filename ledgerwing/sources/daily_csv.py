@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import named
-from ledgerwing.operators.layout import gather_for_writing
+from ledgerwing.operators.layout import PARTITION_ID, spread_by_key_balanced
 
 _DIALECT = {
     "header": True,
@@ -27,12 +27,16 @@ ROWS_PER_FILE = 1_000_000
 
 
 def write_daily_csv(
-    rows: DataFrame, folder: str, day: str, header: Sequence[str] | None = None
+    rows: DataFrame,
+    folder: str,
+    day: str,
+    header: Sequence[str] | None = None,
+    gather: bool = True,
 ) -> None:
     """Write rows to a new folder, separated by the date column ``day``.
 
     ``header`` renames the other columns in the files. Rows are gathered and sorted while they
-    are still compact, and become text last.
+    are still compact, and become text last. Rows that lie by day already need no ``gather``.
     """
     fields = rows.drop(day).schema
     # The text form of a time has a fraction only where there is one, and then all of it.
@@ -40,7 +44,8 @@ def write_daily_csv(
         named(field.name).cast("string").alias(name)
         for field, name in zip(fields, header or fields.names, strict=True)
     ]
-    by_day = gather_for_writing(rows, day).sortWithinPartitions(named(day))
+    placed = spread_by_key_balanced(rows, day).drop(PARTITION_ID) if gather else rows
+    by_day = placed.sortWithinPartitions(named(day))
     writer = by_day.select(*values, named(day)).write.partitionBy(day)
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 

@@ -1,8 +1,13 @@
 """How every stream of arriving files is read, whatever their format."""
 
+import time
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from ledgerwing.sources import storage
+
 # By default Spark silently skips a file that is dated a week before the newest one it has seen,
 # as a file restored from a backup may be.
 _ANY_AGE = "36500d"
@@ -12,3 +17,10 @@ def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStre
     """A reader that takes each new file once; a batch takes all new files unless limited."""
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def arrive_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Date the files that were just written to a folder so that a stream takes them by path."""
+    with storage.listing_without_a_job(spark):
+        files = sorted(spark.read.option("recursiveFileLookup", True).text(folder).inputFiles())
+    storage.set_times(spark, list(map(unquote, files)), first_second=int(time.time()) - len(files))

@@ -1,16 +1,16 @@
-"""A stored Parquet table with one row per key, kept current by merging in changes.
+"""A stored Parquet table with one row per key, kept current by merging in partial totals.
 
 Plain Parquet has no ``MERGE``, and overwriting partitions in place loses them if the job dies
-halfway. A merge therefore writes the partitions that it touches to new folders, and then
-publishes a small numbered file that lists the current folder of every partition. Readers see the
-table before or after a merge and never in between. The table expects one writer at a time.
+halfway. Every write therefore goes to a new folder, and then publishes a small numbered file that
+lists the current folders. Readers see the table before or after a write and never in between. The
+table expects one writer at a time.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,13 @@ _PARTITION = "partition"
 
 @dataclass(frozen=True)
 class _Version:
-    """The columns, the folder of each partition, and the last batch taken from each source."""
+    """Columns and rules, each partition's folder, the unfolded batches, and what is already in."""
 
     schema: dict
+    rules: dict[str, str]
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
+    pending: list[str] = field(default_factory=list)
     applied: dict[str, int] = field(default_factory=dict)
 
 
@@ -42,8 +44,17 @@ def _latest_version(spark: SparkSession, path: str) -> _Version | None:
 
 
 def _read(spark: SparkSession, path: str, version: _Version, labels: Iterable[str]) -> DataFrame:
-    folders = [f"{path}/{version.folders[label]}" for label in labels]
-    return spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+    """Some partitions and all pending batches, with one row per key."""
+    schema = StructType.fromJson(version.schema)
+    folders = [*(version.folders[label] for label in labels), *version.pending]
+    with storage.listing_without_a_job(spark):
+        rows = spark.read.schema(schema).parquet(*(f"{path}/{folder}" for folder in folders))
+    if not version.pending:
+        return rows
+    keys = [named(name) for name in schema.names if name not in version.rules]
+    merged = (F.call_function(rule, named(n)).alias(n) for n, rule in version.rules.items())
+    totals = rows.groupBy(*keys).agg(*merged)
+    return totals.select(*(named(each.name).cast(each.dataType) for each in schema))
 
 
 def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -56,88 +67,82 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class KeyedTable:
-    """The table at ``path``. ``partition`` is a coarse function of the keys, such as a month."""
+    """The table at ``path``. ``partition`` is a coarse function of the keys, such as a day.
+
+    ``rules`` names the aggregate that merges each value column, such as 'sum' or 'max'. All other
+    columns are keys.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
-    keys: Sequence[str]
+    rules: Mapping[str, str]
     partition: Column
 
     def read(self) -> DataFrame:
-        """The current rows. The result stays valid and unchanged while later merges run."""
+        """The current rows. The result stays valid and unchanged while later writes run."""
         version = self._current()
         return _read(self.spark, self.path, version, version.folders)
 
-    def upsert(self, changes: DataFrame, source: str, batch: int = 0) -> bool:
-        """Insert new keys and replace existing ones, given one changed row per key.
+    def applied(self) -> dict[str, int]:
+        """The last batch taken from each source."""
+        return self._current().applied
+
+    def add(self, changes: DataFrame, batches: Mapping[str, int]) -> bool:
+        """Merge in the totals of some sources' batches, at a cost that depends on them alone.
 
-        Returns False, and does nothing, if this or a later batch of the source is already in.
+        They are stored apart, and combined with the other rows on reading until :meth:`fold`.
+        Returns False, and does nothing, if these or later batches of their sources are already in.
         """
-        return self._merge(changes, self._replaced, source, batch)
+        old = self._current()
+        require_same_columns(StructType.fromJson(old.schema), changes.schema)
+        if all(old.applied.get(source, -1) >= batch for source, batch in batches.items()):
+            log.warning("%s already holds what was offered; skipping it", self.path)
+            return False
+        folder = f"data/{uuid.uuid4().hex}/batch"
+        changes.write.parquet(f"{self.path}/{folder}")
+        self._publish(replace(old, pending=[*old.pending, folder], applied=old.applied | batches))
+        return True
 
-    def add(self, changes: DataFrame, source: str, batch: int = 0) -> bool:
-        """Like :meth:`upsert`, but add the changes' values to those of existing keys."""
-        return self._merge(changes, self._summed, source, batch)
+    def fold(self) -> None:
+        """Store each key once again, by rewriting the partitions that pending batches touch.
+
+        A small partition becomes one file, and a large one is written by many tasks.
+        """
+        old = self._current()
+        if not old.pending:
+            return
+        changes = _read(self.spark, self.path, old, [])
+        touched = {row[0] for row in changes.select(self._label()).distinct().collect()}
+        merged = _read(self.spark, self.path, old, sorted(touched & old.folders.keys()))
+        target = f"data/{uuid.uuid4().hex}"
+        placed = merged.select("*", self._label()).hint("rebalance", _PARTITION)
+        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{target}")
+        folders = old.folders | {label: f"{target}/{_PARTITION}={label}" for label in touched}
+        self._publish(replace(old, folders=folders, pending=[]))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a retention job may delete once no merge or older read is running."""
-        current = set(self._current().folders.values())
+        """Folders that a retention job may delete once no write or older read is running."""
+        version = self._current()
+        current = {*version.folders.values(), *version.pending}
         written = (
             f"data/{write}/{name}"
             for write in storage.children(self.spark, f"{self.path}/data")
             for name in storage.children(self.spark, f"{self.path}/data/{write}")
-            if name.startswith(f"{_PARTITION}=")
+            if not name.startswith("_")
         )
         return [f"{self.path}/{folder}" for folder in written if folder not in current]
 
-    def _replaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        same_key = [stored[key].eqNullSafe(changes[key]) for key in self.keys]
-        return stored.join(changes, same_key, "left_anti").unionByName(changes)
-
-    def _summed(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.keys]
-        both = stored.unionByName(changes)
-        return both.groupBy(*self.keys).agg(*(F.sum(named(name)).alias(name) for name in values))
-
-    def _merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        source: str,
-        batch: int,
-    ) -> bool:
-        old = self._current()
-        require_same_columns(StructType.fromJson(old.schema), changes.schema)
-        if old.applied.get(source, -1) >= batch:
-            log.warning("%s already holds batch %d of %r; skipping it", self.path, batch, source)
-            return False
-        changes.persist()
-        try:
-            touched = {row[0] for row in changes.select(self._label()).distinct().collect()}
-            known = sorted(touched & old.folders.keys())
-            stored = _read(self.spark, self.path, old, known)
-            target = self._write(combine(stored, changes) if known else stored.union(changes))
-        finally:
-            changes.unpersist()
-        folders = old.folders | {label: f"{target}/{_PARTITION}={label}" for label in touched}
-        new = _Version(old.schema, old.number + 1, folders, old.applied | {source: batch})
+    def _current(self) -> _Version:
+        first = _Version(self.schema.jsonValue(), dict(self.rules))
+        return _latest_version(self.spark, self.path) or first
+
+    def _publish(self, changed: _Version) -> None:
+        new = replace(changed, number=changed.number + 1)
         version_file = f"{self.path}/versions/{new.number:012d}.json"
         storage.publish_text(self.spark, version_file, json.dumps(asdict(new)))
-        return True
-
-    def _current(self) -> _Version:
-        return _latest_version(self.spark, self.path) or _Version(self.schema.jsonValue())
 
     def _label(self) -> Column:
         """A row's partition as text that is safe in a folder name."""
         safe = F.regexp_replace(self.partition.cast("string"), r"[^\w-]|\A\z", "_")
         return F.coalesce(safe, F.lit("_")).alias(_PARTITION)
-
-    def _write(self, rows: DataFrame) -> str:
-        """Write to a new folder: a small partition as one file, a large one by many tasks."""
-        target = f"data/{uuid.uuid4().hex}"
-        columns = [named(each.name).cast(each.dataType) for each in self.schema]
-        placed = rows.select(*columns, self._label()).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{target}")
-        return target

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.operators.spend import SPEND_KEYS, spend_totals
+from ledgerwing.operators.spend import MEASURES, spend_totals
 from ledgerwing.sources.keyed_table import KeyedTable
 
 
 def spend_table(path: str, like: DataFrame) -> KeyedTable:
     """The table at a path, new or existing, for totals with the columns of ``like``.
 
-    It is partitioned by month: lines arrive at most weeks late, so a daily delivery rewrites
-    one or two months however long the history is.
+    It is partitioned by day, so a fold rewrites only the days for which lines have arrived.
     """
-    month = F.year("window_start") * 100 + F.month("window_start")
-    return KeyedTable(like.sparkSession, path, like.schema, SPEND_KEYS, month)
+    rules = {name: MEASURES[name].merged_by for name in like.columns if name in MEASURES}
+    return KeyedTable(like.sparkSession, path, like.schema, rules, F.to_date("window_start"))
 
 
 def merge_delivery(path: str, lines: DataFrame, name: str) -> KeyedTable:
@@ -23,7 +22,30 @@ def merge_delivery(path: str, lines: DataFrame, name: str) -> KeyedTable:
     Late lines add to days stored earlier. The table knows each delivery by its name, so one that
     is offered again changes nothing and is not even read.
     """
-    totals = spend_totals(lines, line_count=F.count("*"))
+    totals = _counted_totals(lines)
     table = spend_table(path, like=totals)
-    table.add(totals, name)
+    table.add(totals, {name: 0})
+    table.fold()
     return table
+
+
+def merge_daily_files(path: str, lines: DataFrame) -> KeyedTable:
+    """Like :func:`merge_delivery`, but add the lines of each ``file_date`` that is not yet in.
+
+    The table records every daily file with its number of lines, so deliveries may overlap or be
+    cut differently from run to run. A file that comes again with another size is an error.
+    """
+    table = spend_table(path, like=_counted_totals(lines))
+    merged = table.applied()
+    offered = {str(day): size for day, size in lines.groupBy("file_date").count().collect()}
+    if changed := sorted(day for day, size in offered.items() if merged.get(day, size) != size):
+        raise ValueError(f"These daily files have changed since they were merged: {changed}")
+    if new := {day: size for day, size in offered.items() if day not in merged}:
+        days = ", ".join(f"DATE '{day}'" for day in new)
+        table.add(_counted_totals(lines.where(f"file_date IN ({days})")), new)
+    table.fold()
+    return table
+
+
+def _counted_totals(lines: DataFrame) -> DataFrame:
+    return spend_totals(lines, measures=["line_count"])

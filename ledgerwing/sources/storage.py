@@ -1,9 +1,12 @@
 """Folder listings and small text files on any file system that Spark can reach."""
 
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
+from ledgerwing.session import settings
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system and path object for a location, under the session's settings."""
@@ -31,6 +34,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing_without_a_job(spark: SparkSession) -> AbstractContextManager:
+    """For opening up to 1,000 folders; beyond 32 Spark would start a task to list each of them."""
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
+
+
 def uri_tail(spark: SparkSession, path: str) -> str:
     """The host, if any, and the absolute path, as they are spelt in a URI after its scheme."""
     system, location = locate(spark, path)
@@ -38,6 +46,18 @@ def uri_tail(spark: SparkSession, path: str) -> str:
     return (uri.getRawAuthority() or "") + uri.getRawPath()
 
 
+def set_times(spark: SparkSession, files: list[str], first_second: int) -> None:
+    """Give files modification times that rise by the second. A store that cannot is an error."""
+    if not files:
+        return
+    system, first = locate(spark, files[0])
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    for second, file in enumerate(files, first_second):
+        system.setTimes(as_path(file), second * 1000, -1)
+    if system.getFileStatus(first).getModificationTime() != first_second * 1000:
+        raise OSError(f"The file system of {files[0]} does not let modification times be set")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = locate(spark, path)

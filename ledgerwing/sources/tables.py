@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerwing.functions.names import named
+from ledgerwing.operators.layout import in_key_ranges
+
 
 @dataclass(frozen=True)
 class Table:
@@ -64,3 +67,21 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet table and return what is stored. An existing path is an error."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_partitioned(
+    rows: DataFrame,
+    path: str,
+    name: str,
+    folder: Column,
+    key: str,
+    rows_per_file: int = 0,
+) -> None:
+    """Write a new Parquet table with subfolders ``<name>=<folder>``, a function of ``key``.
+
+    Tasks get equal ranges of the key, so a small folder is one file and a dominant one has many
+    writers. Within a folder, the files follow the order of the key by name.
+    """
+    placed = in_key_ranges(rows, key).withColumn(name, folder)
+    writer = placed.sortWithinPartitions(name, named(key)).write.partitionBy(name)
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(path)

@@ -4,23 +4,22 @@ Both forms deliver rows of ``file_name`` and ``line_text``, so the CSV and JSON
 either. Neither gathers a file in one task: a very large file is read in splits like any other.
 """
 
-import math
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgerwing.functions.positions import place_in_partition
 from ledgerwing.sources import storage
 from ledgerwing.sources.file_stream import arriving_files
 
 ARCHIVE_SCHEMA = "file_name string, line_no bigint, line_text string"
-
-# Only the CSV format knows a file's first line. With no quote character and a separator made
-# of Unicode noncharacters, it skips the header and leaves every other line whole.
-_WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1", "quote": ""}
+LINES_PER_STRETCH = 1_000_000
+NON_BLANK = "trim(line_text) != ''"
 
 
 @dataclass(frozen=True)
@@ -37,11 +36,15 @@ class FolderFiles:
 
     def lines(self, skip_header: bool = False) -> DataFrame:
         """The non-blank lines, each with its file's path relative to the folder."""
-        return self._load(self.spark.read, skip_header)
+        return self._lines(self.spark.read, skip_header)
+
+    def every_line(self) -> DataFrame:
+        """All lines, with whether each ``is_first`` in its file and its ``stretch`` of that file."""
+        return _with_first_marked(self._load(self.spark.read))
 
     def stream_lines(self, skip_header: bool = False, files_per_batch: int = 1) -> DataFrame:
         """The same rows as :meth:`lines`, as a stream that picks up files as they arrive."""
-        return self._load(arriving_files(self.spark, files_per_batch), skip_header)
+        return self._lines(arriving_files(self.spark, files_per_batch), skip_header)
 
     def header(self) -> str | None:
         """The first line of one of the files, or None if all are empty."""
@@ -52,15 +55,18 @@ class FolderFiles:
     def _path(self) -> str:
         return f"{self.folder}/{self.pattern}" if self.pattern else self.folder
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, skip_header: bool) -> DataFrame:
+    def _lines(self, reader: DataFrameReader | DataStreamReader, skip_header: bool) -> DataFrame:
+        lines = self._load(reader)
+        lines = _with_first_marked(lines).where("NOT is_first") if skip_header else lines
+        return lines.select("file_name", "line_text").where(NON_BLANK)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.schema("line_text string").options(recursiveFileLookup=True)
         if self.line_end:
             reader = reader.option("lineSep", self.line_end)
-        if skip_header:
-            lines = reader.options(**_WHOLE_LINES).csv(self._path)
-        else:
-            lines = reader.text(self._path)
-        return _non_blank(lines.select(self._file_name().alias("file_name"), "line_text"))
+        stretch = F.col("_metadata.file_block_start").alias("stretch")
+        lines = reader.text(self._path)
+        return lines.select(self._file_name().alias("file_name"), "line_text", stretch)
 
     def _file_name(self) -> Column:
         """What follows the folder in a file's URI. Few names have escapes, so few are decoded."""
@@ -82,31 +88,25 @@ class ArchivedFiles:
     def lines(self, skip_header: bool = False) -> DataFrame:
         """The non-blank lines of the files whose name matches the pattern."""
         rows = self._rows().where("line_no > 1") if skip_header else self._rows()
-        return _non_blank(rows.select("file_name", "line_text"))
+        return rows.select("file_name", "line_text").where(NON_BLANK)
+
+    def every_line(self) -> DataFrame:
+        """All lines, with whether each ``is_first`` in its file and its ``stretch`` of that file."""
+        places = f"line_no div {LINES_PER_STRETCH} AS stretch", "line_no = 1 AS is_first"
+        return self._rows().selectExpr("file_name", "line_text", *places)
 
     def header(self) -> str | None:
         """The first line of one of the files, or None if there are no files."""
         first = self._rows().where("line_no = 1").select("line_text").first()
         return first and first[0]
 
-    def unpack_csv(self, folder: str, header: str, pieces: int) -> FolderFiles:
-        """Write the data lines of archived CSV files to a new folder, as files with a header.
-
-        Each task cuts its own lines into files, at least ``pieces`` in all. Restoring the
-        original files instead would take a shuffle and leave a huge one to a single task.
-        """
-        lines = self.lines(skip_header=True)
-        per_file = max(1, math.ceil(self._rows().count() / pieces))
-        opens_file = (place_in_partition() - 1) % per_file == 0
-        text = F.concat_ws("\n", F.when(opens_file, header), "line_text")
-        lines.select(text).write.option("maxRecordsPerFile", per_file).text(folder)
-        return FolderFiles(self.spark, folder, line_end="\n")
-
     def _rows(self) -> DataFrame:
         rows = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.archive)
         if self.pattern is None:
             return rows
-        return rows.where(F.col("file_name").rlike(_path_regex(self.pattern)))
+        # Unlike the whole pattern, its literal lead lets the scan skip row groups.
+        name, lead = F.col("file_name"), re.split(r"[*?\[{]", self.pattern)[0]
+        return rows.where(name.startswith(lead) & name.rlike(_path_regex(self.pattern)))
 
 
 TextFiles = FolderFiles | ArchivedFiles
@@ -121,8 +121,22 @@ def open_files(
     return ArchivedFiles(spark, f"{data_dir}/{feed}_lines.parquet", pattern)
 
 
-def _non_blank(lines: DataFrame) -> DataFrame:
-    return lines.where("trim(line_text) != ''")
+def _with_first_marked(lines: DataFrame) -> DataFrame:
+    """Add ``is_first`` to lines that come straight from a scan, and so in their files' order.
+
+    The text reader numbers no lines, and the CSV reader, which can skip a header, also drops
+    every line that holds only tabs or other control characters.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for batch in filter(len, batches):
+            names = batch["file_name"]
+            opens = np.diff(names.dictionary_encode().indices.to_numpy(), prepend=0) != 0
+            opens[0], previous = names[0].as_py() != previous, names[-1].as_py()
+            yield batch.append_column("is_first", opens & (batch["stretch"].to_numpy() == 0))
+
+    return lines.mapInArrow(mark, f"{lines.schema.toNullable().toDDL()}, is_first boolean")
 
 
 def _path_regex(pattern: str) -> str:

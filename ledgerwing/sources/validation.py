@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ledgerwing.functions.names import named
+from ledgerwing.functions.parsing import is_unreadable
 from ledgerwing.operators.columns import compute_once
 from ledgerwing.operators.json_text import member_text, parse_objects
 from ledgerwing.sources.csv_files import field_count, split_fields, typed_columns
@@ -71,9 +72,9 @@ def check_csv(
     fields = split_fields(files.lines(skip_header=True), schema.names)
     records = compute_once(fields, "_record", F.struct(*typed_columns(schema)))
     reason = F.when(field_count(F.col("line_text")) != len(schema), "field_count")
-    for name in (field.name for field in schema if field.dataType.typeName() != "string"):
-        unreadable = named(name).isNotNull() & F.col("_record")[name].isNull()
-        reason = reason.when(unreadable, reasons.get(name, f"bad_{name}"))
+    for field in (field for field in schema if field.dataType.typeName() != "string"):
+        unreadable = is_unreadable(named(field.name), F.col("_record")[field.name], field)
+        reason = reason.when(unreadable, reasons.get(field.name, f"bad_{field.name}"))
     return _checked(records, reason, schema)
 
 

@@ -1,22 +1,17 @@
-"""Parquet files as a stream: watch a folder, deliver rows to it, or replay a stored table."""
-
-import math
-from collections.abc import Sequence
-from datetime import timedelta
+"""Parquet files as a stream: watch a folder, deliver rows to it, or replay a table's history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwing.functions.names import Expression, named
-from ledgerwing.sources.file_stream import arriving_files
-from ledgerwing.sources.tables import Table
-
-# A backlog is worked off in this many batches, each spread over the whole cluster.
-BACKLOG_BATCHES = 3
+from ledgerwing.functions.names import named
+from ledgerwing.sources.file_stream import arrive_in_name_order, arriving_files
+from ledgerwing.sources.tables import write_partitioned
 
-# A Parquet file this small has one row group and so one reader; more files mean more readers.
-_ROWS_PER_FILE = 500_000
+# A replayed file holds the deliveries of up to this many days, and never more rows than this.
+DAYS_PER_FILE = 7
+ROWS_PER_FILE = 5_000_000
+FILES_PER_BATCH = 8
 
 
 def watch(
@@ -26,51 +21,26 @@ def watch(
     return arriving_files(spark, files_per_batch).schema(schema).parquet(folder)
 
 
-def deliver(rows: DataFrame, folder: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
+def deliver(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Let rows arrive in a watched folder as new files."""
     rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
 
-def backlog_share(backlog: DataFrame) -> int:
-    """How many files a batch must take to work off a backlog in a few batches."""
-    return max(1, round(len(backlog.inputFiles()) / BACKLOG_BATCHES))
-
-
 def replay(
-    spark: SparkSession,
-    table: Table,
-    data_dir: str,
-    columns: Sequence[str],
+    rows: DataFrame,
+    day: str,
     inbox: str,
-    condition: Expression = "true",
+    files_per_batch: int = FILES_PER_BATCH,
+    days_per_file: int = DAYS_PER_FILE,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Stream columns of a stored table's matching rows in several batches, in no set order.
+    """Stream rows in the order of the never-null date ``day``, a few files per batch.
 
-    A table with enough files is streamed where it lies. Only one with fewer files than batches
-    is first copied, in pieces, to the empty folder ``inbox``.
+    The rows are written once to the new folder ``inbox``. A file is bounded in days and in rows,
+    so a longer or busier history means more batches, not larger ones.
     """
-    stored = table.read(spark, data_dir)
-    if len(stored.inputFiles()) >= BACKLOG_BATCHES:
-        arriving = watch(spark, table.path(data_dir), stored.schema, backlog_share(stored))
-        return arriving.where(condition).select(*columns)
-    needed = stored.where(condition).select(*columns)
-    deliver(needed, inbox, min(math.ceil(needed.count() / BACKLOG_BATCHES), _ROWS_PER_FILE))
-    copied = spark.read.schema(needed.schema).parquet(inbox)
-    return watch(spark, inbox, needed.schema, backlog_share(copied))
-
-
-def date_spans(rows: DataFrame, day: str, count: int = BACKLOG_BATCHES) -> list[DataFrame]:
-    """Cut rows into up to ``count`` consecutive spans of a never-null date, the earliest first."""
-    first, last = rows.agg(F.min(named(day)), F.max(named(day))).first()
-    if first is None:
-        return [rows]
-    days = (last - first).days + 1
-    length = math.ceil(days / count)
-    return [
-        rows.where(
-            named(day).between(
-                first + timedelta(offset), first + timedelta(min(offset + length, days) - 1)
-            )
-        )
-        for offset in range(0, days, length)
-    ]
+    period = F.date_sub(named(day), F.pmod(F.unix_date(named(day)), F.lit(days_per_file)))
+    write_partitioned(rows, inbox, "period", period, day, rows_per_file)
+    arrive_in_name_order(rows.sparkSession, inbox)
+    reader = arriving_files(rows.sparkSession, files_per_batch).option("recursiveFileLookup", True)
+    return reader.schema(rows.schema).parquet(inbox)

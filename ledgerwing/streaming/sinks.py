@@ -10,13 +10,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from ledgerwing.session import on_one_machine, settings
+from ledgerwing.session import settings, shuffle_partitions
 from ledgerwing.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
+FOLD_EVERY = 50
 _SECONDS_BETWEEN_CHECKS = 10
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _start(
@@ -28,14 +28,12 @@ def _start(
 ) -> StreamingQuery:
     """Start a stream, whose first start fixes for good how many partitions hold its state.
 
-    Each of them commits a file in every batch and none is ever merged away. Their number is the
-    session's shuffle setting, but a single machine that names none gets one per core, not 200.
+    Each of them commits a file in every batch and none is ever merged away.
     """
     spark = stream.sparkSession
-    if not state_partitions and not spark.conf.get(_PARTITIONS, None) and on_one_machine(spark):
-        state_partitions = spark.sparkContext.defaultParallelism
+    partitions = state_partitions or shuffle_partitions(spark)
     writer = writer.option("checkpointLocation", checkpoint)
-    with settings(spark, {_PARTITIONS: str(state_partitions)} if state_partitions else {}):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return (writer.trigger(availableNow=True) if catch_up else writer).start()
 
 
@@ -63,45 +61,26 @@ def _stream_id(batch: DataFrame, checkpoint: str) -> str:
 
 
 def start_upserts(
-    totals: DataFrame,
-    table: KeyedTable,
-    checkpoint: str,
-    after_batch: Callable[[], object] | None = None,
-    catch_up: bool = False,
-) -> StreamingQuery:
-    """Upsert the totals that each batch changes into a stored table, then call ``after_batch``.
-
-    This suits any aggregate, as Spark keeps the running values in the stream's state.
-    """
-
-    def write_batch(changes: DataFrame, number: int) -> None:
-        if not table.upsert(changes, _stream_id(changes, checkpoint), number):
-            # The table has this batch already, but its running totals must still be committed.
-            changes.write.format("noop").mode("append").save()
-        if after_batch:
-            after_batch()
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batch)
-    return _start(totals, writer, checkpoint, catch_up)
-
-
-def start_additions(
     rows: DataFrame,
     totals_of: Callable[[DataFrame], DataFrame],
     table: KeyedTable,
     checkpoint: str,
-    after_batch: Callable[[], object] | None = None,
+    after_batch: Callable[[int], object] | None = None,
     catch_up: bool = False,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Add each batch's own totals to a stored table exactly once, then call ``after_batch``.
+    """Merge each batch's totals into a stored table exactly once, then call ``after_batch``.
 
-    This suits sums and counts only, but the stream keeps no state however many keys there are.
+    The stream keeps no state however many keys there are, and a batch writes only its own totals.
+    The table is folded after every ``fold_every`` batches, which bounds what a reader combines.
     """
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        table.add(totals_of(batch), _stream_id(batch, checkpoint), number)
+        table.add(totals_of(batch), {_stream_id(batch, checkpoint): number})
+        if (number + 1) % fold_every == 0:
+            table.fold()
         if after_batch:
-            after_batch()
+            after_batch(number)
 
     return _start(rows, rows.writeStream.foreachBatch(write_batch), checkpoint, catch_up)
 

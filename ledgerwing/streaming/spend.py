@@ -4,7 +4,10 @@ Each stream has a ``home`` folder for its table and its progress, so that neithe
 other. Started again on the same home, a stream goes on where it stopped.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +15,7 @@ from ledgerwing.functions.dates import as_clock_time, as_instant
 from ledgerwing.operators.spend import LARGEST_FIRST, SPEND_INPUTS, reported, spend_totals
 from ledgerwing.sources.spend_table import spend_table
 from ledgerwing.sources.tables import publish
-from ledgerwing.streaming.sinks import start_additions, start_appends, start_upserts
+from ledgerwing.streaming.sinks import start_appends, start_upserts
 
 LIVE_TABLE = "customer_purchases"
 GRACE_DAYS = 3
@@ -24,30 +27,37 @@ def _progress(home: str) -> str:
 
 
 def start_live_spend(
-    lines: DataFrame, home: str, name: str = LIVE_TABLE, catch_up: bool = False
+    lines: DataFrame,
+    home: str,
+    name: str = LIVE_TABLE,
+    catch_up: bool = False,
+    after_batch: Callable[[int, DataFrame], object] | None = None,
 ) -> StreamingQuery:
     """Keep the complete totals queryable under a name, from the start and after every batch.
 
-    No line is too late to count, so the totals grow for ever. They are therefore kept neither
-    in memory nor in stream state, but in a stored table of which a batch rewrites only the
-    months that it changes.
+    No line is too late to count, so the totals grow for ever. They are therefore kept neither in
+    memory nor in stream state, but in a stored table. ``after_batch`` gets the number of each
+    batch and the live table as it stands then.
     """
     table = spend_table(home, like=spend_totals(lines))
 
-    def republish() -> None:
-        publish(reported(table.read()), name)
+    def republish(number: int) -> None:
+        live = publish(reported(table.read()), name)
+        if after_batch:
+            after_batch(number, live)
 
-    republish()
+    publish(reported(table.read()), name)
     needed = lines.select(*SPEND_INPUTS)
-    return start_additions(needed, spend_totals, table, _progress(home), republish, catch_up)
+    return start_upserts(needed, spend_totals, table, _progress(home), republish, catch_up)
 
 
 def start_spend_upserts(
-    lines: DataFrame, home: str, catch_up: bool = False, **measures: Column
+    lines: DataFrame, home: str, measures: Sequence[str] = (), catch_up: bool = False
 ) -> StreamingQuery:
-    """Keep a stored table of the totals and of further aggregates, which need not be sums."""
-    totals = spend_totals(lines, **measures)
-    return start_upserts(totals, spend_table(home, like=totals), _progress(home), catch_up=catch_up)
+    """Keep a stored table of the totals and of further measures current."""
+    totals_of = partial(spend_totals, measures=measures)
+    table = spend_table(home, like=totals_of(lines))
+    return start_upserts(lines, totals_of, table, _progress(home), catch_up=catch_up)
 
 
 def start_closed_days(

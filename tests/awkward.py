@@ -125,6 +125,10 @@ INVOICE_FILES = {
         "10,010,C,1,2011-06-30 10:00:00,1e999,1.0",
         "10,010,C,1,2011-06-30 10:00:00,2d,1.0",
         "#11,011,D,1,2011-06-30 10:00:00,1.0,#REF",
+        '15,"015",A\uffffB\ufdd0\ufdd1C,3,2011-06-30 09:30:00,1.5,7.0',
+        "16,016,E,1, 30/06/2011 10:15 ,1.0,1.0",
+        "17,017,F,1,2011-06-30 10:00:00,1.0,99999999999999999999.0",
+        "\t",
     ],
     "shop+b/2011-07-01.csv": [
         INVOICE_HEADER,

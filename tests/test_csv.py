@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date, datetime
+from decimal import Decimal
 from itertools import product
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ledgerwing.functions.parsing import read_whole_part
+from ledgerwing.functions.rendering import plain_decimal
 from ledgerwing.plans import invoice_files
 from ledgerwing.sources import feeds
 from ledgerwing.sources.csv_files import field_count, read_csv, record_schema, split_fields
@@ -20,7 +22,14 @@ from ledgerwing.sources.daily_csv import read_daily_csv
 from ledgerwing.sources.inference import read_csv_inferred
 from ledgerwing.sources.text_files import FolderFiles
 from tests import awkward
-from tests.support import assert_same_rows, rows_of, texts_table, write_files, write_tables
+from tests.support import (
+    archived,
+    assert_same_rows,
+    rows_of,
+    texts_table,
+    write_files,
+    write_tables,
+)
 
 one_line_fields = st.lists(st.text(',"\\ \t#a1é🎁', max_size=5), min_size=1, max_size=6)
 
@@ -56,6 +65,32 @@ def test_no_number_of_commas_stops_a_job_or_shortens_a_field(spark):
     assert rows_of(cut) == expected
 
 
+@pytest.mark.parametrize("form", ["archive", "folder"])
+def test_rare_characters_and_huge_ids_lose_neither_field_nor_line(spark, tmp_path, form):
+    rest = ",3,2011-06-24 09:30:00,1.5,"
+    files = {"f": ["head", f'1,"2",A\uffffB{rest}7.0', f"1,2,C{rest}99999999999999999999.0", "\t"]}
+    if form == "folder":
+        write_files(tmp_path / "invoice_csv", files)
+    data_dir = write_tables(tmp_path, invoice_csv_lines=archived(files) * (form == "archive"))
+    sale = 3, datetime(2011, 6, 24, 9, 30), 1.5
+    assert rows_of(invoice_files.invoice_csv_load(spark, data_dir)) == [
+        ("f", "1", "2", "A\uffffB", *sale, 7),
+        ("f", "1", "2", "C", *sale, None),
+        ("f", "\t", *[None] * 6),
+    ]
+    counts = rows_of(invoice_files.invoice_csv_validated_load(spark, data_dir))
+    assert sorted(counts) == [("f", "accepted", 2), ("f", "field_count", 1)]
+
+
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=50, max_size=80))
+@example([12.0, -0.0, 1e7, 12345678.5, 1e-4, -2.5e-7, 2e23, 1e23, 5e-324, 2.0**63])
+def test_a_double_is_written_with_its_shortest_digits_and_no_exponent(spark, numbers):
+    table = spark.createDataFrame([(number,) for number in numbers], "number double")
+    plain = (format(Decimal(repr(number)), "f") for number in numbers)
+    expected = [(text if "." in text else f"{text}.0",) for text in plain]
+    assert rows_of(table.select(plain_decimal(F.col("number")))) == expected
+
+
 def test_dropping_a_fraction_keeps_long_ids_exact(spark):
     cases = {
         "9007199254740993.0": 9007199254740993,

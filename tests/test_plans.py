@@ -8,7 +8,7 @@ from ledgerwing.plans.catalog import jobs
 from ledgerwing.session import settings
 from tests.support import plan_of
 
-EAGER = re.compile("stream|cluster|merge$|export|validated_load|cleaning")
+EAGER = re.compile("stream|cluster|merge$|export|validated_load|cleaning|store$|documents$")
 
 
 @pytest.fixture(scope="module")
@@ -81,8 +81,9 @@ def test_each_period_is_a_range_on_the_scan(spark, sample_dir):
 
 
 def test_no_line_is_parsed_twice(plans):
-    for name in having(plans, "from_csv"):
-        assert plans[name].count("from_csv(") == 1, name
+    assert len(having(plans, r"split\(line_text")) > 5
+    for name in having(plans, r"split\(line_text"):
+        assert plans[name].count("split(line_text") == 1, name
     typed_parse = r"from_json\(StructField\(items\w+,ArrayType\(StructType\(StructField"
     assert len(having(plans, typed_parse)) > 5
     for name in having(plans, typed_parse):

@@ -6,12 +6,15 @@ import pytest
 
 from ledgerwing.plans import flight_files, invoice_files, spend
 from ledgerwing.session import settings
+from ledgerwing.sources import text_files
 from ledgerwing.sources.text_files import ArchivedFiles, FolderFiles, open_files
+from ledgerwing.sources.unpacking import unpack_csv
 from tests import awkward
 from tests.support import (
     archived,
     assert_matches_sql,
     assert_same_rows,
+    plan_of,
     result_sql,
     rows_of,
     write_files,
@@ -37,6 +40,7 @@ def folders_dir(tmp_path_factory) -> str:
         flight_files.flight_json_validation,
         flight_files.flight_feeds_combined,
         spend.invoice_csv_stream_daily_spend,
+        spend.invoice_csv_stream_progress,
     ],
 )
 def test_jobs_give_on_real_files_what_they_give_on_the_archive(
@@ -83,12 +87,27 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert rows_of(lines) == [("day.csv.gz", "a,b")]
 
 
-def test_unpacking_an_archive_keeps_every_line(spark, tmp_path):
+def test_unpacking_an_archive_keeps_every_line_and_mixes_no_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "LINES_PER_STRETCH", 20)
     lines = archived({"a.csv": ["  ", "1,001,STRAY\rRETURN"]} | awkward.INVOICE_FILES)
     packed = open_files(spark, write_tables(tmp_path, invoice_csv_lines=lines), "invoice_csv")
-    unpacked = packed.unpack_csv(str(tmp_path / "files"), awkward.INVOICE_HEADER, pieces=3)
-    assert len(unpacked.lines().inputFiles()) == 3
-    assert unpacked.header() == awkward.INVOICE_HEADER
-    assert_same_rows(
-        *(rows_of(files.lines(skip_header=True).drop("file_name")) for files in (unpacked, packed))
-    )
+    unpacked, parts = unpack_csv(packed, str(tmp_path / "files"), awkward.INVOICE_HEADER)
+    written = sorted((tmp_path / "files").rglob("*.txt"), key=lambda file: file.stat().st_mtime)
+    names = [str(file.relative_to(tmp_path / "files")) for file in written]
+    sources = dict(zip(names, (part.file_name for part in parts), strict=True))
+    assert list(sources.values()) == sorted(["a.csv", "shop a/2011-06-30.csv", *awkward.INVOICE_FILES])
+    assert all(file.read_text().startswith(awkward.INVOICE_HEADER + "\n") for file in written)
+    restored = [(sources[name], text) for name, text in rows_of(unpacked.lines(skip_header=True))]
+    assert_same_rows(restored, rows_of(packed.lines(skip_header=True)))
+
+
+def test_only_the_first_line_of_each_file_is_skipped_even_if_it_is_blank(spark, tmp_path):
+    files = {f"{n}.csv": ["head" * (n % 2), *["\t", "row"] * n] for n in range(9)}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        lines = rows_of(FolderFiles(spark, write_files(tmp_path, files)).lines(skip_header=True))
+    assert_same_rows(lines, [(name, text) for name, own in files.items() for text in own[1:]])
+
+
+def test_the_literal_lead_of_a_pattern_reaches_the_archives_scan(spark, awkward_dir):
+    lines = open_files(spark, awkward_dir, "invoice_csv", "shop a/2011-*").lines()
+    assert "StringStartsWith(file_name,shop a/2011-)" in plan_of(lines)
