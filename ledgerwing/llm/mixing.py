@@ -7,6 +7,7 @@ and their targets, each divided by the domain's supply, within ``0 <= r <= max_r
 
 import logging
 import math
+from collections import deque
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from ledgerwing.sources.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 STEPS_PER_CHECKPOINT = 10
+LONGEST_STEP = 50.0
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class Mixture:
 
     ``weights`` are scaled to sum to 1 over the domains that the classifier knows and that have
     tokens; any other domain's target is 0. Without ``total_tokens`` the mix is as large as the
-    corpus, or as large as the scarcest domain allows at ``max_rate``. The fit ends when no total
-    moves by more than ``tolerance`` of the whole, or after ``max_steps``.
+    corpus, or as large as the scarcest domain allows at ``max_rate``. The fit ends when a step
+    of length 1 moves no total by more than ``tolerance`` of the whole, or after ``max_steps``.
     """
 
     weights: Mapping[str, float]
@@ -65,15 +67,10 @@ def mixture_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixtur
     """
     names = F.array(*(F.lit(name).cast("string") for name in classifier.domains))
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    each_row = F.explode(F.sequence(F.lit(1), "n_rows"))
-    return _fitted(docs, classifier, mixture).withColumn("row", each_row).select(
-        "key.doc_id",
-        "n_tokens",
-        F.element_at(names, likeliest).alias("domain"),
-        "posteriors",
-        "rate",
-        "copies",
-    )
+    domain = F.element_at(names, likeliest).alias("domain")
+    fitted = _fitted(docs, classifier, mixture)
+    rows = fitted.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return rows.select("key.doc_id", "n_tokens", domain, "posteriors", "rate", "copies")
 
 
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
@@ -94,29 +91,43 @@ def _descend(members: DataFrame, domains: list[str | None], mixture: Mixture) ->
     """Projected gradient descent from rate 1. A step is one aggregate of a number per domain.
 
     With distances between rates weighted by tokens, a document's gradient is its posteriors times
-    the domains' gaps relative to their supply, and a step of length 1 never raises the error.
+    the domains' gaps relative to their supply, and a step of length 1 never raises the error. The
+    curvature met in one step suggests a longer next one (Barzilai and Borwein), which is taken
+    back if it raises the error above those of the last few.
     """
+    rate, posteriors = F.col("rate"), F.col("posteriors")
+    tokens = F.col("n_tokens") * F.col("n_rows")
+    ceiling = F.when(tokens > 0, float(mixture.max_rate)).otherwise(0.0)
 
-    def totals_of(rows: DataFrame) -> list[float]:
-        tokens = F.col("rate") * F.col("n_tokens") * F.col("n_rows")
-        sums = rows.agg(*(F.sum(tokens * F.col("posteriors")[k]) for k in range(len(domains))))
-        return [total or 0.0 for total in sums.first()]
+    def measured(rows: DataFrame) -> list[float]:
+        """The squared length of the last step, and then the expected tokens of each domain."""
+        moved = F.sum(tokens * F.pow(rate - F.col("before"), 2))
+        sums = (F.sum(rate * tokens * posteriors[k]) for k in range(len(domains)))
+        return [total or 0.0 for total in rows.agg(moved, *sums).first()]
 
-    def projected(rate: Column) -> Column:
-        ceiling = F.when(F.col("n_tokens") > 0, float(mixture.max_rate)).otherwise(0.0)
-        return F.least(F.greatest(rate, F.lit(0.0)), ceiling)
+    def distance(these: list[float], those: list[float]) -> float:
+        return sum((a - b) ** 2 / have for a, b, have in zip(these, those, supply) if have)
 
-    rated = members.withColumn("rate", F.lit(1.0))
-    totals = supply = totals_of(rated)
+    rated = members.withColumns({"rate": F.lit(1.0), "before": F.lit(1.0)})
+    totals = supply = measured(rated)[1:]
     targets = mixture.targets(domains, supply)
+    length, errors = 1.0, deque(maxlen=5)
     for step in range(1, mixture.max_steps + 1):
-        gaps = [(now - want) / (have or 1) for now, want, have in zip(totals, targets, supply)]
-        gradient = sum(F.col("posteriors")[k] * gap for k, gap in enumerate(gaps))
-        rated = rated.withColumn("rate", projected(F.col("rate") - gradient))
         if step % STEPS_PER_CHECKPOINT == 0:
             rated = checkpoint(rated)
-        before, totals = totals, totals_of(rated)
-        if max(abs(a - b) for a, b in zip(before, totals)) <= mixture.tolerance * sum(targets):
+        gaps = [(now - want) / (have or 1) for now, want, have in zip(totals, targets, supply)]
+        lowered = rate - sum(posteriors[k] * (length * gap) for k, gap in enumerate(gaps))
+        projected = F.least(F.greatest(lowered, F.lit(0.0)), ceiling)
+        tried = rated.withColumns({"rate": projected, "before": rate})
+        moved, *reached = measured(tried)
+        if length > 1 and distance(reached, targets) > max(errors):
+            length = 1.0
+            continue
+        rated, before, totals = tried, totals, reached
+        shift = max(abs(now - earlier) for now, earlier in zip(totals, before)) / length
+        if shift <= mixture.tolerance * sum(targets):
             break
+        errors.append(distance(totals, targets))
+        length = min(max(moved / distance(before, totals), 1.0), LONGEST_STEP)
     log.info("Domains %s: tokens expected %s for the targets %s", domains, totals, targets)
-    return rated
+    return rated.drop("before")
