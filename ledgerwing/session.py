@@ -5,7 +5,7 @@ No result depends on these settings, so the jobs also run in a session of your o
 
 import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -86,3 +86,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """For a block whose result is stored: Spark frees its shuffle files as soon as it ends.
+
+    Otherwise they fill the executors' disks until the session next collects its garbage.
+    """
+    return settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import named
 from ledgerwing.operators.layout import in_key_ranges
+from ledgerwing.session import releasing_shuffles
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def publish(rows: DataFrame, name: str) -> DataFrame:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new Parquet table and return what is stored. An existing path is an error."""
-    rows.write.parquet(path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwing.session import on_one_machine
+from ledgerwing.session import on_one_machine, releasing_shuffles
 from ledgerwing.sources import storage
 
 SETTING = "spark.checkpoint.dir"
@@ -58,4 +58,5 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, fixing their partitions and their order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with releasing_shuffles(rows.sparkSession):
+        return rows.select("*").checkpoint()
