@@ -30,6 +30,8 @@ from ledgerwing.llm.unigram import ADDED_COUNT, Vocabulary, count_vocabulary, ha
 from ledgerwing.sources.workspace import checkpoint
 
 SHARD_TEXT_BYTES = 8 << 20
+# The filter is broadcast in pieces of this size, so that no process ever holds it twice.
+PIECE_BYTES = 16 << 20
 # Witten-Bell smoothing leaves the shorter context a weight that grows with the number of different
 # followers. The filter does not hold that number, so Heaps' law stands in for it.
 FOLLOWERS_SCALE, FOLLOWERS_POWER = 6.0, 0.75
@@ -88,17 +90,30 @@ def score_texts(
     return _score_at_shards(docs, model)
 
 
+def _filter_pieces(model: LanguageModel) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The filter as cells and shard bounds of a few shards at a time; the others are empty."""
+
+    def piece(shards: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [shards.get(shard, b"") for shard in range(model.shards)]
+        return np.frombuffer(b"".join(parts), np.uint64), np.cumsum([0, *map(len, parts)]) // 8
+
+    waiting = {}
+    for shard, cells in model.filter.toLocalIterator():
+        waiting[shard] = cells
+        if sum(map(len, waiting.values())) >= PIECE_BYTES:
+            yield piece(waiting)
+            waiting = {}
+    yield piece(waiting)
+
+
 def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shards, order, total = model.shards, model.order, model.vocabulary.smoothed_total
-    built = dict(model.filter.collect())
-    parts = [built.get(shard, b"") for shard in range(shards)]
-    bounds = np.cumsum([0, *(len(part) // 8 for part in parts)])
-    shared = docs.sparkSession.sparkContext.broadcast(b"".join(parts))
+    pieces = [docs.sparkSession.sparkContext.broadcast(piece) for piece in _filter_pieces(model)]
 
     def levels_of(hashes: np.ndarray) -> np.ndarray:
         places, distinct = pd.factorize(hashes)
-        cells = np.frombuffer(shared.value, np.uint64)
-        return read_levels(cells, bounds, shard_of(distinct, shards), mark_of(distinct))[places]
+        keys = shard_of(distinct, shards), mark_of(distinct)
+        return sum(read_levels(*piece.value, *keys) for piece in pieces)[places]
 
     score = per_text(lambda texts: _log_probabilities(texts, order, total, levels_of), "double")
     return docs.withColumn("score", score)
