@@ -1,32 +1,47 @@
 """Vectorised steps on Arrow arrays of texts, for use inside Spark tasks."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-SLICE_BYTES = 4 << 20
+from ledgerwing.session import settings
+
+# Texts are worked on in slices, as the arrays made from one take some thirty times its size. Steps
+# that gain from meeting a word again take the larger ones.
+SLICE_BYTES, SMALL_SLICE_BYTES = 4 << 20, 1 << 20
 ROW_BYTES = 16
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def per_text(
+    kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SMALL_SLICE_BYTES
+) -> Column:
     """Apply a function of many texts to the ``text`` column, one bounded slice at a time."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(part) for part in slices(texts)])
+        results = [kernel(part) for part in slices(texts, slice_bytes)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_texts, result_type)(F.col("text").cast("string"))
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of about ``SLICE_BYTES`` each, with nulls made empty."""
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """For a block whose tasks are short of memory: Python gets one slice of texts at a time."""
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Equal runs of whole texts of about ``slice_bytes`` each, with nulls made empty."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + ROW_BYTES
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    total = max(sizes.sum(), 1)
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - 1) * round(total / slice_bytes) // total)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         # Arrow misplaces the offsets when it casts a slice of large strings, so copy it first.
         yield pa.concat_arrays([texts[start:stop]]).fill_null("").cast(pa.string())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwing.llm.arrays import flat, per_text, scramble, slices, starts_run
+from ledgerwing.llm.arrays import flat, per_text, scramble, slices, small_batches, starts_run
 from ledgerwing.llm.exchange import (
     ANSWERS,
     PACKED,
@@ -71,7 +71,8 @@ def train_language_model(training: DataFrame, order: int = 3, min_count: int = 2
         return pa.table({"shard": pa.repeat(key[0], 1), "cells": [cells.tobytes()]})
 
     counted = texts.mapInArrow(count, PACKED).groupBy("shard")
-    built = checkpoint(counted.applyInArrow(build, "shard int, cells binary"))
+    with small_batches(training.sparkSession):
+        built = checkpoint(counted.applyInArrow(build, "shard int, cells binary"))
     return LanguageModel(built, shards, order, count_vocabulary(texts))
 
 

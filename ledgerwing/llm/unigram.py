@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwing.llm.arrays import as_lists, hashed_words, per_text, slices
+from ledgerwing.llm.arrays import as_lists, hashed_words, per_text, slices, small_batches
 from ledgerwing.llm.expressions import carried, with_carried
 from ledgerwing.sources.workspace import checkpoint
 
@@ -53,7 +53,8 @@ def count_vocabulary(training: DataFrame) -> Vocabulary:
 
     texts = training.select(F.col("text").cast("string"))
     partial = texts.mapInArrow(count, "token bigint, count bigint")
-    counts = checkpoint(partial.groupBy("token").agg(F.sum("count").alias("count")))
+    with small_batches(training.sparkSession):
+        counts = checkpoint(partial.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = counts.agg(F.sum("count"), F.count("*")).first()
     return Vocabulary(counts, n_tokens or 0, n_distinct)
 
@@ -87,7 +88,8 @@ def unigram_scores(
 
     looked_up = per_text(look_up_frequent, "n_tokens bigint, gain double, others array<bigint>")
     partly = docs.select(carried(keep), looked_up.alias("part")).select("carried", "part.*")
-    partly = checkpoint(partly.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        partly = checkpoint(partly.withColumn("row", F.monotonically_increasing_id()))
     others = partly.select("row", F.explode("others").alias("token"))
     rest = (
         others.join(vocabulary.counts, "token")
