@@ -53,7 +53,8 @@ def in_key_ranges(rows: DataFrame, key: str, partitions: int | None = None) -> D
 
 def spread_by_key_balanced(rows: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """:func:`in_key_ranges` of a stored table, by default no fewer than it is read in."""
-    partitions = partitions or max(rows.rdd.getNumPartitions(), shuffle_partitions(rows.sparkSession))
+    if not partitions:
+        partitions = max(rows.rdd.getNumPartitions(), shuffle_partitions(rows.sparkSession))
     return with_partition_id(in_key_ranges(rows, key, partitions))
 
 

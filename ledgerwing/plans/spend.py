@@ -147,9 +147,7 @@ def invoice_csv_stream_progress(
         files, parts = unpack_csv(source, f"{scratch}/csv", HEADER_LINE)
         lines = _csv_stream(files, files_per_batch)
         finish(start_live_spend(lines, home, catch_up=True, after_batch=log_batch))
-    taken = [(place // files_per_batch, *part) for place, part in enumerate(parts)]
-    arrived = literal_table(spark, taken, "batch int, file_name string, line_count bigint")
-    return progress.by_file(progress.read_log(spark, f"{home}/log"), arrived)
+    return progress.by_file(progress.read_log(spark, f"{home}/log"), parts, files_per_batch)
 
 
 def stream_top_customer_days(

@@ -18,11 +18,14 @@ from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import named
 from ledgerwing.operators.combine import require_same_columns
+from ledgerwing.session import settings
 from ledgerwing.sources import storage
 
 log = logging.getLogger(__name__)
 
 _PARTITION = "partition"
+# Opening a file takes time however few rows it gets, so small folds are not left to one task.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -117,7 +120,8 @@ class KeyedTable:
         merged = _read(self.spark, self.path, old, sorted(touched & old.folders.keys()))
         target = f"data/{uuid.uuid4().hex}"
         placed = merged.select("*", self._label()).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{target}")
+        with settings(self.spark, _ALL_CORES):
+            placed.write.partitionBy(_PARTITION).parquet(f"{self.path}/{target}")
         folders = old.folders | {label: f"{target}/{_PARTITION}={label}" for label in touched}
         self._publish(replace(old, folders=folders, pending=[]))
 

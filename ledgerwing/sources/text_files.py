@@ -39,7 +39,7 @@ class FolderFiles:
         return self._lines(self.spark.read, skip_header)
 
     def every_line(self) -> DataFrame:
-        """All lines, with whether each ``is_first`` in its file and its ``stretch`` of that file."""
+        """All lines, each with its ``stretch`` of its file and whether it ``is_first`` there."""
         return _with_first_marked(self._load(self.spark.read))
 
     def stream_lines(self, skip_header: bool = False, files_per_batch: int = 1) -> DataFrame:
@@ -91,7 +91,7 @@ class ArchivedFiles:
         return rows.select("file_name", "line_text").where(NON_BLANK)
 
     def every_line(self) -> DataFrame:
-        """All lines, with whether each ``is_first`` in its file and its ``stretch`` of that file."""
+        """All lines, each with its ``stretch`` of its file and whether it ``is_first`` there."""
         places = f"line_no div {LINES_PER_STRETCH} AS stretch", "line_no = 1 AS is_first"
         return self._rows().selectExpr("file_name", "line_text", *places)
 

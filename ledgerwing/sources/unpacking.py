@@ -1,4 +1,4 @@
-"""Write a set of CSV files out again as a folder that a stream takes in the order of their names."""
+"""Write CSV files out again as a folder that a stream takes in the order of their names."""
 
 from typing import NamedTuple
 
@@ -31,7 +31,8 @@ def unpack_csv(files: TextFiles, folder: str, header: str) -> tuple[FolderFiles,
     headers = places.select("no", F.lit(False), F.lit(header))
     rows = data.select("no", "is_data", "line_text").union(headers)
     placed = rows.repartition(shuffle_partitions(files.spark), "no")
-    placed.sortWithinPartitions("no", "is_data").drop("is_data").write.partitionBy("no").text(folder)
+    headers_first = placed.sortWithinPartitions("no", "is_data").drop("is_data")
+    headers_first.write.partitionBy("no").text(folder)
     arrive_in_name_order(files.spark, folder)
     parts = [Part(name, line_count) for name, _, line_count in stretches]
     return FolderFiles(files.spark, folder, line_end="\n"), parts

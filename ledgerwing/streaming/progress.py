@@ -1,9 +1,14 @@
 """A stored log of what the live spend table shows after each batch of a stream of files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.sources import storage
+from ledgerwing.sources.tables import literal_table
+from ledgerwing.sources.unpacking import Part
 
 _ENTRY = "batch int, customer_days bigint, top_customer_id bigint, top_day date, top_total double"
 
@@ -32,14 +37,17 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ENTRY).option("pathGlobFilter", "*.json").json(folders)
 
 
-def by_file(log: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Per ``file_name``, the entry of the last ``batch`` that took a part of it.
+def by_file(log: DataFrame, parts: Sequence[Part], files_per_batch: int) -> DataFrame:
+    """Per ``file_name``, its ``line_count`` and the entry of the batch that took its last part.
 
-    ``batch_no`` counts from 1 the batches that completed a file. There is one row per file to
-    number, and no more.
+    ``parts`` are the streamed files in their order. ``batch_no`` counts from 1 those batches that
+    completed a file.
     """
-    files = arrivals.groupBy("file_name").agg(
-        F.max("batch").alias("batch"), F.sum("line_count").alias("line_count")
-    )
-    batch_no = F.dense_rank().over(Window.orderBy("batch")).alias("batch_no")
-    return files.join(log, "batch").select(batch_no, "*").drop("batch")
+    last_batch, line_counts = {}, Counter()
+    for place, (name, line_count) in enumerate(parts):
+        last_batch[name] = place // files_per_batch
+        line_counts[name] += line_count
+    numbers = {batch: no for no, batch in enumerate(dict.fromkeys(last_batch.values()), 1)}
+    files = [(batch, numbers[batch], name, line_counts[name]) for name, batch in last_batch.items()]
+    schema = "batch int, batch_no int, file_name string, line_count bigint"
+    return literal_table(log.sparkSession, files, schema).join(log, "batch").drop("batch")

@@ -45,7 +45,8 @@ def test_keys_are_updated_and_inserted_alike_before_and_after_a_fold(table):
 
 def test_each_column_is_merged_by_its_own_rule(spark, tmp_path):
     rows = literal_table(spark, [(1, 2, 2), (1, 5, 5)], "day int, total bigint, top int")
-    table = KeyedTable(spark, str(tmp_path), rows.schema, {"total": "sum", "top": "max"}, F.col("day"))
+    rules = {"total": "sum", "top": "max"}
+    table = KeyedTable(spark, str(tmp_path), rows.schema, rules, F.col("day"))
     table.add(rows, {"feed": 0})
     table.add(rows.where("top = 2"), {"feed": 1})
     assert rows_of(read_keyed_table(spark, table.path)) == [(1, 9, 5)]

@@ -90,7 +90,8 @@ def test_stored_destinations_stay_apart_and_can_be_read_alone(spark, tmp_path):
     names = [None, "", "none", "hub", "Hub ", "a/b=%20:*", "\u00e9", "e\u0301", "long" * 200]
     rows = [(name, None, None, "f") for name in names] + [("Hub", "Isle", 2, "f")] * 400
     data_dir, target = write_tables(tmp_path, flight_summary=rows), str(tmp_path / "stored")
-    report = {row[0]: row[1:] for row in rows_of(layouts.flights_destination_store(spark, data_dir, target))}
+    stored = layouts.flights_destination_store(spark, data_dir, target)
+    report = {row[0]: row[1:] for row in rows_of(stored)}
     table = DividedTable(spark, target, FLIGHT_SUMMARY.schema)
     hub_files = len(table.read_key("Hub").inputFiles())
     assert hub_files > 1

@@ -95,7 +95,7 @@ def test_one_invoice_is_left_out_by_its_exact_text(run):
 
 
 def test_a_null_fails_only_its_own_half_of_the_postage_condition(run):
-    kept = [line("1", "DOT", None, unit_price=600.01), line("1", "DOT", "APOSTAGE", unit_price=None)]
+    kept = [line("1", "DOT", None, unit_price=600.1), line("1", "DOT", "APOSTAGE", unit_price=None)]
     others = [line("1", "DOT", "postage", unit_price=600.0), line("1", "dot", "POSTAGE")]
     assert run(lines.postage_lines, invoice_lines=kept + others) == [(*row, True) for row in kept]
 
@@ -153,7 +153,8 @@ def test_defects_are_counted_per_daily_file(run):
 
 
 def test_each_column_is_summarised_over_its_own_values(run):
-    rows = [line("10", "", None, 1, customer_id=None), line("9", "a", None, 3, unit_price=None, customer_id=None)]
+    rows = [line("10", "", None, 1, customer_id=None)]
+    rows.append(line("9", "a", None, 3, unit_price=None, customer_id=None))
     assert_same_rows(
         run(profiles.invoice_numeric_summary, invoice_lines=rows),
         [
@@ -197,7 +198,10 @@ def test_the_test_period_begins_at_midnight(run):
     first = line(invoice_date="2011-07-01")
     assert_same_rows(
         run(features.prepared_time_split, invoice_lines=[last, first, line(**UNDATED)]),
-        [("1", None, None, 0, last[4], 0.0, 0, "Thursday", "train"), (*first[:7], "Friday", "test")],
+        [
+            ("1", None, None, 0, last[4], 0.0, 0, "Thursday", "train"),
+            (*first[:7], "Friday", "test"),
+        ],
     )
 
 

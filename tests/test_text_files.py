@@ -95,7 +95,8 @@ def test_unpacking_an_archive_keeps_every_line_and_mixes_no_files(spark, tmp_pat
     written = sorted((tmp_path / "files").rglob("*.txt"), key=lambda file: file.stat().st_mtime)
     names = [str(file.relative_to(tmp_path / "files")) for file in written]
     sources = dict(zip(names, (part.file_name for part in parts), strict=True))
-    assert list(sources.values()) == sorted(["a.csv", "shop a/2011-06-30.csv", *awkward.INVOICE_FILES])
+    in_two_stretches = "shop a/2011-06-30.csv"
+    assert list(sources.values()) == sorted(["a.csv", in_two_stretches, *awkward.INVOICE_FILES])
     assert all(file.read_text().startswith(awkward.INVOICE_HEADER + "\n") for file in written)
     restored = [(sources[name], text) for name, text in rows_of(unpacked.lines(skip_header=True))]
     assert_same_rows(restored, rows_of(packed.lines(skip_header=True)))
