@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwing.llm.arrays import as_lists, flat, list_lengths
@@ -16,7 +16,7 @@ from ledgerwing.llm.joins import salted_join
 from ledgerwing.llm.tiles import per_tile
 from ledgerwing.sources.workspace import checkpoint
 
-# A bucket is cut into blocks of about this many vectors, and a task compares two blocks at a time.
+# A cell is cut into blocks of about this many vectors, and a task compares two blocks at a time.
 BLOCK = 256
 # Keys have this many bits more than the largest group needs, so most buckets hold one vector.
 SPARE_KEY_BITS = 4
@@ -40,8 +40,7 @@ def near_duplicate_vectors(
     holds a null or non-finite number. Vectors of different lengths do not link. Rows that share an
     id count as that many vectors and have one component. Other columns are not read.
     """
-    rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
-    rows = rows.select("vec_id", "vector", *_identity())
+    rows = comparable_vectors(vectors)
     usable = rows.where(F.isnotnull("fingerprint")).groupBy("group", "fingerprint")
     leader = F.min("vec_id").alias("leader_id"), F.first("vector").alias("vector")
     classes = usable.agg(*leader, F.count("*").alias("n_copies"))
@@ -63,13 +62,16 @@ def near_duplicate_vectors(
     )
 
 
-def _identity() -> tuple[Column, Column]:
-    """The ``group`` within which a vector is compared, and its ``fingerprint`` if it can link."""
+def comparable_vectors(vectors: DataFrame) -> DataFrame:
+    """Each ``vector``, the ``group`` in which it is compared, and a ``fingerprint`` if usable."""
+    rows = vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.isnotnull("vec_id") & F.isnotnull("label") & finite
     usable &= F.exists("vector", lambda x: x != 0)
     halves = [F.xxhash64(F.lit(half), "label", "vector") for half in range(2)]
-    return (
+    return rows.select(
+        "vec_id",
+        "vector",
         F.xxhash64("label", F.size("vector")).alias("group"),
         F.when(usable, F.struct(*halves)).alias("fingerprint"),
     )
@@ -80,7 +82,7 @@ def _search(classes: DataFrame, min_cosine: float, recall: float, sample_rows: i
     quantiser = _fit(classes, min_cosine, recall, sample_rows)
 
     def keys_of(lists: pa.Array) -> pa.Array:
-        keys = quantiser.keys(_unit_rows(lists, len(quantiser.mean)))
+        keys = quantiser.keys(unit_rows(lists, len(quantiser.mean)))
         return as_lists(keys.ravel(), np.full(len(lists), quantiser.tables))
 
     keys = F.arrow_udf(keys_of, "array<bigint>")("vector")
@@ -98,32 +100,37 @@ def _fit(classes: DataFrame, min_cosine: float, recall: float, sample_rows: int)
     largest = classes.groupBy("group").count().agg(F.max("count")).first()[0] or 1
     drawn = classes.orderBy("fingerprint").limit(sample_rows).select("vector").toArrow()["vector"]
     if len(drawn):
-        sample = _unit_rows(drawn.combine_chunks(), int(np.median(list_lengths(drawn))))
+        sample = unit_rows(drawn.combine_chunks(), int(np.median(list_lengths(drawn))))
     else:
         sample = np.ones((1, 1))
     return fit_quantiser(sample, largest.bit_length() + SPARE_KEY_BITS, min_cosine, recall)
 
 
 def _tiles(coded: DataFrame) -> DataFrame:
-    """For each bucket with company, its members once for each block that they have to meet.
+    """The members of each cell, once for each of its blocks that they have to meet.
 
+    A cell unites the buckets that have the same first member, so neighbours that collide in many
+    tables travel once. ``tables`` has a bit for each table that brought a member to the cell.
     ``side`` is -1 or 1 in a tile of two blocks, and 0 where a block meets itself.
     """
-    entries = coded.select("class_id", "group", F.posexplode("keys").alias("table", "key"))
-    entries = entries.select("class_id", "table", F.xxhash64("group", "table", "key").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1")
+    keyed = coded.select("class_id", "group", F.posexplode("keys").alias("table", "key"))
+    entries = keyed.select("class_id", "table", F.xxhash64("group", "table", "key").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("class_id").alias("cell"), F.count("*").alias("n"))
+    placed = salted_join(entries, buckets.where("n > 1"), ["bucket"], "class_id")
+    tables = F.expr("bit_or(shiftleft(1L, table)) AS tables")
+    members = checkpoint(placed.groupBy("cell", "class_id").agg(tables))
+    spread = salted_join(members, members.groupBy("cell").count(), ["cell"], "class_id")
     blocks = F.ceil(F.col("count") / BLOCK)
     own, other = F.pmod(F.xxhash64("class_id"), blocks), F.col("other")
-    spread = salted_join(entries, shared, ["bucket"], "class_id")
     return spread.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
+        F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.signum(own - other).cast("int").alias("side"),
-        "table",
+        "tables",
         "class_id",
     )
 
 
-def _unit_rows(lists: pa.Array, width: int) -> np.ndarray:
+def unit_rows(lists: pa.Array, width: int) -> np.ndarray:
     """Vectors at length 1. One of another width is padded or wrapped around to fit."""
     lengths = list_lengths(lists).astype(np.int64)
     starts, values = np.cumsum(lengths) - lengths, flat(lists).astype(np.float64)
@@ -136,18 +143,24 @@ def _unit_rows(lists: pa.Array, width: int) -> np.ndarray:
     return values.reshape(-1, width)
 
 
-def _links_in(tile: pa.RecordBatch, radius: int, min_cosine: float) -> Iterator[pa.RecordBatch]:
-    """Rerank a tile's pairs of close codes. A pair counts in the first table where it meets."""
-    side, keys = tile["side"].to_numpy(), flat(tile["keys"]).reshape(len(tile), -1)
+def _first_collisions(tile: pa.RecordBatch, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows whose first shared bucket is in this cell, so that each counts once."""
+    side, tables = tile["side"].to_numpy(), tile["tables"].to_numpy()
     order = side if side[0] else np.arange(len(tile))
     one, other = np.nonzero(order[:, None] < order)
-    for table in range(tile["table"][0].as_py()):
-        apart = keys[one, table] != keys[other, table]
-        one, other = one[apart], other[apart]
+    equal = keys[one] == keys[other]
+    here = equal.any(axis=1) & (tables[one] >> equal.argmax(axis=1) & 1 == 1)
+    return one[here], other[here]
+
+
+def _links_in(tile: pa.RecordBatch, radius: int, min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """Rerank the colliding pairs of a tile whose whole codes are close."""
+    keys = flat(tile["keys"]).reshape(len(tile), -1)
+    one, other = _first_collisions(tile, keys)
     close = np.bitwise_count(keys[one] ^ keys[other]).sum(axis=1) <= radius
     if not close.any():
         return
-    units = _unit_rows(tile["vector"], len(tile["vector"][0]))
+    units = unit_rows(tile["vector"], len(tile["vector"][0]))
     linked = close & ((units @ units.T)[one, other] >= min_cosine)
     ends, far_ends = np.r_[one[linked], other[linked]], np.r_[other[linked], one[linked]]
     n_links = np.bincount(ends, tile["n_copies"].to_numpy()[far_ends], len(tile)).astype(np.int64)
