@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.llm.additive_model import AdditiveModel
+from ledgerwing.llm.chat import format_chats
 from ledgerwing.llm.domains import DomainClassifier, train_domain_classifier
 from ledgerwing.llm.embedding_dedup import near_duplicate_vectors
+from ledgerwing.llm.embedding_recall import link_recall
 from ledgerwing.llm.expressions import carried, in_fold, text_or_empty
 from ledgerwing.llm.jaccard_join import jaccard_groups
 from ledgerwing.llm.joins import look_up
@@ -83,6 +85,17 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float =
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
 
 
+def embedding_link_recall(spark: SparkSession, data_dir: str, min_cosine: float = 0.98) -> DataFrame:
+    """The share of the links of every hundredth vector that ``embedding_duplicates`` finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return link_recall(vectors, near_duplicate_vectors(vectors, min_cosine), min_cosine)
+
+
+def conversation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's words."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def document_jaccard_groups(
     spark: SparkSession, data_dir: str, width: int = 3, threshold: float = 0.9
 ) -> DataFrame:
