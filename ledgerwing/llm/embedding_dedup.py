@@ -13,6 +13,7 @@ from ledgerwing.llm.arrays import as_lists, flat, list_lengths
 from ledgerwing.llm.binary_codes import Quantiser, fit_quantiser
 from ledgerwing.llm.components import connected_components, with_component
 from ledgerwing.llm.joins import salted_join
+from ledgerwing.llm.sampling import bounded_sample
 from ledgerwing.llm.tiles import per_tile
 from ledgerwing.sources.workspace import checkpoint
 
@@ -98,7 +99,7 @@ def _fit(classes: DataFrame, min_cosine: float, recall: float, sample_rows: int)
     if not (0 < min_cosine <= 1 and 0 < recall <= 1):
         raise ValueError("The cosine and the recall must be above 0 and at most 1")
     largest = classes.groupBy("group").count().agg(F.max("count")).first()[0] or 1
-    drawn = classes.orderBy("fingerprint").limit(sample_rows).select("vector").toArrow()["vector"]
+    drawn = bounded_sample(classes, "fingerprint", sample_rows).select("vector").toArrow()["vector"]
     if len(drawn):
         sample = unit_rows(drawn.combine_chunks(), int(np.median(list_lengths(drawn))))
     else:
@@ -115,7 +116,7 @@ def _tiles(coded: DataFrame) -> DataFrame:
     """
     keyed = coded.select("class_id", "group", F.posexplode("keys").alias("table", "key"))
     entries = keyed.select("class_id", "table", F.xxhash64("group", "table", "key").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("class_id").alias("cell"), F.count("*").alias("n"))
+    buckets = entries.groupBy("bucket").agg(F.expr("min(class_id) cell"), F.expr("count(*) n"))
     placed = salted_join(entries, buckets.where("n > 1"), ["bucket"], "class_id")
     tables = F.expr("bit_or(shiftleft(1L, table)) AS tables")
     members = checkpoint(placed.groupBy("cell", "class_id").agg(tables))

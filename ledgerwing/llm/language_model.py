@@ -1,5 +1,6 @@
 """An n-gram language model whose quantised counts live in a log-frequency Bloom filter."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -121,6 +122,7 @@ def _score_by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """If the texts outweigh the training texts, copies of a shard divide its range of hashes."""
     order, total = model.order, model.vocabulary.smoothed_total
 
     def ask(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -140,11 +142,15 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return batch.select(["carried"]).append_column("score", scores)
 
     rows = docs.select("doc_id", F.col("text").cast("string"), carried(docs.columns))
+    wanted = divide(rows, SHARD_TEXT_BYTES)
+    copies = math.ceil(wanted.shards / model.shards)
+    first = F.col("shard") * copies
+    copied = model.filter.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
     scored = ask_shards(
         rows,
-        Division(divide(rows, SHARD_TEXT_BYTES).batches, model.shards),
+        Division(wanted.batches, model.shards * copies),
         ask,
-        lambda asked: asked.cogroup(model.filter.groupBy("shard")).applyInArrow(probe, ANSWERS),
+        lambda asked: asked.cogroup(copied.groupBy("shard")).applyInArrow(probe, ANSWERS),
         finish,
         StructType([rows.schema["carried"]]).add("score", "double"),
     )

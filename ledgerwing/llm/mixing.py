@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwing.llm.domains import DomainClassifier, domain_posteriors, row_key
 from ledgerwing.llm.expressions import carried
+from ledgerwing.llm.sampling import uniform
 from ledgerwing.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -82,7 +83,7 @@ def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> Data
 
 def _fitted(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     members = checkpoint(domain_posteriors(docs, classifier))
-    draw = F.shiftrightunsigned(F.xxhash64("key", F.lit(mixture.seed)), 11) / float(1 << 53)
+    draw = uniform("key", F.lit(mixture.seed))
     rated = _descend(members, classifier.domains, mixture)
     return rated.withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerwing.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from ledgerwing.llm.arrays import as_lists, flat, per_text
+from ledgerwing.llm.sampling import bounded_sample
 from ledgerwing.llm.text_features import FEATURE_NAMES, feature_matrix
+from ledgerwing.sources.workspace import checkpoint
 
 
 def train_quality_model(
@@ -30,8 +32,8 @@ def train_quality_model(
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where("label = highest")
     )
-    present = agreed.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = checkpoint(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sample = bounded_sample(present, "doc_id", max_examples)
     described = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     described = described.withColumn("features", per_text(_feature_lists, "array<double>"))
     examples = described.groupBy("doc_id", "label").agg(F.min("features").alias("features"))

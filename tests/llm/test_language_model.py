@@ -8,7 +8,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerwing.llm import jobs, log_bloom
+from ledgerwing.functions.names import named
+from ledgerwing.llm import jobs, language_model, log_bloom
 from ledgerwing.llm.language_model import (
     FOLLOWERS_POWER,
     FOLLOWERS_SCALE,
@@ -93,11 +94,13 @@ def test_scores_are_those_of_exact_counts_but_for_rare_false_entries(spark, mode
     assert scores == pytest.approx(exact_scores(texts, TRAINING), rel=0.01, abs=0.5)
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_rows(spark, model):
+def test_a_filter_too_large_to_broadcast_gives_the_same_rows(spark, model, monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 20_000)
     rows = [*enumerate([*TRAINING[:20], *ODD_TEXTS]), (None, SENTENCES[0]), (None, SENTENCES[0])]
     docs = cluttered(documents(spark, rows), "score")
     broadcast, shuffled = (score_texts(docs, model, limit) for limit in (10**9, 0))
-    assert_same_rows(*([sorted(r.asDict().items()) for r in s.collect()] for s in (shuffled, broadcast)))
+    assert_same_rows(rows_of(shuffled.select(*map(named, docs.columns))), rows_of(broadcast))
 
 
 def test_word_order_matters(spark, model):
