@@ -49,15 +49,29 @@ def apply_quality_rules(
     has no rate and is judged alone. A null or empty text fails, repeated rows count again, and no
     rows give no rows. A result column replaces a kept one of the same name.
     """
-    names = *MEASURES, "base_failed", "failed", "host_failure_rate", "kept"
-    return with_carried(_judged(docs, host, rules, keep), {name: F.col(name) for name in names})
+    outcomes = _outcomes(docs, host, rules, keep)
+    rated = look_up(outcomes, host_failure_rates(outcomes), ["host"], "carried", "left")
+    trusted = F.coalesce(F.col("host_failure_rate") <= rules.max_host_failure_rate, F.lit(True))
+    names = *MEASURES, "base_failed", "failed", "host_failure_rate"
+    results = {name: F.col(name) for name in names} | {"kept": ~F.col("failed") & trusted}
+    return with_carried(rated, results)
 
 
 def drop_rule_failures(
     docs: DataFrame, host: Expression = "source", rules: Rules = Rules()
 ) -> DataFrame:
-    """The rows that ``apply_quality_rules`` keeps, with all their columns unchanged."""
-    return _judged(docs, host, rules, docs.columns).where("kept").select("carried.*")
+    """The rows that ``apply_quality_rules`` keeps, with all their columns unchanged.
+
+    Only measures and verdicts are stored, not a copy of the texts. Ids may be null or repeated, so
+    a verdict finds its rows by the id and by a hash of all that it depends on.
+    """
+    name = as_column(host)
+    content = F.xxhash64(name.isNull(), name, text_or_empty()).alias("content")
+    key = F.struct("doc_id", content).alias("key")
+    judged = apply_quality_rules(docs.select(key, "text", name.alias("name")), "name", rules, ["key"])
+    rejected = checkpoint(judged.where("NOT kept").select("key"))
+    rows = docs.select(key, carried(docs.columns))
+    return look_up(rows, rejected, ["key"], "key", "left_anti").select("carried.*")
 
 
 def measure_text(text: Column) -> Column:
@@ -103,7 +117,7 @@ def host_failure_rates(outcomes: DataFrame) -> DataFrame:
     return hosts.select("host", shrunk.alias("host_failure_rate"))
 
 
-def _judged(docs: DataFrame, host: Expression, rules: Rules, keep: Sequence[str]) -> DataFrame:
+def _outcomes(docs: DataFrame, host: Expression, rules: Rules, keep: Sequence[str]) -> DataFrame:
     """Texts are measured once. Hosts are told apart by a hash, which has a fixed width."""
     name = as_column(host)
     measured = docs.select(
@@ -120,11 +134,7 @@ def _judged(docs: DataFrame, host: Expression, rules: Rules, keep: Sequence[str]
         | (100 * F.col("n_symbols") > rules.max_symbols_per_100_words * n_words)
         | (100 * F.col("n_dup_lines") > rules.max_dup_line_percent * F.col("n_lines"))
     )
-    outcomes = checkpoint(measured).withColumns({"base_failed": base_failed, "failed": failed})
-    spread_by = F.struct("carried", "word_chars")
-    rated = look_up(outcomes, host_failure_rates(outcomes), ["host"], spread_by, "left")
-    trusted = F.coalesce(F.col("host_failure_rate") <= rules.max_host_failure_rate, F.lit(True))
-    return rated.withColumn("kept", ~F.col("failed") & trusted)
+    return checkpoint(measured).withColumns({"base_failed": base_failed, "failed": failed})
 
 
 def _words_in_repeats(all_words: Column) -> Column:
