@@ -64,7 +64,7 @@ terms of the %s as published by the Free Software Foundation, either version {%s
 
 
 def standard_templates() -> list[Template]:
-    """Short notices, headers and grants of widely used software and content licenses."""
+    """Short notices, tags, headers and grants of widely used software and content licenses."""
     names = dict(_NAMES)
     for license_id, (name, version) in _GNU.items():
         short = license_id.split("-")[0]
@@ -78,6 +78,7 @@ def standard_templates() -> list[Template]:
             ]
     return [
         *(Template(key, f"licensed {{under}} {name}") for key in names for name in names[key]),
+        *(Template(key, f"{{SPDX-License-Identifier: {key}}}") for key in names),
         *(Template(key, _GNU_HEADER % parts) for key, parts in _GNU.items()),
         Template("MIT", _MIT_GRANT),
         Template("ISC", _ISC_GRANT),

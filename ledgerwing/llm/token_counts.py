@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 from ledgerwing.llm.arrays import SLICE_BYTES, per_text
 from ledgerwing.llm.segments import Memo, cut, read_tokenizer_file, total_per_text
 
+# Steps before merging that treat a text's segments as they would treat the whole.
+_LOCAL_STEPS = {"Sequence", "NFC", "NFD", "NFKC", "Lowercase", "Replace", "Split", "Digits"}
 _UNSUPPORTED_OPTIONS = "dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 _UNSUPPORTED_TOKEN_OPTIONS = "single_word", "lstrip", "rstrip", "normalized"
 
@@ -99,10 +101,15 @@ class TokenCounter:
 
 def _require_supported(definition: dict) -> None:
     model = definition["model"]
-    if model["type"] != "BPE" or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
+    preparation = json.dumps([definition["normalizer"], definition["pre_tokenizer"]])
+    steps = set(re.findall(r'"type": "(\w+)"', preparation))
+    if model["type"] != "BPE" or "ByteLevel" not in steps:
         raise ValueError("Expected a byte-level BPE tokenizer")
-    options = [name for name in _UNSUPPORTED_OPTIONS if model.get(name)]
+    unsupported = steps - _LOCAL_STEPS - {"ByteLevel"}
+    unsupported |= {name for name in _UNSUPPORTED_OPTIONS if model.get(name)}
     for token in definition["added_tokens"]:
-        options += [name for name in _UNSUPPORTED_TOKEN_OPTIONS if token[name]]
-    if options:
-        raise ValueError(f"Tokenizer options that are not supported: {sorted(set(options))}")
+        unsupported |= {name for name in _UNSUPPORTED_TOKEN_OPTIONS if token[name]}
+        if re.search(r"\s", token["content"]):
+            unsupported.add("white space in a special token")
+    if unsupported:
+        raise ValueError(f"Tokenizer features that are not supported: {sorted(unsupported)}")

@@ -63,7 +63,8 @@ def test_the_lowest_rank_merges_first_and_then_the_leftmost():
 def test_a_tokenizer_that_would_be_miscounted_is_refused():
     definition = json.loads(read_tokenizer_file(FILES[0]))
     definition["model"]["ignore_merges"] = True
-    with pytest.raises(ValueError, match="ignore_merges"):
+    definition["normalizer"] = {"type": "Prepend", "prepend": "_"}
+    with pytest.raises(ValueError, match="Prepend.*ignore_merges"):
         TokenCounter(json.dumps(definition))
 
 
