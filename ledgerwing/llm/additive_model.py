@@ -18,7 +18,7 @@ RIDGE = 2.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the tables are learned. Pair tables are boosted after the single ones, for fewer cycles."""
+    """How the tables are learned. Pair tables are boosted after the single ones."""
 
     bins: int = 64
     leaves: int = 3

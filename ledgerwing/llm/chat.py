@@ -81,11 +81,12 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
     """The ``role`` and ``text`` of every turn in a formatted text, as they were given."""
 
     def turns_of(fields: Column) -> Column:
-        role = template.unescape(fields[0]).alias("role")
-        return F.transform(_rest(fields), lambda t: F.struct(role, template.unescape(t).alias("text")))
+        role = fields[0].alias("role")
+        return F.transform(_rest(fields), lambda text: F.struct(role, text.alias("text")))
 
     def fields_of(message: Column) -> Column:
-        return F.split(F.substring_index(message, template.end, 1), re.escape(template.text))
+        escaped = F.split(F.substring_index(message, template.end, 1), re.escape(template.text))
+        return F.transform(escaped, template.unescape)
 
     messages = _rest(F.split(formatted, re.escape(template.start)))
     return F.flatten(F.transform(F.transform(messages, fields_of), turns_of))
@@ -125,8 +126,8 @@ def audit_chats(
     contents = contents.select("conv_id", key, content.alias("content"))
     part_counts = turns.select(key, _part(turns_per_part)).distinct().groupBy("key").count()
     several = checkpoint(part_counts.where("count > 1").select("key"))
-    short = look_up(contents, several, ["key"], "content.part", "left_anti")
-    long = look_up(contents, several, ["key"], "content.part", "left_semi")
+    short = look_up(contents, several, ["key"], "left_anti", "content.part")
+    long = look_up(contents, several, ["key"], "left_semi", "content.part")
     whole = short.select("conv_id", F.array("content").alias("parts")).union(
         long.groupBy("conv_id").agg(F.sort_array(F.collect_list("content")))
     )
@@ -173,10 +174,9 @@ def _pieces(messages: Column, template: ChatTemplate, trained_roles: Sequence[st
         return F.struct(F.lit(text).alias("text"), F.lit(trained).alias("trained"))
 
     def pieces_of(message: Column) -> Column:
-        trained = message.role.isin(*trained_roles)
-        body = F.transform(
-            message.texts, lambda t: F.array(piece(template.text), piece(template.escape(t), trained))
-        )
+        trained, mark = message.role.isin(*trained_roles), piece(template.text)
+        texts = F.transform(message.texts, template.escape)
+        body = F.transform(texts, lambda text: F.array(mark, piece(text, trained)))
         head = F.array(piece(template.start), piece(template.escape(message.role)))
         return F.concat(head, F.flatten(body), F.array(piece(template.end + "\n")))
 
@@ -191,4 +191,5 @@ def _spans(pieces: Column) -> Column:
         return F.struct((state.offset + length).alias("offset"), spans.alias("spans"))
 
     none = F.array().cast("array<struct<start:int,length:int>>")
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("offset"), none.alias("spans")), advance).spans
+    at_start = F.struct(F.lit(0).alias("offset"), none.alias("spans"))
+    return F.aggregate(pieces, at_start, advance).spans

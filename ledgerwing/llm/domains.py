@@ -73,9 +73,8 @@ def domain_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFram
         .withColumn("n_tokens", F.expr("n_words div n_rows"))
     )
     scale = F.col("n_rows") * F.sqrt(F.greatest("n_tokens", F.lit(1)))
-    logits = [
-        F.coalesce(F.col("evidence")[k], F.lit(0)) / scale + classifier.log_priors[k] for k in places
-    ]
+    evidence = (F.zeroifnull(F.col("evidence")[k]) / scale for k in places)
+    logits = [own + prior for own, prior in zip(evidence, classifier.log_priors)]
     odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))
     total = F.aggregate("odds", F.lit(0.0), lambda so_far, more: so_far + more)
     return (

@@ -36,7 +36,8 @@ def divide(docs: DataFrame, shard_text_bytes: int) -> Division:
     """Size a division from the bytes of all texts, with a part for every core at least."""
     size = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return Division(*(max(cores, math.ceil(size / each)) for each in (SLICE_BYTES, shard_text_bytes)))
+    batches, shards = math.ceil(size / SLICE_BYTES), math.ceil(size / shard_text_bytes)
+    return Division(max(batches, cores), max(shards, cores))
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

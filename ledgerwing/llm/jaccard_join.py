@@ -92,8 +92,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     repeated = checkpoint(per_id.where(leads & (F.col("count") > 1)).select("doc_id"))
     set_aside = checkpoint(per_id.where(~leads).select("doc_id")).union(repeated)
     rows = docs.select("doc_id", carried(docs.columns))
-    single = look_up(rows, set_aside, ["doc_id"], "carried.text", "left_anti").select("carried.*")
-    several = look_up(rows, repeated, ["doc_id"], "carried.text").select("carried.*")
+    single = look_up(rows, set_aside, ["doc_id"], "left_anti").select("carried.*")
+    several = look_up(rows, repeated, ["doc_id"]).select("carried.*")
     first = F.min_by(carried(docs.columns), text_or_empty()).alias("carried")
     return single.union(several.groupBy("doc_id").agg(first).select("carried.*"))
 
@@ -187,5 +187,5 @@ def _compared(
     sets: DataFrame, tiles: DataFrame, similarity: Similarity, spanning: bool
 ) -> DataFrame:
     whole = sets.select("doc_id", "n_shingles", "n_private", "matches", "shingles").dropna()
-    placed = look_up(whole, checkpoint(tiles), ["doc_id"], "doc_id")
+    placed = look_up(whole, checkpoint(tiles), ["doc_id"])
     return per_tile(placed, partial(links_in, similarity=similarity, spanning=spanning), LINKS)

@@ -47,7 +47,7 @@ def learn_languages(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
     """A classifier of languages, learned from the ``lang`` of the documents in ``labels``."""
     ids = checkpoint(labels.select("doc_id").distinct())
     rows = docs.select("doc_id", carried(["text", "lang"]))
-    labelled = look_up(rows, ids, ["doc_id"], "doc_id", "left_semi").select("carried.*")
+    labelled = look_up(rows, ids, ["doc_id"], "left_semi").select("carried.*")
     return train_domain_classifier(labelled, "lang", list(LANGUAGE_WEIGHTS))
 
 
@@ -85,7 +85,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float =
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), min_cosine)
 
 
-def embedding_link_recall(spark: SparkSession, data_dir: str, min_cosine: float = 0.98) -> DataFrame:
+def embedding_link_recall(
+    spark: SparkSession, data_dir: str, min_cosine: float = 0.98
+) -> DataFrame:
     """The share of the links of every hundredth vector that ``embedding_duplicates`` finds."""
     vectors = read_table(spark, data_dir, "embeddings")
     return link_recall(vectors, near_duplicate_vectors(vectors, min_cosine), min_cosine)

@@ -30,14 +30,16 @@ def look_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Column | str,
     how: str = "inner",
+    spread_by: Column | str | None = None,
 ) -> DataFrame:
-    """Join wide rows to a stored table of a few fixed-width columns and few rows per key.
+    """Join wide rows to a stored table of a few fixed-width columns.
 
     The table is counted. Up to ``BROADCAST_ROWS`` it is broadcast, so that the rows stay where
-    they are; a larger one takes a salted join with the same result.
+    they are. A larger one takes a shuffle, which is salted by ``spread_by`` if a key may be hot.
     """
     if table.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
+    if spread_by is None:
+        return rows.join(table, list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)

@@ -126,7 +126,8 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
     order, total = model.order, model.vocabulary.smoothed_total
 
     def ask(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return _counted_ngrams(texts_of(batch), order)
+        hashes, counts = _counted_ngrams(texts_of(batch), order)
+        return hashes, np.zeros_like(counts)
 
     def probe(questions: pa.Table, shard: pa.Table) -> pa.Table:
         cells = np.frombuffer(b"".join(shard["cells"].to_pylist()), np.uint64)

@@ -33,7 +33,8 @@ class PieceModel:
         """Read a unigram or BPE model. Features that would change its encoding are an error."""
         top = list(_fields(serialized))
         entries = [dict(_fields(value)) for number, value in top if number == _PIECE]
-        trainer, normalizer = (dict(_fields(dict(top).get(n, b""))) for n in (_TRAINER, _NORMALIZER))
+        trainer = dict(_fields(dict(top).get(_TRAINER, b"")))
+        rules = dict(_fields(dict(top).get(_NORMALIZER, b"")))
         kinds = [entry.get(_KIND, NORMAL) for entry in entries]
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
@@ -45,8 +46,8 @@ class PieceModel:
             scores=[struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries],
             kinds=kinds,
             is_bpe=model_type == _BPE,
-            adds_space=bool(normalizer.get(_DUMMY_PREFIX, True)),
-            rewrites_text=bool(normalizer.get(_CHARACTER_MAP) or normalizer.get(_TRIM_SPACES, True)),
+            adds_space=bool(rules.get(_DUMMY_PREFIX, True)),
+            rewrites_text=bool(rules.get(_CHARACTER_MAP) or rules.get(_TRIM_SPACES, True)),
             serialized=serialized,
         )
 

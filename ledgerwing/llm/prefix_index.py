@@ -22,7 +22,8 @@ def links_in(
     ids, components = tile["doc_id"].to_pylist(), tile["component_id"].to_numpy().copy()
     for row in range(1, len(tile)):
         others = index.candidates(row)
-        for other, shared, union in index.verified(row, others[components[others] != components[row]]):
+        unconnected = others[components[others] != components[row]]
+        for other, shared, union in index.verified(row, unconnected):
             if components[other] != components[row]:
                 links.append((*sorted((ids[other], ids[row])), shared, shared / union))
                 if spanning:
@@ -53,7 +54,7 @@ class PrefixIndex:
         self.keys, self.owners, self.positions = keys[order], owners[order], positions[order]
 
     def candidates(self, row: int) -> np.ndarray:
-        """The earlier rows that share as many prefix shingles, as early, as both prefixes demand."""
+        """The earlier rows that share as many shingles, as early, as both prefixes demand."""
         size, sizes, private = self.sizes[row], self.sizes[:row], self.private[row]
         overlap = self.similarity.least_overlap(size, sizes)
         required = np.minimum(self.matches[row], self.matches[:row])

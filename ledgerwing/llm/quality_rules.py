@@ -50,7 +50,7 @@ def apply_quality_rules(
     rows give no rows. A result column replaces a kept one of the same name.
     """
     outcomes = _outcomes(docs, host, rules, keep)
-    rated = look_up(outcomes, host_failure_rates(outcomes), ["host"], "carried", "left")
+    rated = look_up(outcomes, host_failure_rates(outcomes), ["host"], "left", spread_by="carried")
     trusted = F.coalesce(F.col("host_failure_rate") <= rules.max_host_failure_rate, F.lit(True))
     names = *MEASURES, "base_failed", "failed", "host_failure_rate"
     results = {name: F.col(name) for name in names} | {"kept": ~F.col("failed") & trusted}
@@ -68,10 +68,11 @@ def drop_rule_failures(
     name = as_column(host)
     content = F.xxhash64(name.isNull(), name, text_or_empty()).alias("content")
     key = F.struct("doc_id", content).alias("key")
-    judged = apply_quality_rules(docs.select(key, "text", name.alias("name")), "name", rules, ["key"])
+    keyed = docs.select(key, "text", name.alias("name"))
+    judged = apply_quality_rules(keyed, "name", rules, keep=["key"])
     rejected = checkpoint(judged.where("NOT kept").select("key"))
     rows = docs.select(key, carried(docs.columns))
-    return look_up(rows, rejected, ["key"], "key", "left_anti").select("carried.*")
+    return look_up(rows, rejected, ["key"], "left_anti").select("carried.*")
 
 
 def measure_text(text: Column) -> Column:

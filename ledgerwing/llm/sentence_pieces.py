@@ -86,7 +86,8 @@ class Encoder:
         paths = [self.paths[segment] for segment in segments.distinct]
         lengths = np.fromiter(map(len, paths), np.int64) // 4
         by_segment = as_lists(np.frombuffer(b"".join(paths), np.int32), lengths)
-        ids = as_lists(by_segment.take(segments.places).flatten(), total_per_text(segments, lengths))
+        in_order = by_segment.take(segments.places).flatten()
+        ids = as_lists(in_order, total_per_text(segments, lengths))
         lossless = pc.equal(self.decoder(ids), texts)
         return pa.StructArray.from_arrays([ids, lossless], ["piece_ids", "lossless"])
 

@@ -28,8 +28,8 @@ def prose(seed: object, n_words: int = 80, lang: str = "en") -> str:
     chance, lines = random.Random(str(seed)), []
     while n_words > 0:
         length = min(n_words, chance.randint(8, 30))
-        line = ["".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 3))) for _ in range(length)]
-        lines.append(" ".join(line).capitalize() + ".")
+        line = [chance.choices(SYLLABLES[lang], k=chance.randint(1, 3)) for _ in range(length)]
+        lines.append(" ".join(map("".join, line)).capitalize() + ".")
         n_words -= length
     return "\n".join(lines)
 

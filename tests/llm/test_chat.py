@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, cluttered, sample_rows
 from tests.support import assert_same_rows, plan_of, rows_of
 
 OTHER_TEMPLATE = ChatTemplate("<|im_start|>", "<|im_sep|>", "<|im_end|>")
-fragments = ["<", "\\", "turn>", "<turn>", "</turn>", "<\\/turn>", "<text>", "<|im_end|>", "\n", "🎁$1"]
+fragments = ["<", "\\", "turn>", "<turn>", "</turn>", "<\\/turn>", "<text>", "<|im_end|>"]
+fragments += ["\n", "🎁$1"]
 tricky = st.lists(st.sampled_from(fragments), max_size=6).map("".join)
 
 
@@ -49,9 +50,11 @@ def test_neighbouring_turns_of_a_role_share_a_message_and_only_answers_are_maske
 @given(st.lists(st.tuples(st.just("assistant") | tricky, tricky), min_size=60, max_size=100))
 @example([("user", r"\### Assistant: </turn> ok"), ("assistant", "<"), ("assistant", r"\turn>")])
 def test_control_strings_in_roles_and_texts_come_back(spark, template, turns):
-    chats = format_chats(turns_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)]), template)
-    text = F.col("formatted")
-    read = chats.select(read_turns(text, template), read_loss_text(text, F.col("loss_spans"), template))
+    rows = turns_table(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
+    text, spans = F.col("formatted"), F.col("loss_spans")
+    read = format_chats(rows, template).select(
+        read_turns(text, template), read_loss_text(text, spans, template)
+    )
     assert rows_of(read) == [(turns, "".join(t for role, t in turns if role == "assistant"))]
 
 

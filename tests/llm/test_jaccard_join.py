@@ -47,7 +47,8 @@ def edited_families(seed: int) -> list[str]:
             copy = list(chance.choice(family[: chance.choice([1, 100])]))
             for _ in range(chance.randrange(3)):
                 at = chance.choice([len(copy), chance.randrange(len(copy) + 1)])
-                copy[at : at + chance.randrange(2)] = [f"w{chance.randrange(9)}"] * chance.randrange(2)
+                inserted = [f"w{chance.randrange(9)}"] * chance.randrange(2)
+                copy[at : at + chance.randrange(2)] = inserted
             family.append(copy)
         texts += map(" ".join, family)
     return chance.sample(texts, len(texts))
@@ -111,7 +112,8 @@ def test_a_mass_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     a, b, c = prose("a"), prose("b"), prose("c")
-    rows = [(5, a), (5, a), (6, a + " more"), (7, b), (7, c), (8, c), (None, a), (9, None), (10, "")]
+    rows = [(5, a), (5, a), (6, a + " more"), (7, b), (7, c), (8, c)]
+    rows += [(None, a), (9, None), (10, "")]
     docs = cluttered(documents(spark, rows), "component_id")
     kept = join.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -35,7 +35,8 @@ def test_pure_texts_have_one_domain_and_blends_several(spark, classifier):
 
 
 def test_expected_totals_meet_the_targets_also_with_soft_members(spark, classifier):
-    rows = mixture_rates(documents(spark, ROWS + BLENDS), classifier, Mixture(WEIGHTS, 8000)).collect()
+    docs = documents(spark, ROWS + BLENDS)
+    rows = mixture_rates(docs, classifier, Mixture(WEIGHTS, 8000)).collect()
     assert expected_tokens(rows) == pytest.approx([4000, 2000, 2000, 0], abs=1)
     assert expected_tokens(rows, "copies") == pytest.approx([4000, 2000, 2000, 0], abs=600)
     assert all(0 <= row.rate <= 4 and abs(row.copies - row.rate) < 1 for row in rows)
@@ -88,6 +89,7 @@ def test_the_job_knows_unlabelled_languages_and_meets_their_shares(spark, corpus
     labelled = {row["doc_id"] for row in sample_rows(corpus_dir, "labels")}
     rows = jobs.document_mixture(spark, corpus_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(languages)
-    assert np.mean([r.domain == languages[r.doc_id] for r in rows if r.doc_id not in labelled]) > 0.97
+    unseen = [row for row in rows if row.doc_id not in labelled]
+    assert np.mean([row.domain == languages[row.doc_id] for row in unseen]) > 0.97
     shares = expected_tokens(rows) / sum(row.n_tokens for row in rows)
     assert shares == pytest.approx(list(jobs.LANGUAGE_WEIGHTS.values()), abs=1e-4)

@@ -28,7 +28,9 @@ def measures_of(text: str | None) -> tuple:
 
 def hosted(**hosts: tuple[int, int]) -> list[tuple]:
     """Documents of each host, given how many are good and how many fail."""
-    texts = [(t, host) for host, (good, bad) in hosts.items() for t in [prose(0)] * good + [""] * bad]
+    texts = []
+    for host, (good, bad) in hosts.items():
+        texts += [(prose(0), host)] * good + [("", host)] * bad
     return [(id_, text, "en", host) for id_, (text, host) in enumerate(texts)]
 
 
@@ -62,7 +64,7 @@ def test_a_value_exactly_at_a_limit_passes(spark):
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_a_large_bad_host_is_rejected_but_not_a_small_unlucky_one(spark, monkeypatch, broadcast_rows):
+def test_a_large_bad_host_goes_but_a_small_unlucky_one_stays(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     rows = hosted(spam=(20, 60), unlucky=(1, 2), **{f"fine{n}": (19, 1) for n in range(20)})
     judged = apply_quality_rules(documents(spark, [*rows, (None, prose(1))]), keep=["source"])
