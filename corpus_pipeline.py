@@ -15,7 +15,7 @@ from ledgerwing.llm.prefixes import Similarity
 from ledgerwing.llm.quality_classifier import score_quality
 from ledgerwing.llm.quality_rules import drop_rule_failures
 from ledgerwing.sources.tables import store
-from ledgerwing.sources.workspace import new_path
+from ledgerwing.sources.workspace import new_path, scratch_folder
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and reread."""
-    docs, folder = jobs.read_table(spark, sf_dir, "documents"), new_path(spark, "corpus")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each result is written to the shared folder as Parquet and reread. Only the last one stays.
+    """
+    docs = jobs.read_table(spark, sf_dir, "documents")
+    *earlier, (last_name, last_stage) = STAGES
+    with scratch_folder(spark, "corpus") as folder:
+        for name, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        return store(last_stage(spark, docs, sf_dir), new_path(spark, last_name))
