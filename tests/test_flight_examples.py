@@ -87,6 +87,9 @@ def test_json_keys_are_typed_by_all_their_values(run):
 def test_only_a_route_with_a_whole_count_is_valid(run):
     found = run(flight_files.flight_json_valid_routes, flight_json_lines=JSON_LINES)
     assert found == [("d/2010-summary.json", "Hub", None, 5)]
+    rejected = run(flight_files.flight_json_validation, flight_json_lines=JSON_LINES)
+    reasons = zip(JSON_LINES[1:], ["count_type", "not_object"])
+    assert rejected == [(name, text, reason) for (name, _, text), reason in reasons]
 
 
 def test_both_feeds_are_totalled_per_year_and_destination(run):

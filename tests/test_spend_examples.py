@@ -149,3 +149,11 @@ def test_each_file_with_data_has_its_own_types_and_profile(run):
             ("customer_id", 0, *[None] * 4),
         ],
     )
+
+
+def test_a_rejected_line_has_the_first_reason_that_applies(run):
+    assert run(invoice_files.invoice_csv_rejected_lines, invoice_csv_lines=FILES) == [
+        ("b", "3,x,,1, 20/06/2011 10:05 ,2,", "bad_date"),
+        ("b", "4", "field_count"),
+        ("c", "5,x,,3000000000,2011-06-31 10:00:00,1,", "bad_quantity"),
+    ]
