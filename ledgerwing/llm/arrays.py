@@ -19,19 +19,32 @@ SLICE_BYTES, SMALL_SLICE_BYTES = 4 << 20, 1 << 20
 ROW_BYTES = 16
 
 
-def per_text(
-    kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SMALL_SLICE_BYTES
-) -> Column:
-    """Apply a function of many texts to the ``text`` column, one bounded slice at a time."""
+def per_text(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Apply a function of many texts to the ``text`` column, one small slice at a time.
+
+    Several such columns share one Python worker and one transfer of the texts.
+    """
 
     def over_texts(texts: pa.Array) -> pa.Array:
-        results = [kernel(part) for part in slices(texts, slice_bytes)]
+        results = [kernel(part) for part in slices(texts, SMALL_SLICE_BYTES)]
         pa.default_memory_pool().release_unused()
         return pa.concat_arrays(results)
 
     return F.arrow_udf(over_texts, result_type)(F.col("text").cast("string"))
 
 
+def per_text_streamed(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Like ``per_text``, but on large slices whose results are handed on one by one."""
+
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in slices(texts):
+                yield kernel(part)
+                pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(over_batches, result_type)(F.col("text").cast("string"))
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """For a block whose tasks are short of memory: Python gets one slice of texts at a time."""
     return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})

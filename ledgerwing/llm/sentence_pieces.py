@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ledgerwing.llm.arrays import SLICE_BYTES, as_lists, list_lengths, per_text
+from ledgerwing.llm.arrays import as_lists, list_lengths, per_text_streamed
 from ledgerwing.llm.piece_model import CONTROL, SPACE_MARK, UNKNOWN, PieceModel
 from ledgerwing.llm.segments import Memo, cut, read_tokenizer_file, total_per_text, utf8_bytes
 from ledgerwing.llm.viterbi import Segmenter
@@ -29,7 +29,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     model without byte fallback gets one unknown id per unknown character, not one per run.
     """
     encoder = Encoder(PieceModel.parse(read_tokenizer_file(model_file)))
-    both = per_text(encoder, "piece_ids array<int>, lossless boolean", SLICE_BYTES)
+    both = per_text_streamed(encoder, "piece_ids array<int>, lossless boolean")
     fields = {name: F.col("piece_ids")[name] for name in ("piece_ids", "lossless")}
     return docs.withColumn("piece_ids", both).withColumns(fields)
 

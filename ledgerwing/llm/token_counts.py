@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerwing.llm.arrays import SLICE_BYTES, per_text
+from ledgerwing.llm.arrays import per_text_streamed
 from ledgerwing.llm.segments import Memo, cut, read_tokenizer_file, total_per_text
 
 # Steps before merging that treat a text's segments as they would treat the whole.
@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     without a shuffle, and all other columns pass through.
     """
     counter = TokenCounter(read_tokenizer_file(tokenizer_file).decode())
-    return docs.withColumn("n_tokens", per_text(counter, "bigint", SLICE_BYTES))
+    return docs.withColumn("n_tokens", per_text_streamed(counter, "bigint"))
 
 
 def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:

@@ -1,11 +1,12 @@
 """Slicing and hashing give the same for any size of batch and either kind of Arrow string."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from xxhash import xxh3_64_intdigest
 
 from ledgerwing.llm import arrays
-from tests.llm.corpus import ODD_TEXTS, prose, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose, words_of
 
 
 @pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
@@ -17,3 +18,11 @@ def test_every_word_of_every_slice_is_hashed_with_its_text(kind):
         found += [hashes[owners == row].tolist() for row in range(len(part))]
     assert len(parts) > 10
     assert found == [[xxh3_64_intdigest(w.encode()) for w in words_of(text)] for text in texts]
+
+
+@pytest.mark.parametrize("apply", [arrays.per_text, arrays.per_text_streamed])
+def test_results_stay_with_their_rows_across_slices(spark, apply):
+    sizes = [size for step in range(5) for size in (3_000_000 + step, step)]
+    docs = numbered(spark, ["x" * size or None for size in sizes]).coalesce(1)
+    measured = docs.withColumn("size", apply(lambda texts: pc.utf8_length(texts), "int"))
+    assert by_id(measured, "size") == sizes
