@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerwing.llm.domains import DomainClassifier, domain_posteriors, row_key
 from ledgerwing.llm.expressions import carried
+from ledgerwing.llm.joins import look_up
 from ledgerwing.llm.sampling import uniform
 from ledgerwing.sources.workspace import checkpoint
 
@@ -77,7 +78,7 @@ def mixture_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixtur
 def mix(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture) -> DataFrame:
     """Each row, with all its columns, as many times as ``mixture_rates`` gives it copies."""
     drawn = _fitted(docs, classifier, mixture).where("copies > 0").select("key", "copies")
-    rows = docs.select(row_key(), carried(docs.columns)).join(drawn, "key")
+    rows = look_up(docs.select(row_key(), carried(docs.columns)), drawn, ["key"])
     return rows.select(F.inline(F.array_repeat("carried", F.col("copies"))))
 
 
