@@ -15,6 +15,7 @@ MAX_TABLES = 64
 MAX_KEY_BITS = 48
 ROTATION_STEPS = 15
 PROBES = 10_000
+PAIRED_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -38,19 +39,21 @@ def fit_quantiser(
 ) -> Quantiser:
     """Learn codes with the fewest tables that find ``recall`` of the hardest pairs.
 
-    Those are probes: sample vectors and partners made for them at exactly ``min_cosine``. If
+    Those are probes: vectors held out of the fit with partners made for them at ``min_cosine``, and
+    the sample's own linked pairs, which centring pulls apart where they crowd around the mean. If
     ``MAX_TABLES`` do not suffice the keys are shortened, so recall is kept at the price of work.
     """
     random = np.random.default_rng(seed)
-    mean = sample.mean(axis=0)
-    centred = sample - mean
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, -MAX_AXES:]
-    one, other = (side - mean for side in _probes(sample, min_cosine, random))
-    projections, flips = [], np.zeros((0, PROBES), bool)
-    key_bits, tables, missed = min(key_bits, MAX_KEY_BITS), 0, np.ones(PROBES, bool)
+    mean, half = sample.mean(axis=0), len(sample) // 2
+    centred, held_out = sample[:half] - mean, sample[half:]
+    axes = np.linalg.eigh((sample - mean).T @ (sample - mean))[1][:, -MAX_AXES:]
+    probes = _made_pairs(held_out, min_cosine, random), _linked_pairs(sample, min_cosine, random)
+    one, other = (np.vstack(side) - mean for side in zip(*probes))
+    projections, flips = [], np.zeros((0, len(one)), bool)
+    key_bits, tables, missed = min(key_bits, MAX_KEY_BITS), 0, np.ones(len(one), bool)
     while missed.mean() > 1 - recall:
         if tables == MAX_TABLES:
-            key_bits, tables, missed = key_bits - 1, 0, np.ones(PROBES, bool)
+            key_bits, tables, missed = key_bits - 1, 0, np.ones(len(one), bool)
         tables += 1
         while len(flips) <= tables * key_bits:
             projection = axes @ learn_rotation(centred @ axes, random)
@@ -73,7 +76,16 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
     return rotation
 
 
-def _probes(
+def _linked_pairs(
+    sample: np.ndarray, cosine: float, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs drawn from those that the sample's first vectors form with others, if any."""
+    pairs = np.argwhere(np.triu(sample[:PAIRED_ROWS] @ sample.T >= cosine, 1))
+    one, other = random.choice(pairs, PROBES if len(pairs) else 0).T
+    return sample[one], sample[other]
+
+
+def _made_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs at a cosine. Half differ in a random direction, half as the sample's vectors do."""
