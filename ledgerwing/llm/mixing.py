@@ -50,12 +50,14 @@ class Mixture:
 
     def targets(self, domains: list[str | None], supply: list[float]) -> list[float]:
         """The tokens wanted of each domain. If none that has tokens is wanted: the supply."""
-        weights = [self.weights.get(name, 0) * (have > 0) for name, have in zip(domains, supply)]
+        weights = [self.weights.get(name, 0) * (have >= 1) for name, have in zip(domains, supply)]
         if not any(weights):
             return supply
         shares = [weight / sum(weights) for weight in weights]
         reach = min(self.max_rate * have / share for have, share in zip(supply, shares) if share)
         total = min(sum(supply), reach) if self.total_tokens is None else self.total_tokens
+        if reach < (self.total_tokens or sum(supply) / 10):
+            log.warning("A scarce domain allows these shares for only %.0f tokens", reach)
         return [share * total for share in shares]
 
 
