@@ -4,7 +4,7 @@ A corpus has about as many different n-grams as words, so a row for each would m
 several times larger than the text. Instead a batch of documents sends each of its different
 n-grams once, as a 32-bit mark in one array per shard of the hash range. A very frequent n-gram
 thus costs one mark per batch. Batches and shards grow in number with the corpus, not in size, so
-two different n-grams of a shard share a mark about once in a thousand at any scale.
+at any scale fewer than one n-gram in a thousand shares its mark with another of its shard.
 """
 
 import math
@@ -21,7 +21,7 @@ from ledgerwing.llm.arrays import ROW_BYTES, SLICE_BYTES, as_lists, flat, list_l
 from ledgerwing.llm.expressions import text_or_empty
 
 PACKED = "shard int, marks array<int>, counts array<int>"
-ANSWERS = "batch bigint, shard int, answers array<smallint>"
+ANSWERS = "batch bigint, shard int, answers array<{}>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def add_up(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def reply(questions: pa.Table, answers: np.ndarray) -> pa.Table:
     """Rows of ``ANSWERS`` that take one number per packed mark back to the batches that asked."""
-    lists = as_lists(answers.astype(np.int16), list_lengths(questions["marks"]))
+    lists = as_lists(answers, list_lengths(questions["marks"]))
     return questions.select(["batch", "shard"]).append_column("answers", lists)
 
 

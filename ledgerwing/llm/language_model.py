@@ -7,11 +7,20 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwing.llm.arrays import flat, per_text, scramble, slices, small_batches, starts_run
+from ledgerwing.functions.names import named
+from ledgerwing.llm.arrays import (
+    SMALL_SLICE_BYTES,
+    flat,
+    per_text,
+    scramble,
+    slices,
+    small_batches,
+    starts_run,
+)
 from ledgerwing.llm.exchange import (
     ANSWERS,
     PACKED,
@@ -136,26 +145,29 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return reply(questions, read_levels(cells, bounds, np.zeros_like(marks), marks))
 
     def finish(batch: pa.Table, levels: np.ndarray) -> pa.Table:
-        asked, _ = ask(batch)
-        scores = _log_probabilities(
-            texts_of(batch), order, total, lambda hashes: levels[np.searchsorted(asked, hashes)]
-        )
-        return batch.select(["carried"]).append_column("score", scores)
+        asked = pd.Index(ask(batch)[0])
+
+        def levels_of(hashes: np.ndarray) -> np.ndarray:
+            return levels[asked.get_indexer(hashes)]
+
+        parts = slices(texts_of(batch), SMALL_SLICE_BYTES)
+        scores = [_log_probabilities(part, order, total, levels_of) for part in parts]
+        return batch.select(["carried", "text"]).append_column("score", scores)
+
+    def answer(questions: GroupedData) -> DataFrame:
+        paired = questions.cogroup(copied.groupBy("shard"))
+        return paired.applyInArrow(probe, ANSWERS.format("tinyint"))
 
-    rows = docs.select("doc_id", F.col("text").cast("string"), carried(docs.columns))
+    rows = docs.select("doc_id", F.col("text").cast("string"), carried(docs.drop("text").columns))
     wanted = divide(rows, SHARD_TEXT_BYTES)
     copies = math.ceil(wanted.shards / model.shards)
     first = F.col("shard") * copies
     copied = model.filter.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
-    scored = ask_shards(
-        rows,
-        Division(wanted.batches, model.shards * copies),
-        ask,
-        lambda asked: asked.cogroup(copied.groupBy("shard")).applyInArrow(probe, ANSWERS),
-        finish,
-        StructType([rows.schema["carried"]]).add("score", "double"),
-    )
-    return with_carried(scored, {"score": F.col("score")})
+    division = Division(wanted.batches, model.shards * copies)
+    schema = StructType([rows.schema["carried"], rows.schema["text"]]).add("score", "double")
+    scored = ask_shards(rows, division, ask, answer, finish, schema)
+    whole = with_carried(scored, {"text": F.col("text"), "score": F.col("score")})
+    return whole.select(*map(named, docs.withColumn("score", F.lit(0)).columns))
 
 
 def _ngrams(

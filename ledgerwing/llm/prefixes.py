@@ -88,14 +88,14 @@ def prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def count_documents(questions: pa.Table) -> pa.Table:
         _, totals, places = add_up(questions)
-        return reply(questions, np.minimum(totals, TOP_FREQUENCY)[places])
+        return reply(questions, np.minimum(totals, TOP_FREQUENCY).astype(np.int16)[places])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return ask_shards(
         texts,
         divide(texts, SHARD_TEXT_BYTES),
         ask,
-        lambda shards: shards.applyInArrow(count_documents, ANSWERS),
+        lambda shards: shards.applyInArrow(count_documents, ANSWERS.format("smallint")),
         lambda batch, frequencies: _describe(batch.sort_by("doc_id"), frequencies, similarity),
         SETS,
     )
