@@ -144,7 +144,7 @@ def invoice_csv_stream_progress(
     home = new_path(spark, "live-spend", target)
     log_batch = partial(progress.log_batch, f"{home}/log")
     with scratch_folder(spark, "inbox") as scratch:
-        files, parts = unpack_csv(source, f"{scratch}/csv", HEADER_LINE)
+        files, parts = unpack_csv(source, f"{scratch}/csv", HEADER_LINE, order_matters=True)
         lines = _csv_stream(files, files_per_batch)
         finish(start_live_spend(lines, home, catch_up=True, after_batch=log_batch))
     return progress.by_file(progress.read_log(spark, f"{home}/log"), parts, files_per_batch)
@@ -215,6 +215,7 @@ def stream_closed_days(
     """Stream deliveries in date order, and store each customer day once it can no longer change."""
     lines, home = _delivered_lines(spark, data_dir), new_path(spark, "closed-days", target)
     with scratch_folder(spark, "inbox") as scratch:
-        arriving = arrivals.replay(lines, "file_date", f"{scratch}/lines", files_per_batch)
+        inbox = f"{scratch}/lines"
+        arriving = arrivals.replay(lines, "file_date", inbox, files_per_batch, order_matters=True)
         finish(start_closed_days(arriving, home, grace_days, catch_up=True))
     return spark.read.schema(spend_totals(lines).schema).parquet(home)

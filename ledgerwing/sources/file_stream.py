@@ -19,8 +19,13 @@ def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStre
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def arrive_in_name_order(spark: SparkSession, folder: str) -> None:
-    """Date the files that were just written to a folder so that a stream takes them by path."""
+def arrive_in_name_order(spark: SparkSession, folder: str, order_matters: bool) -> None:
+    """Date the files that were just written to a folder so that a stream takes them by path.
+
+    Object stores do not allow that, which is an error only where a result depends on the order.
+    """
     with storage.listing_without_a_job(spark):
         files = sorted(spark.read.option("recursiveFileLookup", True).text(folder).inputFiles())
-    storage.set_times(spark, list(map(unquote, files)), first_second=int(time.time()) - len(files))
+    dated = storage.set_times(spark, list(map(unquote, files)), int(time.time()) - len(files))
+    if order_matters and not dated:
+        raise OSError(f"The files in {folder} cannot be put in order, as their times cannot be set")

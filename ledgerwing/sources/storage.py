@@ -46,16 +46,15 @@ def uri_tail(spark: SparkSession, path: str) -> str:
     return (uri.getRawAuthority() or "") + uri.getRawPath()
 
 
-def set_times(spark: SparkSession, files: list[str], first_second: int) -> None:
-    """Give files modification times that rise by the second. A store that cannot is an error."""
+def set_times(spark: SparkSession, files: list[str], first_second: int) -> bool:
+    """Give files modification times that rise by the second; False if their store ignores that."""
     if not files:
-        return
+        return True
     system, first = locate(spark, files[0])
     as_path = spark._jvm.org.apache.hadoop.fs.Path
     for second, file in enumerate(files, first_second):
         system.setTimes(as_path(file), second * 1000, -1)
-    if system.getFileStatus(first).getModificationTime() != first_second * 1000:
-        raise OSError(f"The file system of {files[0]} does not let modification times be set")
+    return system.getFileStatus(first).getModificationTime() == first_second * 1000
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -17,7 +17,9 @@ class Part(NamedTuple):
     line_count: int
 
 
-def unpack_csv(files: TextFiles, folder: str, header: str) -> tuple[FolderFiles, list[Part]]:
+def unpack_csv(
+    files: TextFiles, folder: str, header: str, order_matters: bool = False
+) -> tuple[FolderFiles, list[Part]]:
     """Write the data lines of CSV files to a new folder, and list what was written in its order.
 
     Each file is written apart and with a header. One that is long enough to have several
@@ -33,6 +35,6 @@ def unpack_csv(files: TextFiles, folder: str, header: str) -> tuple[FolderFiles,
     placed = rows.repartition(shuffle_partitions(files.spark), "no")
     headers_first = placed.sortWithinPartitions("no", "is_data").drop("is_data")
     headers_first.write.partitionBy("no").text(folder)
-    arrive_in_name_order(files.spark, folder)
+    arrive_in_name_order(files.spark, folder, order_matters)
     parts = [Part(name, line_count) for name, _, line_count in stretches]
     return FolderFiles(files.spark, folder, line_end="\n"), parts

@@ -33,6 +33,7 @@ def replay(
     files_per_batch: int = FILES_PER_BATCH,
     days_per_file: int = DAYS_PER_FILE,
     rows_per_file: int = ROWS_PER_FILE,
+    order_matters: bool = False,
 ) -> DataFrame:
     """Stream rows in the order of the never-null date ``day``, a few files per batch.
 
@@ -41,6 +42,6 @@ def replay(
     """
     period = F.date_sub(named(day), F.pmod(F.unix_date(named(day)), F.lit(days_per_file)))
     write_partitioned(rows, inbox, "period", period, day, rows_per_file)
-    arrive_in_name_order(rows.sparkSession, inbox)
+    arrive_in_name_order(rows.sparkSession, inbox, order_matters)
     reader = arriving_files(rows.sparkSession, files_per_batch).option("recursiveFileLookup", True)
     return reader.schema(rows.schema).parquet(inbox)
