@@ -3,17 +3,18 @@
 A corpus has about as many different n-grams as words, so a row for each would make the shuffle
 several times larger than the text. Instead a batch of documents sends each of its different
 n-grams once, as a 32-bit mark in one array per shard of the hash range. A very frequent n-gram
-thus costs one mark per batch. Batches and shards grow in number with the corpus, not in size, so
-at any scale fewer than one n-gram in a thousand shares its mark with another of its shard.
+thus costs one mark per batch, and its shard streams those marks instead of holding them. Batches
+and shards grow in number with the corpus, not in size, so at any scale fewer than one n-gram in a
+thousand shares its mark with another of its shard.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ from ledgerwing.llm.expressions import text_or_empty
 
 PACKED = "shard int, marks array<int>, counts array<int>"
 ANSWERS = "batch bigint, shard int, answers array<{}>"
+# A shard's rows are added up so many bytes at a time, which is all of them in an ordinary shard.
+GATHER_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -59,10 +62,13 @@ def pack(hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
     return pa.table({"shard": shard[starts], "marks": marks, "counts": counts})
 
 
-def add_up(packed: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One shard's different marks, their total counts, and each packed mark's place among them."""
-    marks, places = np.unique(flat(packed["marks"]), return_inverse=True)
-    return marks, np.bincount(places, flat(packed["counts"])).astype(np.int64), places
+def add_up(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """One shard's different marks and their total counts. Only these stay in memory."""
+    marks, totals = np.zeros(0, np.int32), np.zeros(0)
+    for packed, _ in _gathered(parts):
+        marks, places = np.unique(np.append(marks, flat(packed["marks"])), return_inverse=True)
+        totals = np.bincount(places, np.append(totals, flat(packed["counts"])))
+    return marks, totals.astype(np.int64)
 
 
 def reply(questions: pa.Table, answers: np.ndarray) -> pa.Table:
@@ -71,6 +77,27 @@ def reply(questions: pa.Table, answers: np.ndarray) -> pa.Table:
     return questions.select(["batch", "shard"]).append_column("answers", lists)
 
 
+def reply_with_totals(parts: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
+    """Answer one shard's questions with each mark's total count as 16 bits, ``top`` at most.
+
+    A question whose marks have all reached ``top`` cannot get another answer and leaves at once.
+    However frequent an n-gram is, it thus keeps no more than ``top`` questions waiting.
+    """
+    waiting, frequent = [], np.zeros(0, np.int32)
+    for packed, is_last in _gathered(parts):
+        questions = pa.concat_tables([*waiting, packed])
+        marks, places = np.unique(flat(questions["marks"]), return_inverse=True)
+        totals = np.minimum(np.bincount(places, flat(questions["counts"])), top).astype(np.int16)
+        totals[np.isin(marks, frequent)] = top
+        replies = reply(questions, totals[places])
+        if not is_last:
+            lengths = list_lengths(questions["marks"])
+            settled = np.minimum.reduceat(totals[places], np.cumsum(lengths) - lengths) == top
+            replies, waiting = replies.filter(settled), [questions.filter(~settled)]
+            frequent = np.union1d(frequent, marks[totals == top])
+        yield from replies.to_batches()
+
+
 def texts_of(batch: pa.Table) -> pa.Array:
     """A batch's texts as one array, with nulls made empty."""
     return batch["text"].combine_chunks().fill_null("")
@@ -80,14 +107,14 @@ def ask_shards(
     docs: DataFrame,
     division: Division,
     ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
-    answer: Callable[[GroupedData], DataFrame],
+    answer: Callable[[DataFrame], DataFrame],
     finish: Callable[[pa.Table, np.ndarray], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
     """Send each batch's n-grams to their shards, and meet the batch again with the answers.
 
     ``ask`` gives a batch's sorted, different hashes and their counts. ``answer`` turns these
-    questions, grouped by shard, into replies. ``finish`` gets the batch and one answer per hash.
+    questions into replies, shard by shard. ``finish`` gets the batch and one answer per hash.
     A row's batch follows from its ``doc_id`` and ``text``, so a repeated task finds the same one.
     """
 
@@ -100,5 +127,17 @@ def ask_shards(
 
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(division.batches))
     batches = docs.withColumn("batch", number).groupBy("batch")
-    replies = answer(batches.applyInArrow(send, f"{PACKED}, batch bigint").groupBy("shard"))
+    replies = answer(batches.applyInArrow(send, f"{PACKED}, batch bigint"))
     return batches.cogroup(replies.groupBy("batch")).applyInArrow(receive, schema)
+
+
+def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
+    """A shard's rows as tables of about ``GATHER_BYTES``, each with whether it is the last."""
+    held, size = [], 0
+    for part in parts:
+        if size >= GATHER_BYTES:
+            yield pa.Table.from_batches(held), False
+            held, size = [], 0
+        held.append(part)
+        size += part.nbytes
+    yield pa.Table.from_batches(held), True

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,7 @@ from ledgerwing.llm.exchange import (
 )
 from ledgerwing.llm.expressions import carried, with_carried
 from ledgerwing.llm.log_bloom import build_shard, count_at, read_levels
+from ledgerwing.llm.tiles import per_group
 from ledgerwing.llm.unigram import ADDED_COUNT, Vocabulary, count_vocabulary, hashed_tokens
 from ledgerwing.sources.workspace import checkpoint
 
@@ -74,11 +75,13 @@ def train_language_model(training: DataFrame, order: int = 3, min_count: int = 2
             for part in slices(batch["text"]):
                 yield from pack(*_counted_ngrams(part, order), shards).to_batches()
 
-    def build(key: tuple, packed: pa.Table) -> pa.Table:
-        marks, counts, _ = add_up(packed)
+    def build(
+        key: tuple[pa.Scalar, ...], packed: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        marks, counts = add_up(packed)
         stored = (counts >= min_count) | (marks & 1 == 1)
         cells = build_shard(marks[stored], counts[stored])
-        return pa.table({"shard": pa.repeat(key[0], 1), "cells": [cells.tobytes()]})
+        yield pa.record_batch({"shard": pa.repeat(key[0], 1), "cells": [cells.tobytes()]})
 
     counted = texts.mapInArrow(count, PACKED).groupBy("shard")
     with small_batches(training.sparkSession):
@@ -138,12 +141,6 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
         hashes, counts = _counted_ngrams(texts_of(batch), order)
         return hashes, np.zeros_like(counts)
 
-    def probe(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        cells = np.frombuffer(b"".join(shard["cells"].to_pylist()), np.uint64)
-        marks = flat(questions["marks"])
-        bounds = np.array([0, len(cells)])
-        return reply(questions, read_levels(cells, bounds, np.zeros_like(marks), marks))
-
     def finish(batch: pa.Table, levels: np.ndarray) -> pa.Table:
         asked = pd.Index(ask(batch)[0])
 
@@ -154,9 +151,9 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scores = [_log_probabilities(part, order, total, levels_of) for part in parts]
         return batch.select(["carried", "text"]).append_column("score", scores)
 
-    def answer(questions: GroupedData) -> DataFrame:
-        paired = questions.cogroup(copied.groupBy("shard"))
-        return paired.applyInArrow(probe, ANSWERS.format("tinyint"))
+    def answer(questions: DataFrame) -> DataFrame:
+        both = questions.drop("counts").unionByName(copied, allowMissingColumns=True)
+        return per_group(both, "shard", _probe, ANSWERS.format("tinyint"), order=["batch"])
 
     rows = docs.select("doc_id", F.col("text").cast("string"), carried(docs.drop("text").columns))
     wanted = divide(rows, SHARD_TEXT_BYTES)
@@ -170,6 +167,17 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return whole.select(*map(named, docs.withColumn("score", F.lit(0)).columns))
 
 
+def _probe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer a shard's questions as they pass. Its cells, if it has any, are in the first row."""
+    cells = np.zeros(0, np.uint64)
+    for part in parts:
+        if part["cells"][0].is_valid:
+            cells, part = np.frombuffer(part["cells"][0].as_py(), np.uint64), part[1:]
+        marks = flat(part["marks"])
+        levels = read_levels(cells, np.array([0, len(cells)]), np.zeros_like(marks), marks)
+        yield from reply(pa.table(part), levels).to_batches()
+
+
 def _ngrams(
     tokens: np.ndarray, owners: np.ndarray, order: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

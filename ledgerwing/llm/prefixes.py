@@ -7,6 +7,7 @@ and Feng, "Can we beat the prefix filtering?", 2012). The bound holds under any
 documents share, so the frequencies decide only how much work there is, never the result.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from ledgerwing.llm.arrays import hashed_shingles, hashed_words, starts_run
-from ledgerwing.llm.exchange import ANSWERS, add_up, ask_shards, divide, reply, texts_of
+from ledgerwing.llm.exchange import ANSWERS, ask_shards, divide, reply_with_totals, texts_of
 
 SHARD_TEXT_BYTES = 12 << 20
 # Shingles in more documents than this count as equally frequent.
@@ -86,16 +87,18 @@ def prefixed_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
         hashes, members, _ = _shingle_sets(batch, similarity.width)
         return hashes, np.bincount(members)
 
-    def count_documents(questions: pa.Table) -> pa.Table:
-        _, totals, places = add_up(questions)
-        return reply(questions, np.minimum(totals, TOP_FREQUENCY).astype(np.int16)[places])
+    def count_documents(questions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return reply_with_totals(questions, TOP_FREQUENCY)
+
+    def answer(questions: DataFrame) -> DataFrame:
+        return questions.groupBy("shard").applyInArrow(count_documents, ANSWERS.format("smallint"))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return ask_shards(
         texts,
         divide(texts, SHARD_TEXT_BYTES),
         ask,
-        lambda shards: shards.applyInArrow(count_documents, ANSWERS.format("smallint")),
+        answer,
         lambda batch, frequencies: _describe(batch.sort_by("doc_id"), frequencies, similarity),
         SETS,
     )

@@ -1,6 +1,6 @@
-"""Comparing rows with each other in tiles: groups that their maker has bounded in size."""
+"""Working on groups of rows: streamed if they may be large, whole if they are bounded tiles."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -10,22 +10,33 @@ from pyspark.sql import DataFrame
 from ledgerwing.llm.arrays import starts_run
 
 
-def per_tile(
-    rows: DataFrame, compare: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+def per_group(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply a function to the rows of each ``tile``.
-
-    Most tiles are tiny, so they reach Python many to a batch rather than as one group each.
-    """
+    """Stream the rows of each ``key`` through a function, sorted by ``order`` with nulls first."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            tiles = batch["tile"].to_numpy()
-            for start, stop in pairwise([*np.flatnonzero(starts_run(tiles)), len(batch)]):
-                yield tiles[start], batch[start:stop]
+            keys = batch[key].to_numpy()
+            for start, stop in pairwise([*np.flatnonzero(starts_run(keys)), len(batch)]):
+                yield keys[start], batch[start:stop]
 
-    def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(runs(batches), key=lambda run: run[0]):
-            yield from compare(pa.concat_batches([part for _, part in parts]))
+            yield from work(part for _, part in parts)
+
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(over_groups, schema)
+
 
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(over_tiles, schema)
+def per_tile(
+    rows: DataFrame, compare: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply a function to the rows of each ``tile``, a group that its maker has bounded in size.
+
+    Most tiles are tiny, so they reach Python many to a batch rather than as one group each.
+    """
+    return per_group(rows, "tile", lambda parts: compare(pa.concat_batches(list(parts))), schema)

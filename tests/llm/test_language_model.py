@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerwing.llm import jobs, language_model, log_bloom
+from ledgerwing.llm import exchange, jobs, language_model, log_bloom
 from ledgerwing.llm.language_model import (
     FOLLOWERS_POWER,
     FOLLOWERS_SCALE,
@@ -16,6 +16,7 @@ from ledgerwing.llm.language_model import (
     train_language_model,
 )
 from ledgerwing.llm.unigram import count_vocabulary, unigram_scores
+from ledgerwing.session import settings
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -102,6 +103,15 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_rows(spark, model, monke
     assert_same_rows(rows_of(shuffled), rows_of(broadcast))
 
 
+def test_shards_that_arrive_row_by_row_give_the_same_scores(spark, model, monkeypatch):
+    docs = numbered(spark, TRAINING)
+    expected = by_id(score_texts(docs, model), "score")
+    monkeypatch.setattr(exchange, "GATHER_BYTES", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        scores = by_id(score_texts(docs, train_language_model(docs), 0), "score")
+    assert scores == pytest.approx(expected, rel=1e-12)
+
+
 def test_word_order_matters(spark, model):
     words = " ".join(SENTENCES[:10]).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]
@@ -120,6 +130,8 @@ def test_the_baseline_is_exact_however_many_tokens_are_broadcast(spark, model, b
 def test_empty_tables_on_either_side(spark, model):
     nothing, docs = numbered(spark, []), numbered(spark, ["some words", None])
     assert by_id(score_texts(docs, train_language_model(nothing)), "score") == [0, 0]
+    assert by_id(score_texts(docs, train_language_model(nothing), -1), "score") == [0, 0]
+    assert rows_of(score_texts(nothing, model, 0)) == []
     assert by_id(unigram_scores(docs, count_vocabulary(nothing)), "base_score") == [0, 0]
     assert rows_of(unigram_scores(score_texts(nothing, model), model.vocabulary)) == []
 
