@@ -11,6 +11,7 @@ thousand shares its mark with another of its shard.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwing.llm.arrays import ROW_BYTES, SLICE_BYTES, as_lists, flat, list_lengths, starts_run
 from ledgerwing.llm.expressions import text_or_empty
+from ledgerwing.sources.workspace import checkpoint
 
 PACKED = "shard int, marks array<int>, counts array<int>"
 ANSWERS = "batch bigint, shard int, answers array<{}>"
@@ -29,10 +31,15 @@ GATHER_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Division:
-    """How many batches the documents form, and how many shards their n-grams."""
+    """How many batches the documents form, and how many shards their n-grams.
+
+    The batches may ask in several ``waves``. Each wave's replies are then stored and its much
+    larger questions are freed before the next, at the price of shuffling the texts once more.
+    """
 
     batches: int
     shards: int
+    waves: int = 1
 
 
 def divide(docs: DataFrame, shard_text_bytes: int) -> Division:
@@ -125,10 +132,16 @@ def ask_shards(
     def receive(batch: pa.Table, replies: pa.Table) -> pa.Table:
         return finish(batch.drop_columns("batch"), flat(replies.sort_by("shard")["answers"]))
 
-    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(division.batches))
-    batches = docs.withColumn("batch", number).groupBy("batch")
-    replies = answer(batches.applyInArrow(send, f"{PACKED}, batch bigint"))
-    return batches.cogroup(replies.groupBy("batch")).applyInArrow(receive, schema)
+    def replies_to(rows: DataFrame) -> DataFrame:
+        return answer(rows.groupBy("batch").applyInArrow(send, f"{PACKED}, batch bigint"))
+
+    rows = docs.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(division.batches)))
+    if division.waves == 1:
+        replies = replies_to(rows)
+    else:
+        waves = (rows.where(F.col("batch") % division.waves == n) for n in range(division.waves))
+        replies = reduce(DataFrame.union, (checkpoint(replies_to(wave)) for wave in waves))
+    return rows.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(receive, schema)
 
 
 def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:

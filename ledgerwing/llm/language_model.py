@@ -43,6 +43,8 @@ from ledgerwing.sources.workspace import checkpoint
 SHARD_TEXT_BYTES = 8 << 20
 # The filter is broadcast in pieces of this size, so that no process ever holds it twice.
 PIECE_BYTES = 16 << 20
+# A corpus's n-grams outweigh its text, so they travel to a filter's shards in this many waves.
+WAVES = 2
 # Witten-Bell smoothing leaves the shorter context a weight that grows with the number of different
 # followers. The filter does not hold that number, so Heaps' law stands in for it.
 FOLLOWERS_SCALE, FOLLOWERS_POWER = 6.0, 0.75
@@ -160,9 +162,10 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
     copies = math.ceil(wanted.shards / model.shards)
     first = F.col("shard") * copies
     copied = model.filter.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
-    division = Division(wanted.batches, model.shards * copies)
+    division = Division(wanted.batches, model.shards * copies, WAVES)
     schema = StructType([rows.schema["carried"], rows.schema["text"]]).add("score", "double")
-    scored = ask_shards(rows, division, ask, answer, finish, schema)
+    with small_batches(docs.sparkSession):
+        scored = ask_shards(rows, division, ask, answer, finish, schema)
     whole = with_carried(scored, {"text": F.col("text"), "score": F.col("score")})
     return whole.select(*map(named, docs.withColumn("score", F.lit(0)).columns))
 
