@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwing.llm.expressions import let, text_or_empty
@@ -12,6 +12,8 @@ from ledgerwing.llm.joins import look_up
 from ledgerwing.sources.workspace import checkpoint
 
 TURNS_PER_PART = 256
+# Parts are put in order in runs of this many, so no task gets all those of a long conversation.
+PARTS_PER_RUN = 4096
 
 
 @dataclass(frozen=True)
@@ -53,32 +55,42 @@ def format_chats(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans``: the ``start`` (from 0, in code
-    points) and ``length`` of each text of a trained role. Neighbouring turns of one role are merged
-    into one message, within which they stay apart.
+    Returns ``conv_id``, ``part``, ``open_role``, ``formatted`` and ``loss_spans``: the ``start``
+    (from 0, in code points) and ``length`` of each text of a trained role. Neighbouring turns of
+    one role are merged into one message, within which they stay apart.
 
     A part holds ``turns_per_part`` turn numbers, so an endless conversation is spread over many
-    rows and tasks. Its text is that of its parts in order; a message does not span parts.
+    rows and tasks. Its text is that of its parts in order, and the same for any size of part.
+    ``open_role`` is null unless a part begins within a message; it is then that message's role.
 
     A null role or text is empty, and null is one ``conv_id``. Turns without a number come last, in
     a null part. Equal numbers are ordered by role and text, and repeated rows are all kept.
     """
     role = F.coalesce("role", F.lit(""))
     turn = F.struct("turn", role.alias("role"), text_or_empty().alias("text"))
-    parts = turns.groupBy("conv_id", _part(turns_per_part)).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    placed = turns.select("conv_id", _part(turns_per_part), turn.alias("turn"))
+    both = placed.unionByName(checkpoint(_seams(placed)), allowMissingColumns=True)
+    parts = both.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        F.max("open_role").alias("open_role"),
+        F.bool_or(F.col("goes_on").eqNullSafe(True)).alias("goes_on"),
     )
     laid_out = let(
-        _pieces(_messages(F.col("turns")), template, trained_roles),
+        let(_pieces(_messages(F.col("turns")), template, trained_roles), _without_open_ends),
         lambda pieces: F.struct(
             F.concat_ws("", pieces.text).alias("formatted"), _spans(pieces).alias("loss_spans")
         ),
     )
-    return parts.select("conv_id", "part", F.inline(F.array(laid_out)))
+    return parts.select("conv_id", "part", "open_role", F.inline(F.array(laid_out)))
 
 
-def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The ``role`` and ``text`` of every turn in a formatted text, as they were given."""
+def read_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None
+) -> Column:
+    """The ``role`` and ``text`` of every turn in a formatted text, as they were given.
+
+    To read a part on its own, pass its ``open_role`` as well.
+    """
 
     def turns_of(fields: Column) -> Column:
         role = fields[0].alias("role")
@@ -88,6 +100,9 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
         escaped = F.split(F.substring_index(message, template.end, 1), re.escape(template.text))
         return F.transform(escaped, template.unescape)
 
+    if open_role is not None:
+        head = F.concat(F.lit(template.start), template.escape(open_role))
+        formatted = F.concat_ws("", head, formatted)
     messages = _rest(F.split(formatted, re.escape(template.start)))
     return F.flatten(F.transform(F.transform(messages, fields_of), turns_of))
 
@@ -122,7 +137,7 @@ def audit_chats(
         read_loss_text(formatted, F.col("loss_spans"), template).alias("loss"),
     )
     key = F.xxhash64("conv_id").alias("key")
-    contents = parts.withColumn("read", read_turns(formatted, template))
+    contents = parts.withColumn("read", read_turns(formatted, template, F.col("open_role")))
     contents = contents.select("conv_id", key, content.alias("content"))
     part_counts = turns.select(key, _part(turns_per_part)).distinct().groupBy("key").count()
     several = checkpoint(part_counts.where("count > 1").select("key"))
@@ -146,6 +161,32 @@ def _part(turns_per_part: int) -> Column:
     return F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("part")
 
 
+def _seams(placed: DataFrame) -> DataFrame:
+    """The parts that begin within a message of ``open_role``, or whose last one ``goes_on``.
+
+    Neighbours are found within each run of parts, and then among the runs' outermost parts.
+    """
+
+    def with_neighbours(parts: DataFrame, among: Column) -> DataFrame:
+        order = Window.partitionBy("conv_id", among).orderBy(F.asc_nulls_last("part"))
+        roles = {"before": F.lag("last").over(order), "after": F.lead("first").over(order)}
+        return parts.withColumns({side: F.coalesce(side, role) for side, role in roles.items()})
+
+    place, unknown = F.struct("turn.turn", "turn.role"), F.lit(None).cast("string")
+    ends = F.min(place).role.alias("first"), F.max(place).role.alias("last")
+    parts = placed.groupBy("conv_id", "part").agg(*ends)
+    parts = parts.withColumns({"before": unknown, "after": unknown})
+    parts = with_neighbours(parts, F.expr(f"part div {PARTS_PER_RUN}"))
+    inner = F.isnotnull("before") & F.isnotnull("after")
+    seams = with_neighbours(parts, F.when(inner, F.col("part"))).select(
+        "conv_id",
+        "part",
+        F.when(F.col("before") == F.col("first"), F.col("first")).alias("open_role"),
+        (F.col("last") == F.col("after")).alias("goes_on"),
+    )
+    return seams.where(F.isnotnull("open_role") | F.col("goes_on"))
+
+
 def _rest(items: Column) -> Column:
     return F.slice(items, 2, F.size(items))
 
@@ -183,6 +224,12 @@ def _pieces(messages: Column, template: ChatTemplate, trained_roles: Sequence[st
     return F.flatten(F.transform(messages, pieces_of))
 
 
+def _without_open_ends(pieces: Column) -> Column:
+    """A message that spans parts has its start and role in the first, and its end in the last."""
+    head, tail = 2 * F.isnotnull("open_role").cast("int"), F.col("goes_on").cast("int")
+    return F.slice(pieces, head + 1, F.size(pieces) - head - tail)
+
+
 def _spans(pieces: Column) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         length = F.length(piece.text)

@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerwing.llm import jobs
+from ledgerwing.llm import chat, jobs
 from ledgerwing.llm.chat import ChatTemplate, audit_chats, format_chats, read_loss_text, read_turns
 from tests.llm.corpus import ODD_TEXTS, cluttered, sample_rows
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -41,7 +41,7 @@ def test_neighbouring_turns_of_a_role_share_a_message_and_only_answers_are_maske
     rows = [(1, 9, "assistant", "B</turn>"), (1, 2, "user", "🎁?"), (1, 5, "assistant", "A")]
     chats = format_chats(cluttered(turns_table(spark, rows), "formatted", "turns"))
     text = "<turn>user<text>🎁?</turn>\n<turn>assistant<text>A<text>B<\\/turn></turn>\n"
-    assert rows_of(chats) == [(1, 0, text, [(text.index("A"), 1), (text.index("B"), 9)])]
+    assert rows_of(chats) == [(1, 0, None, text, [(text.index("A"), 1), (text.index("B"), 9)])]
     assert "Python" not in plan_of(chats) and plan_of(chats).count("Exchange") == 1
 
 
@@ -74,6 +74,26 @@ def test_an_endless_conversation_is_formatted_in_bounded_parts(spark):
     assert rows_of(audit_chats(turns)) == [(*digests_of(rows)[0], sum(map(len, parts)))]
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 7])
+def test_the_text_is_the_same_for_any_size_of_part(spark, monkeypatch, turns_per_part):
+    monkeypatch.setattr(chat, "PARTS_PER_RUN", 3)
+    numbers = [*range(-9, 40), *range(1000, 20_000, 1000), None]
+    roles = ["assistant"] * 9 + ["user"] + [None] * 3 + ["<turn>"] * 4
+    rows = [(c, n, roles[at % 17], f"say {at}") for c in (1, None) for at, n in enumerate(numbers)]
+    expected = "".join(
+        "<turn>{}{}</turn>\n".format(
+            (role or "").replace("<", "<\\"), "".join(f"<text>{row[3]}" for row in message)
+        )
+        for role, message in groupby(rows[: len(numbers)], key=lambda row: row[2])
+    )
+    turns = turns_table(spark, rows)
+    parts = format_chats(turns, turns_per_part=turns_per_part)
+    in_order = parts.orderBy("conv_id", F.asc_nulls_last("part")).collect()
+    assert "".join(part.formatted for part in in_order) == 2 * expected
+    audit = audit_chats(turns, turns_per_part=turns_per_part)
+    assert_same_rows(rows_of(audit), [(*digest, len(expected)) for digest in digests_of(rows)])
+
+
 def test_no_turns_give_no_rows(spark):
     assert rows_of(audit_chats(turns_table(spark, []))) == []
 
