@@ -60,12 +60,12 @@ class LanguageModel:
     vocabulary: Vocabulary
 
 
-def train_language_model(training: DataFrame, order: int = 3, min_count: int = 2) -> LanguageModel:
+def train_language_model(training: DataFrame, order: int = 3) -> LanguageModel:
     """Count the n-grams of every whole ``text`` and store them in a filter that grows with them.
 
-    Every word is stored. A longer n-gram is stored once it occurs ``min_count`` times, so that a
-    training text is not rated likely merely for matching itself. A null text is empty, repeated
-    rows count again, and no rows give a model under which every text has probability 1.
+    Every n-gram is stored, however rare. A training text therefore matches itself, so compare its
+    score only with those of other training texts. A null text is empty, repeated rows count again,
+    and no rows give a model under which every text has probability 1.
     """
     if order < 1:
         raise ValueError(f"The order must be at least 1, got {order}")
@@ -80,9 +80,7 @@ def train_language_model(training: DataFrame, order: int = 3, min_count: int = 2
     def build(
         key: tuple[pa.Scalar, ...], packed: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        marks, counts = add_up(packed)
-        stored = (counts >= min_count) | (marks & 1 == 1)
-        cells = build_shard(marks[stored], counts[stored])
+        cells = build_shard(*add_up(packed))
         yield pa.record_batch({"shard": pa.repeat(key[0], 1), "cells": [cells.tobytes()]})
 
     counted = texts.mapInArrow(count, PACKED).groupBy("shard")

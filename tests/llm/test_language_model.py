@@ -61,7 +61,7 @@ def exact_scores(texts: list[str | None], training: list[str | None]) -> list[fl
 
     def stored(ngram: tuple) -> float:
         count = counts[ngram]
-        return 0.75 * 2 ** count.bit_length() - 0.5 if count >= min(len(ngram), 2) else 0
+        return 0.75 * 2 ** count.bit_length() - 0.5 if count else 0
 
     def probability(ending_here: list[tuple]) -> float:
         estimate = min((stored(ending_here[0]) + 0.5) / total, 1)
@@ -94,6 +94,15 @@ def test_scores_are_those_of_exact_counts_but_for_rare_false_entries(spark, mode
     assert scores == pytest.approx(exact_scores(texts, TRAINING), rel=0.01, abs=0.5)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**9, 0])
+def test_ngrams_seen_only_once_are_stored(spark, broadcast_bytes):
+    training = [" ".join(f"word{number}" for number in range(100))]
+    texts = [*training, "word7 word8", "word7 word8 word9"]
+    model = train_language_model(numbered(spark, training))
+    scores = by_id(score_texts(numbered(spark, texts), model, broadcast_bytes), "score")
+    assert scores == pytest.approx(exact_scores(texts, training), rel=0.01)
+
+
 def test_a_filter_too_large_to_broadcast_gives_the_same_rows(spark, model, monkeypatch):
     monkeypatch.setattr(language_model, "PIECE_BYTES", 1000)
     monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 20_000)
