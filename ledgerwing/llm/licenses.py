@@ -3,7 +3,8 @@
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +20,10 @@ _NOTICE = pa.struct(
 )
 # A word is a run of letters or a number such as 2.1.
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
+# A full stop before a number, as in "v. 2.0", ends no sentence.
+_SENTENCE_END = re.compile(r"[.!?]\s+[^\s\d]")
+# Even a short template leaves room for this many more words, such as "terms and conditions of the".
+_MIN_SLACK = 5
 # Spellings that count as the same word.
 _SAME = {
     "licence": "license",
@@ -44,9 +49,11 @@ def scan_licenses(
     """Add ``notices``: every ``Notice`` in the whole ``text``, with offsets in code points from 0.
 
     A passage states a license if it aligns with ``min_coverage`` of a template's words, among them
-    all that the template requires, and is at most a quarter longer than the template. Case and
-    punctuation do not matter. Of overlapping matches the one with the most aligned words, less the
-    missing and inserted ones, stays; ties go to the earlier passage, then the earlier template.
+    all that the template requires, and is at most a quarter longer than the template. Its merit is
+    the number of aligned words, less the missing and inserted ones. However short the template, a
+    passage within one sentence may be five words longer, unless its merit is then negative. Case
+    and punctuation do not matter otherwise. Of overlapping matches the one with the most merit
+    stays; ties go to the earlier passage, then the earlier template.
 
     A null or empty text has no notices. Rows are scanned each on its own, without a shuffle; a
     column called ``notices`` is replaced and all others pass through.
@@ -76,7 +83,11 @@ class Scanner:
         if not possible:
             return []
         words, spans = _words(lowered), [found.span() for found in _WORD.finditer(lowered)]
-        matches = [match for pattern in possible for match in pattern.matches(words)]
+
+        def unbroken(first: int, stop: int) -> bool:
+            return not _SENTENCE_END.search(lowered, spans[first][0], spans[stop - 1][1])
+
+        matches = [match for pattern in possible for match in pattern.matches(words, unbroken)]
         taken, notices = bytearray(len(words)), []
         for _, notice in sorted(matches, key=lambda match: (-match[0], match[1].start)):
             first, stop = notice.start, notice.end
@@ -95,20 +106,29 @@ class _Pattern:
         self.required = set(_words(" ".join(re.findall(r"\{([^}]*)\}", lowered))))
         self.counts = Counter(self.words)
         self.needed = max(1, math.ceil(round(min_coverage * len(self.words), 9)))
-        self.width = len(self.words) + len(self.words) // 4
+        self.close_width = len(self.words) + len(self.words) // 4
+        self.width = max(self.close_width, len(self.words) + _MIN_SLACK)
 
     def could_match(self, present: set[str]) -> bool:
         return self.required <= present and sum(self.counts[w] for w in present) >= self.needed
 
-    def matches(self, words: list[str]) -> Iterator[tuple[int, Notice]]:
-        """The merit of each matching passage, and its notice with offsets in words."""
-        for start in self._promising_starts(words):
-            pairs = align(words[start : start + self.width], self.words)
+    def matches(
+        self, words: list[str], unbroken: Callable[[int, int], bool]
+    ) -> Iterator[tuple[int, Notice]]:
+        """The merit of each matching passage, and its notice with offsets in words.
+
+        ``unbroken`` tells if a range of words lies in one sentence. The words after a notice can
+        draw the alignment away from it, so the narrower windows are tried as well.
+        """
+        widths = range(self.close_width, self.width + 1)
+        for start, width in product(self._promising_starts(words), widths):
+            pairs = align(words[start : start + width], self.words)
             if len(pairs) >= self.needed and self.required <= {self.words[at] for _, at in pairs}:
                 first, stop = start + pairs[0][0], start + pairs[-1][0] + 1
                 missing, inserted = len(self.words) - len(pairs), stop - first - len(pairs)
-                notice = Notice(first, stop, self.license, len(pairs) / len(self.words))
-                yield len(pairs) - missing - inserted, notice
+                merit = len(pairs) - missing - inserted
+                if stop - first <= self.close_width or (merit >= 0 and unbroken(first, stop)):
+                    yield merit, Notice(first, stop, self.license, len(pairs) / len(self.words))
 
     def _promising_starts(self, words: list[str]) -> Iterator[int]:
         """The template's words in the text from which a passage holds enough of them."""
