@@ -61,7 +61,7 @@ def mark_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def pack(hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
-    """Sorted, different hashes and their counts as rows of ``PACKED``."""
+    """Different hashes, in the order of their shards, and their counts as rows of ``PACKED``."""
     shard = shard_of(hashes, shards)
     starts = np.flatnonzero(starts_run(shard))
     lengths = np.diff(starts, append=len(shard))
@@ -71,11 +71,13 @@ def pack(hashes: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
 
 def add_up(parts: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """One shard's different marks and their total counts. Only these stay in memory."""
-    marks, totals = np.zeros(0, np.int32), np.zeros(0)
+    marks, totals = np.zeros(0, np.int32), np.zeros(0, np.int32)
     for packed, _ in _gathered(parts):
-        marks, places = np.unique(np.append(marks, flat(packed["marks"])), return_inverse=True)
-        totals = np.bincount(places, np.append(totals, flat(packed["counts"])))
-    return marks, totals.astype(np.int64)
+        marks, places = _sorted(np.append(marks, flat(packed["marks"])))
+        counts = np.append(totals, flat(packed["counts"]))[places]
+        starts = np.flatnonzero(starts_run(marks))
+        marks, totals = marks[starts], np.add.reduceat(counts, starts, dtype=np.int64)
+    return marks, totals
 
 
 def reply(questions: pa.Table, answers: np.ndarray) -> pa.Table:
@@ -120,7 +122,7 @@ def ask_shards(
 ) -> DataFrame:
     """Send each batch's n-grams to their shards, and meet the batch again with the answers.
 
-    ``ask`` gives a batch's sorted, different hashes and their counts. ``answer`` turns these
+    ``ask`` gives a batch's different hashes, by shard, and their counts. ``answer`` turns these
     questions into replies, shard by shard. ``finish`` gets the batch and one answer per hash.
     A row's batch follows from its ``doc_id`` and ``text``, so a repeated task finds the same one.
     """
@@ -144,6 +146,15 @@ def ask_shards(
     return rows.groupBy("batch").cogroup(replies.groupBy("batch")).applyInArrow(receive, schema)
 
 
+def _sorted(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Marks in order and their former places. As one number, they sort faster than by argsort."""
+    both = marks.astype(np.int64)
+    both <<= 32
+    both |= np.arange(len(marks), dtype=np.int32)
+    both.sort()
+    return (both >> 32).astype(np.int32), both.astype(np.int32)
+
+
 def _gathered(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, bool]]:
     """A shard's rows as tables of about ``GATHER_BYTES``, each with whether it is the last."""
     held, size = [], 0

@@ -121,7 +121,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model and under exact word frequencies."""
     docs = read_table(spark, data_dir, "documents")
     docs = docs.select("doc_id", in_fold(LANGUAGE_MODEL_FOLD).alias("held_out"), "text")
-    model = train_language_model(docs.where("NOT held_out"))
+    model = train_language_model(docs, where=~F.col("held_out"))
     scored = score_texts(docs, model)
     return unigram_scores(scored, model.vocabulary, ["doc_id", "held_out", "score"]).select(
         "doc_id",

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,8 +36,8 @@ from ledgerwing.llm.exchange import (
     texts_of,
 )
 from ledgerwing.llm.expressions import carried, with_carried
-from ledgerwing.llm.log_bloom import build_shard, count_at, read_levels
-from ledgerwing.llm.tiles import per_group
+from ledgerwing.llm.log_bloom import build_shard, count_at, read_levels, read_shard
+from ledgerwing.llm.tiles import groups_of, per_group
 from ledgerwing.llm.unigram import ADDED_COUNT, Vocabulary, count_vocabulary, hashed_tokens
 from ledgerwing.sources.workspace import checkpoint
 
@@ -50,32 +51,54 @@ WAVES = 2
 FOLLOWERS_SCALE, FOLLOWERS_POWER = 6.0, 0.75
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A stored filter (``shard``, ``cells``) of the n-grams up to ``order``, and its vocabulary."""
+    """The n-grams up to ``order`` of the rows of a corpus that meet ``where``, and their words."""
 
-    filter: DataFrame
+    corpus: DataFrame
+    where: Column | None
     shards: int
     order: int
     vocabulary: Vocabulary
+    stored: DataFrame | None
 
+    @cached_property
+    def filter(self) -> DataFrame:
+        """The stored filter (``shard``, ``cells``). It is stored now if training did not do so."""
+        if self.stored is not None:
+            return self.stored
+        return _store_filter(_training_texts(self.corpus, self.where), self.order, self.shards)
 
-def train_language_model(training: DataFrame, order: int = 3) -> LanguageModel:
+
+def train_language_model(
+    training: DataFrame, order: int = 3, where: Column | None = None
+) -> LanguageModel:
     """Count the n-grams of every whole ``text`` and store them in a filter that grows with them.
 
     Every n-gram is stored, however rare. A training text therefore matches itself, so compare its
     score only with those of other training texts. A null text is empty, repeated rows count again,
     and no rows give a model under which every text has probability 1.
+
+    To learn from a part of the table that is to be scored, pass the whole table and name that part
+    by ``where``. The filter is then built when it is first used, which halves the n-grams' travel.
     """
     if order < 1:
         raise ValueError(f"The order must be at least 1, got {order}")
-    texts = training.select(F.col("text").cast("string"))
+    texts = _training_texts(training, where)
     shards = divide(texts, SHARD_TEXT_BYTES).shards
+    stored = _store_filter(texts, order, shards) if where is None else None
+    return LanguageModel(training, where, shards, order, count_vocabulary(texts), stored)
+
+
+def _training_texts(corpus: DataFrame, where: Column | None) -> DataFrame:
+    return (corpus if where is None else corpus.where(where)).select(F.col("text").cast("string"))
 
+
+def _store_filter(texts: DataFrame, order: int, shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
-                yield from pack(*_counted_ngrams(part, order), shards).to_batches()
+                yield from pack(*_counted_ngrams(*hashed_tokens(part), order), shards).to_batches()
 
     def build(
         key: tuple[pa.Scalar, ...], packed: Iterator[pa.RecordBatch]
@@ -84,9 +107,8 @@ def train_language_model(training: DataFrame, order: int = 3) -> LanguageModel:
         yield pa.record_batch({"shard": pa.repeat(key[0], 1), "cells": [cells.tobytes()]})
 
     counted = texts.mapInArrow(count, PACKED).groupBy("shard")
-    with small_batches(training.sparkSession):
-        built = checkpoint(counted.applyInArrow(build, "shard int, cells binary"))
-    return LanguageModel(built, shards, order, count_vocabulary(texts))
+    with small_batches(texts.sparkSession):
+        return checkpoint(counted.applyInArrow(build, "shard int, cells binary"))
 
 
 def score_texts(
@@ -96,8 +118,11 @@ def score_texts(
 
     A null or empty text is its end token alone; equal texts get equal scores. The filter is
     measured and broadcast. If it exceeds ``broadcast_bytes`` the n-grams travel to its shards
-    instead, which gives the same scores.
+    instead. The n-grams of a table from whose part the model learns must travel there anyway, so
+    they are counted and looked up in one journey. All three ways give the same scores.
     """
+    if model.stored is None and docs is model.corpus:
+        return _score_own_corpus(model)
     sizes = model.filter.select("shard", F.length("cells").alias("size"))
     if (sizes.agg(F.sum("size")).first()[0] or 0) <= broadcast_bytes:
         return _score_by_broadcast(docs, model)
@@ -138,7 +163,7 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
     order, total = model.order, model.vocabulary.smoothed_total
 
     def ask(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        hashes, counts = _counted_ngrams(texts_of(batch), order)
+        hashes, counts = _counted_ngrams(*hashed_tokens(texts_of(batch)), order)
         return hashes, np.zeros_like(counts)
 
     def finish(batch: pa.Table, levels: np.ndarray) -> pa.Table:
@@ -155,12 +180,53 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel) -> DataFrame:
         both = questions.drop("counts").unionByName(copied, allowMissingColumns=True)
         return per_group(both, "shard", _probe, ANSWERS.format("tinyint"), order=["batch"])
 
-    rows = docs.select("doc_id", F.col("text").cast("string"), carried(docs.drop("text").columns))
-    wanted = divide(rows, SHARD_TEXT_BYTES)
+    wanted = divide(docs.select(F.col("text").cast("string")), SHARD_TEXT_BYTES)
     copies = math.ceil(wanted.shards / model.shards)
     first = F.col("shard") * copies
     copied = model.filter.withColumn("shard", F.explode(F.sequence(first, first + copies - 1)))
     division = Division(wanted.batches, model.shards * copies, WAVES)
+    return _score_by_asking(docs, division, ask, answer, finish)
+
+
+def _score_own_corpus(model: LanguageModel) -> DataFrame:
+    """Each shard is built from the counts that come with its questions, and then answers them."""
+    shards, order, total = model.shards, model.order, model.vocabulary.smoothed_total
+
+    def ask(batch: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        tokens, owners = hashed_tokens(texts_of(batch))
+        return _learned_ngrams(tokens, owners, batch["learned"].to_numpy(), order, shards)
+
+    def finish(batch: pa.Table, levels: np.ndarray) -> pa.Table:
+        tokens, owners = hashed_tokens(texts_of(batch))
+        learned = batch["learned"].to_numpy()
+        asked = pd.Index(_learned_ngrams(tokens, owners, learned, order, shards)[0])
+        each = _token_scores(tokens, owners, order, total, lambda h: levels[asked.get_indexer(h)])
+        scores = pa.array(np.bincount(owners, each, len(batch)))
+        return batch.select(["carried", "text"]).append_column("score", scores)
+
+    def answer(questions: DataFrame) -> DataFrame:
+        # The questions pass by twice, so that a shard need not hold them while it is built.
+        twice = questions.repartition("shard").withColumn("turn", F.explode(F.lit([0, 1])))
+        lean = twice.withColumn("counts", F.when(F.col("turn") == 0, F.col("counts")))
+        in_turn = lean.sortWithinPartitions("shard", "turn")
+        return in_turn.mapInArrow(_build_and_probe, ANSWERS.format("tinyint"))
+
+    docs, learned = model.corpus, model.where.eqNullSafe(True).alias("learned")
+    batches = divide(docs.select(F.col("text").cast("string")), SHARD_TEXT_BYTES).batches
+    return _score_by_asking(docs, Division(batches, shards), ask, answer, finish, learned)
+
+
+def _score_by_asking(
+    docs: DataFrame,
+    division: Division,
+    ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+    answer: Callable[[DataFrame], DataFrame],
+    finish: Callable[[pa.Table, np.ndarray], pa.Table],
+    *further: Column,
+) -> DataFrame:
+    """:func:`ask_shards` for a ``score``; batches hold the ``further`` columns beside the text."""
+    others = carried(docs.drop("text").columns)
+    rows = docs.select("doc_id", F.col("text").cast("string"), others, *further)
     schema = StructType([rows.schema["carried"], rows.schema["text"]]).add("score", "double")
     with small_batches(docs.sparkSession):
         scored = ask_shards(rows, division, ask, answer, finish, schema)
@@ -174,9 +240,20 @@ def _probe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         if part["cells"][0].is_valid:
             cells, part = np.frombuffer(part["cells"][0].as_py(), np.uint64), part[1:]
-        marks = flat(part["marks"])
-        levels = read_levels(cells, np.array([0, len(cells)]), np.zeros_like(marks), marks)
-        yield from reply(pa.table(part), levels).to_batches()
+        yield from _replies(cells, part)
+
+
+def _build_and_probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Build each shard in the first ``turn`` of its questions, and answer them in the second."""
+    for parts in groups_of(batches, "shard"):
+        turns = groups_of(parts, "turn")
+        cells = build_shard(*add_up(next(turns)))
+        for part in next(turns):
+            yield from _replies(cells, part)
+
+
+def _replies(cells: np.ndarray, questions: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return reply(pa.table(questions), read_shard(cells, flat(questions["marks"]))).to_batches()
 
 
 def _ngrams(
@@ -193,20 +270,49 @@ def _ngrams(
         yield hashes & ~np.uint64(1), fits
 
 
-def _counted_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    ngrams = [hashes[fits] for hashes, fits in _ngrams(*hashed_tokens(texts), order)]
+def _counted_ngrams(
+    tokens: np.ndarray, owners: np.ndarray, order: int
+) -> tuple[np.ndarray, np.ndarray]:
+    ngrams = [hashes[fits] for hashes, fits in _ngrams(tokens, owners, order)]
     return np.unique(np.concatenate(ngrams), return_counts=True)
 
 
+def _learned_ngrams(
+    tokens: np.ndarray, owners: np.ndarray, learned: np.ndarray, order: int, shards: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams of all texts, and their counts in the ``learned`` texts alone.
+
+    They are ordered by shard and then by count, as runs of equal counts compress to almost nothing.
+    """
+    hashes, counts = _counted_ngrams(tokens, owners, order)
+    left_out = ~learned[owners]
+    others, surplus = _counted_ngrams(tokens[left_out], owners[left_out], order)
+    counts[np.searchsorted(hashes, others)] -= surplus
+    shard = shard_of(hashes, shards).astype(np.min_scalar_type(shards))
+    places = np.lexsort((np.minimum(counts, 255).astype(np.uint8), shard))
+    return hashes[places], counts[places]
+
+
 def _log_probabilities(
     texts: pa.Array, order: int, total: float, levels_of: Callable[[np.ndarray], np.ndarray]
 ) -> pa.Array:
-    """Interpolate each token's probability from the shortest context to the longest.
+    tokens, owners = hashed_tokens(texts)
+    each = _token_scores(tokens, owners, order, total, levels_of)
+    return pa.array(np.bincount(owners, each, len(texts)), pa.float64())
+
+
+def _token_scores(
+    tokens: np.ndarray,
+    owners: np.ndarray,
+    order: int,
+    total: float,
+    levels_of: Callable[[np.ndarray], np.ndarray],
+) -> np.ndarray:
+    """Interpolate each token's log10 probability from the shortest context to the longest.
 
     No n-gram is more frequent than its two shorter parts. That spares most probes for absent
     n-grams and cuts back the levels that the filter overstates.
     """
-    tokens, owners = hashed_tokens(texts)
     ngrams = _ngrams(tokens, owners, order)
     levels = levels_of(next(ngrams)[0])
     probabilities = np.minimum((count_at(levels) + ADDED_COUNT) / total, 1)
@@ -218,4 +324,4 @@ def _log_probabilities(
         contexts = count_at(context_levels)
         followers = FOLLOWERS_SCALE * np.maximum(contexts, 1) ** FOLLOWERS_POWER
         probabilities = (count_at(levels) + followers * probabilities) / (contexts + followers)
-    return pa.array(np.bincount(owners, np.log10(probabilities), len(texts)), pa.float64())
+    return np.log10(probabilities)

@@ -14,6 +14,8 @@ from ledgerwing.llm.arrays import scramble
 BITS_PER_ENTRY = 16
 BITS_SET = 5
 TOP_LEVEL = 63
+# Keys are worked on so many at a time, which keeps the arrays in between in the processor's cache.
+BLOCK_KEYS = 1 << 15
 
 _HALF = np.uint64(32)
 
@@ -33,7 +35,8 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     levels = level_of(counts)
     cells = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
+        reaching = np.flatnonzero(levels >= level)
+        keys, levels = keys[reaching], levels[reaching]
         np.bitwise_or.at(cells, *_entries(keys, level, np.uint64(len(cells))))
     return cells
 
@@ -55,12 +58,30 @@ def read_levels(
     return levels
 
 
+def read_shard(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """:func:`read_levels` for keys that all lie in the one shard that these cells make up."""
+    levels = np.zeros(len(keys), np.int8)
+    present = np.arange(len(keys) if len(cells) else 0)
+    for level in range(1, TOP_LEVEL + 1):
+        if not len(present):
+            break
+        places, masks = _entries(keys, level, np.uint64(len(cells)))
+        found = np.flatnonzero(cells[places] & masks == masks)
+        present, keys = present[found], keys[found]
+        levels[present] = level
+    return levels
+
+
 def _entries(keys: np.ndarray, level: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The cell and the bits that stand for each key at a level."""
-    hashes = scramble(keys.view(np.uint32).astype(np.uint64) | np.uint64(level << 32))
-    places = ((hashes >> _HALF) * sizes >> _HALF).view(np.int64)
-    masks = np.zeros(len(keys), np.uint64)
-    for _ in range(BITS_SET):
-        masks |= np.uint64(1) << (hashes & np.uint64(63))
-        hashes >>= np.uint64(6)
-    return places, masks
+    places, masks = np.empty(len(keys), np.uint64), np.zeros(len(keys), np.uint64)
+    for start in range(0, len(keys), BLOCK_KEYS):
+        block = slice(start, start + BLOCK_KEYS)
+        hashes = scramble(keys[block].view(np.uint32).astype(np.uint64) | np.uint64(level << 32))
+        places[block] = hashes >> _HALF
+        for _ in range(BITS_SET):
+            masks[block] |= np.uint64(1) << (hashes & np.uint64(63))
+            hashes >>= np.uint64(6)
+    places *= sizes
+    places >>= _HALF
+    return places.view(np.int64), masks

@@ -10,6 +10,19 @@ from pyspark.sql import DataFrame
 from ledgerwing.llm.arrays import starts_run
 
 
+def groups_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Cut a stream of rows that is sorted by ``key`` into one stream for each of its values."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, stop in pairwise([*np.flatnonzero(starts_run(keys)), len(batch)]):
+                yield keys[start], batch[start:stop]
+
+    for _, parts in groupby(runs(), key=lambda run: run[0]):
+        yield (part for _, part in parts)
+
+
 def per_group(
     rows: DataFrame,
     key: str,
@@ -19,15 +32,9 @@ def per_group(
 ) -> DataFrame:
     """Stream the rows of each ``key`` through a function, sorted by ``order`` with nulls first."""
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            keys = batch[key].to_numpy()
-            for start, stop in pairwise([*np.flatnonzero(starts_run(keys)), len(batch)]):
-                yield keys[start], batch[start:stop]
-
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(runs(batches), key=lambda run: run[0]):
-            yield from work(part for _, part in parts)
+        for parts in groups_of(batches, key):
+            yield from work(parts)
 
     return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(over_groups, schema)
 
