@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from ledgerwing.session import shuffle_partitions
+from ledgerwing.operators.layout import tasks_for
 from ledgerwing.sources.file_stream import arrive_in_name_order
 from ledgerwing.sources.tables import literal_table
 from ledgerwing.sources.text_files import NON_BLANK, FolderFiles, TextFiles
@@ -32,7 +32,7 @@ def unpack_csv(
     data = lines.where("is_data").join(places, ["file_name", "stretch"])
     headers = places.select("no", F.lit(False), F.lit(header))
     rows = data.select("no", "is_data", "line_text").union(headers)
-    placed = rows.repartition(shuffle_partitions(files.spark), "no")
+    placed = rows.repartition(tasks_for(files.spark, sum(size for *_, size in stretches)), "no")
     headers_first = placed.sortWithinPartitions("no", "is_data").drop("is_data")
     headers_first.write.partitionBy("no").text(folder)
     arrive_in_name_order(files.spark, folder, order_matters)
