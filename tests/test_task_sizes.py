@@ -1,13 +1,15 @@
 """More rows mean more tasks rather than larger ones, and what is moved or stored stays compact."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwing.operators import layout
-from ledgerwing.plans import invoice_files
+from ledgerwing.plans import invoice_files, layouts
 from ledgerwing.session import settings
 from tests import awkward
-from tests.support import assert_same_rows, rows_of, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, write_tables
 
 LINES = [awkward.line(invoice_no=str(number)) for number in range(1200)]
 
@@ -29,3 +31,8 @@ def test_an_export_sorts_a_bounded_number_of_rows_per_task(spark, data_dir):
     assert_same_rows(rows_of(exported), LINES)
     assert largest_file(exported) <= 150
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_rows_for_a_fixed_number_of_partitions_are_sorted_by_their_senders(spark, awkward_dir):
+    plan = plan_of(layouts.flights_merged_partitions(spark, awkward_dir))
+    assert re.findall("Coalesce|Exchange|Sort", plan) == ["Coalesce", "Exchange", "Sort"]
