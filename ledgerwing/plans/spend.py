@@ -23,6 +23,7 @@ from ledgerwing.operators.spend import (
 from ledgerwing.plans.invoice_files import invoice_csv_load
 from ledgerwing.sources import feeds, storage
 from ledgerwing.sources.csv_files import read_csv, record_schema, stream_csv
+from ledgerwing.sources.file_stream import quick_batches
 from ledgerwing.sources.spend_table import merge_daily_files, spend_table
 from ledgerwing.sources.tables import INVOICE_LINES
 from ledgerwing.sources.text_files import ArchivedFiles, FolderFiles, open_files
@@ -53,8 +54,10 @@ def _two_deliveries(lines: DataFrame, second_from: str) -> tuple[DataFrame, Data
     return lines.where(in_first), lines.where(~in_first)
 
 
-def _csv_stream(files: FolderFiles, files_per_batch: int) -> DataFrame:
-    return stream_csv(files, record_schema(read_csv(files, feeds.INVOICE_SCHEMA)), files_per_batch)
+def _csv_stream(files: FolderFiles, files_per_batch: int, header: str | None) -> DataFrame:
+    """A header that is repeated in mid-file has no date, so skipping it changes no total."""
+    schema = record_schema(read_csv(files, feeds.INVOICE_SCHEMA))
+    return stream_csv(files, schema, files_per_batch, header)
 
 
 def _folded(home: str, lines: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -122,9 +125,12 @@ def invoice_csv_stream_daily_spend(
     files = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
     home = new_path(spark, "live-spend", target)
     with scratch_folder(spark, "inbox") as scratch:
-        if isinstance(files, ArchivedFiles):
-            files, _ = unpack_csv(files, f"{scratch}/csv", HEADER_LINE)
-        finish(start_live_spend(_csv_stream(files, files_per_batch), home, catch_up=True))
+        header = HEADER_LINE if isinstance(files, ArchivedFiles) else None
+        if header:
+            files, _ = unpack_csv(files, f"{scratch}/csv", header)
+        lines = _csv_stream(files, files_per_batch, header)
+        with quick_batches(spark, home):
+            finish(start_live_spend(lines, home, catch_up=True))
     return spark.table(LIVE_TABLE)
 
 
@@ -145,8 +151,9 @@ def invoice_csv_stream_progress(
     log_batch = partial(progress.log_batch, f"{home}/log")
     with scratch_folder(spark, "inbox") as scratch:
         files, parts = unpack_csv(source, f"{scratch}/csv", HEADER_LINE, order_matters=True)
-        lines = _csv_stream(files, files_per_batch)
-        finish(start_live_spend(lines, home, catch_up=True, after_batch=log_batch))
+        lines = _csv_stream(files, files_per_batch, HEADER_LINE)
+        with quick_batches(spark, home):
+            finish(start_live_spend(lines, home, catch_up=True, after_batch=log_batch))
     return progress.by_file(progress.read_log(spark, f"{home}/log"), parts, files_per_batch)
 
 

@@ -124,3 +124,11 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.publish_text(spark, path, "second")
     assert storage.read_text(spark, path) == "première"
+
+
+def test_a_table_follows_other_writers_without_listing_its_whole_history(table, monkeypatch):
+    other = KeyedTable(table.spark, table.path, table.schema, table.rules, table.partition)
+    merge(other, [("east", 1, 1.0)], 1)
+    monkeypatch.setattr(storage, "children", lambda *_: pytest.fail("All versions were listed"))
+    table.add(changes(table, ("east", 1, 2.0)), {"feed": 2})
+    assert_same_rows(rows_of(table.read()), [*FIRST, ("east", 1, 3.0)])
