@@ -6,7 +6,6 @@ default in the shared folder. ``files_per_batch`` is handed to the stream as it
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,12 +147,11 @@ def invoice_csv_stream_progress(
     """
     source = open_files(spark, data_dir, feeds.INVOICE_CSV, pattern)
     home = new_path(spark, "live-spend", target)
-    log_batch = partial(progress.log_batch, f"{home}/log")
     with scratch_folder(spark, "inbox") as scratch:
         files, parts = unpack_csv(source, f"{scratch}/csv", HEADER_LINE, order_matters=True)
         lines = _csv_stream(files, files_per_batch, HEADER_LINE)
         with quick_batches(spark, home):
-            finish(start_live_spend(lines, home, catch_up=True, after_batch=log_batch))
+            finish(start_live_spend(lines, home, catch_up=True, log=f"{home}/log"))
     return progress.by_file(progress.read_log(spark, f"{home}/log"), parts, files_per_batch)
 
 

@@ -1,34 +1,73 @@
 """A stored log of what the live spend table shows after each batch of a stream of files."""
 
+import json
+import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwing.operators.spend import reported
 from ledgerwing.sources import storage
 from ledgerwing.sources.tables import literal_table
 from ledgerwing.sources.unpacking import Part
 
 _ENTRY = "batch int, customer_days bigint, top_customer_id bigint, top_day date, top_total double"
+_TOP = """
+    min(struct(-total_cost AS falling, window_start, customer_id, total_cost))
+    FILTER (WHERE total_cost IS NOT NULL)
+"""
+_TOP_FIELDS = """
+    top.customer_id AS top_customer_id,
+    to_date(top.window_start) AS top_day,
+    top.total_cost AS top_total
+"""
 
 
-def log_batch(folder: str, number: int, live: DataFrame) -> None:
-    """Store one JSON line on the live totals after a batch, unless an earlier attempt did."""
-    path = f"{folder}/{number:012d}.json"
-    if storage.exists(live.sparkSession, path):
+def log_batch(folder: str, number: int, live: DataFrame, changed: DataFrame | None = None) -> None:
+    """Store one JSON line on the live totals after a batch, unless an earlier attempt did.
+
+    ``changed`` are the few live totals that the batch touched, each with whether it ``is_new``.
+    They and the entry before settle the new one, unless the leader has fallen behind its old place.
+    """
+    spark = live.sparkSession
+    path, earlier = (f"{folder}/{batch:012d}.json" for batch in (number, number - 1))
+    if storage.exists(spark, path):
         return
-    total = F.col("total_cost")
-    ranked = F.struct((-total).alias("falling"), "window_start", "customer_id", total)
-    top = F.min(F.when(total.isNotNull(), ranked))
-    entry = F.struct(
-        F.lit(number).alias("batch"),
-        F.count("*").alias("customer_days"),
-        top.customer_id.alias("top_customer_id"),
-        F.to_date(top.window_start).alias("top_day"),
-        top.total_cost.alias("top_total"),
-    )
-    storage.publish_text(live.sparkSession, path, live.agg(F.to_json(entry)).first()[0])
+    entry = None
+    if changed is not None and storage.exists(spark, earlier):
+        entry = _updated(json.loads(storage.read_text(spark, earlier)), reported(changed))
+    entry = entry or _summary(live, F.count("*").alias("customer_days"))
+    storage.publish_text(spark, path, json.dumps(entry | {"batch": number}))
+
+
+def _summary(totals: DataFrame, *others: Column) -> dict:
+    """The top of some totals and further aggregates, as JSON values without the nulls."""
+    found = totals.agg(F.expr(_TOP).alias("top"), F.struct(*others).alias("others"))
+    return json.loads(found.selectExpr(f"to_json(struct({_TOP_FIELDS}, others.*))").collect()[0][0])
+
+
+def _updated(before: dict, changed: DataFrame) -> dict | None:
+    """The entry after a change, or None if an untouched total may have taken the lead."""
+    same_day = F.to_date("window_start") == F.lit(before.get("top_day")).cast("date")
+    leader = same_day & F.col("customer_id").eqNullSafe(before.get("top_customer_id"))
+    counts = F.count_if("is_new").alias("added"), F.count_if(leader).alias("leaders")
+    best = _summary(changed.coalesce(1), *counts)
+    size = {"customer_days": before["customer_days"] + best.pop("added")}
+    leader_changed = best.pop("leaders")
+    if _rank(best) <= _rank(before):
+        return best | size
+    return None if leader_changed else before | size
+
+
+def _rank(entry: dict) -> tuple:
+    """Orders entries by their tops as ``_TOP`` does: numbers, then NaN, then no top at all."""
+    if "top_total" not in entry:
+        return (2,)
+    total, customer = float(entry["top_total"]), entry.get("top_customer_id", -math.inf)
+    falling = (1, 0) if math.isnan(total) else (0, -total)
+    return *falling, entry["top_day"], customer
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:

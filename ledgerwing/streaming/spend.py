@@ -15,6 +15,7 @@ from ledgerwing.functions.dates import as_clock_time, as_instant
 from ledgerwing.operators.spend import LARGEST_FIRST, SPEND_INPUTS, reported, spend_totals
 from ledgerwing.sources.spend_table import spend_table
 from ledgerwing.sources.tables import publish
+from ledgerwing.streaming.progress import log_batch
 from ledgerwing.streaming.sinks import start_appends, start_upserts
 
 LIVE_TABLE = "customer_purchases"
@@ -32,17 +33,20 @@ def start_live_spend(
     name: str = LIVE_TABLE,
     catch_up: bool = False,
     after_batch: Callable[[int, DataFrame], object] | None = None,
+    log: str | None = None,
 ) -> StreamingQuery:
     """Keep the complete totals queryable under a name, from the start and after every batch.
 
     No line is too late to count, so the totals grow for ever. They are therefore kept neither in
     memory nor in stream state, but in a stored table. ``after_batch`` gets the number of each
-    batch and the live table as it stands then.
+    batch and the live table as it stands then. The folder ``log`` gets its size and its top.
     """
     table = spend_table(home, like=spend_totals(lines))
 
     def republish(number: int) -> None:
         live = publish(reported(table.read()), name)
+        if log:
+            log_batch(log, number, live, table.last_changed())
         if after_batch:
             after_batch(number, live)
 
