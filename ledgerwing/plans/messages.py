@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwing.operators import json_text, nested
+from ledgerwing.operators.layout import bounded_tasks
 from ledgerwing.sources.json_files import store_as_json
 from ledgerwing.sources.tables import INVOICE_LINES, INVOICE_MESSAGES
 from ledgerwing.sources.workspace import new_path
@@ -34,11 +35,13 @@ def invoice_json_documents(
 ) -> DataFrame:
     """Write one nested JSON document per invoice to a new folder, and return what the files hold.
 
-    Lines without an invoice number belong to no document.
+    Lines without an invoice number belong to no document. The files are gzipped JSON lines.
     """
-    lines = INVOICE_LINES.read(spark, data_dir).where("invoice_no IS NOT NULL").drop("file_date")
+    table = INVOICE_LINES.read(spark, data_dir)
+    lines = table.where("invoice_no IS NOT NULL").drop("file_date")
     documents = nested.nest_rows(lines, "invoice_no", "lines")
-    stored = store_as_json(documents, target or new_path(spark, "invoice-documents"))
+    with bounded_tasks(table):
+        stored = store_as_json(documents, target or new_path(spark, "invoice-documents"))
     return stored.select("invoice_no", F.size("lines").cast("bigint").alias("line_count"), "lines")
 
 

@@ -1,12 +1,14 @@
 """More rows mean more tasks rather than larger ones, and what is moved or stored stays compact."""
 
+import gzip
+import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwing.operators import layout
-from ledgerwing.plans import invoice_files, layouts
+from ledgerwing.plans import invoice_files, layouts, messages
 from ledgerwing.session import settings
 from tests import awkward
 from tests.support import assert_same_rows, plan_of, rows_of, write_tables
@@ -36,3 +38,11 @@ def test_an_export_sorts_a_bounded_number_of_rows_per_task(spark, data_dir):
 def test_rows_for_a_fixed_number_of_partitions_are_sorted_by_their_senders(spark, awkward_dir):
     plan = plan_of(layouts.flights_merged_partitions(spark, awkward_dir))
     assert re.findall("Coalesce|Exchange|Sort", plan) == ["Coalesce", "Exchange", "Sort"]
+
+
+def test_documents_are_stored_in_bounded_gzipped_files(spark, data_dir, tmp_path):
+    stored = messages.invoice_json_documents(spark, data_dir, str(tmp_path / "json"))
+    files = [gzip.decompress(file.read_bytes()) for file in (tmp_path / "json").glob("part-*")]
+    numbers = [json.loads(line)["invoice_no"] for file in files for line in file.splitlines()]
+    assert sorted(numbers) == sorted(line[0] for line in LINES)
+    assert largest_file(stored) <= 150
