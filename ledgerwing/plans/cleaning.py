@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwing.functions.text import first_known_text, standardised
 from ledgerwing.operators import missing, quality
+from ledgerwing.operators.layout import bounded_tasks
 from ledgerwing.operators.missing import Value
 from ledgerwing.sources.tables import INVOICE_LINES, store
 from ledgerwing.sources.workspace import new_path
@@ -67,7 +68,8 @@ def invoice_cleaning(spark: SparkSession, data_dir: str, target: str | None = No
         .transform(missing.apply_defaults, {"description": DEFAULTS["description"]}, REPLACEMENTS)
     )
     clean = quality.merge_copies(lines, "file_date", first_file_date=F.min("file_date"))
-    return store(clean, target or new_path(spark, "clean-invoices"))
+    with bounded_tasks(INVOICE_LINES.read(spark, data_dir)):
+        return store(clean, target or new_path(spark, "clean-invoices"))
 
 
 def daily_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

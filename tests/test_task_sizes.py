@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwing.operators import layout
-from ledgerwing.plans import invoice_files, layouts, messages
+from ledgerwing.plans import cleaning, invoice_files, layouts, messages
 from ledgerwing.session import settings
 from tests import awkward
 from tests.support import assert_same_rows, plan_of, rows_of, write_tables
@@ -46,3 +46,8 @@ def test_documents_are_stored_in_bounded_gzipped_files(spark, data_dir, tmp_path
     numbers = [json.loads(line)["invoice_no"] for file in files for line in file.splitlines()]
     assert sorted(numbers) == sorted(line[0] for line in LINES)
     assert largest_file(stored) <= 150
+
+
+def test_cleaning_groups_a_bounded_number_of_rows_per_task(spark, data_dir):
+    clean = cleaning.invoice_cleaning(spark, data_dir)
+    assert clean.count() == len(LINES) and largest_file(clean) <= 150
