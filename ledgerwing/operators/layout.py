daily_file_quality: compare lines in tasks that fit in memory

Symptom: daily_file_quality spilled to disk on large invoice tables.
Evidence: Nearly all lines differ, so each task held its whole share of the table; on 30 million lines 15 scan tasks spilled 945 MB and 12 grouping tasks 1383 MB.
Fix: Give scan and shuffle a task per million rows, counted from the Parquet footers. The report is now computed when the job is called, into the shared folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 366 -> 366 s, shuffle 2.82 -> 2.73 GB, spill 2.49 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 772 -> 202 MB; at 6 GB of input CPU 1628 -> 1425 s, shuffle 17.57 -> 17.91 GB, spill 13.70 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 1141 -> 386 MB; with hot keys, at 1 GB of input CPU 402 -> 326 s, shuffle 2.80 -> 2.73 GB, spill 2.50 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 772 -> 202 MB.

@@ -22,14 +22,14 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(shuffle_partitions(spark), math.ceil(row_count / ROWS_PER_TASK))
 
 
-def bounded_tasks(rows: DataFrame) -> AbstractContextManager:
+def bounded_tasks(rows: DataFrame, row_count: int | None = None) -> AbstractContextManager:
     """For a block that sorts or groups a stored table: more rows mean more tasks, not larger ones.
 
     Spark sizes a scan by compressed bytes, which may unpack to twenty times as many, and never
-    adds partitions to a shuffle. The rows are therefore counted, which Parquet does from footers.
+    adds partitions to a shuffle. The rows are therefore counted, unless their number is given.
     """
     spark = rows.sparkSession
-    tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    tasks = math.ceil((rows.count() if row_count is None else row_count) / ROWS_PER_TASK)
     scans = int(spark.conf.get(_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
     usual = {_SCAN_TASKS: scans, "spark.sql.shuffle.partitions": shuffle_partitions(spark)}
     return settings(spark, {key: str(tasks) for key, number in usual.items() if number < tasks})

@@ -9,8 +9,8 @@ from ledgerwing.functions.text import first_known_text, standardised
 from ledgerwing.operators import missing, quality
 from ledgerwing.operators.layout import bounded_tasks
 from ledgerwing.operators.missing import Value
-from ledgerwing.sources.tables import INVOICE_LINES, store
-from ledgerwing.sources.workspace import new_path
+from ledgerwing.sources.tables import INVOICE_LINES, footer_row_count, store
+from ledgerwing.sources.workspace import checkpoint, new_path
 
 IDENTIFIERS = ("stock_code", "invoice_no")
 
@@ -74,4 +74,7 @@ def invoice_cleaning(spark: SparkSession, data_dir: str, target: str | None = No
 
 def daily_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the repeated, late and incomplete lines of each daily delivery."""
-    return quality.defect_counts(INVOICE_LINES.read(spark, data_dir), "file_date", DEFECTS)
+    lines = INVOICE_LINES.read(spark, data_dir)
+    # Tasks are sized when a plan runs, so the report, a row per day, is computed inside the block.
+    with bounded_tasks(lines, footer_row_count(INVOICE_LINES, spark, data_dir)):
+        return checkpoint(quality.defect_counts(lines, "file_date", DEFECTS))

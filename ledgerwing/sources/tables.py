@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import named
 from ledgerwing.operators.layout import bounded_tasks, in_key_ranges
-from ledgerwing.session import releasing_shuffles
+from ledgerwing.session import releasing_shuffles, settings
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,17 @@ BILLING_PERIODS = Table(
 )
 
 
+def footer_row_count(table: Table, spark: SparkSession, data_dir: str) -> int:
+    """The number of rows that a table's footers state, without a pass over its rows."""
+    # Only the newer of Spark's two Parquet readers answers an aggregate from footers.
+    pushdown = {
+        "spark.sql.sources.useV1SourceList": "",
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+    with settings(spark, pushdown):
+        return table.read(spark, data_dir).count()
+
+
 def number_sequence(spark: SparkSession, length: int, name: str = "number") -> DataFrame:
     """The numbers 0 to ``length - 1``, generated on the executors."""
     return spark.range(length).toDF(name)
