@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerwing.functions.names import named
-from ledgerwing.operators.layout import PARTITION_ID, bounded_tasks, spread_by_key_balanced
+from ledgerwing.operators.layout import (
+    PARTITION_ID,
+    bounded_tasks,
+    count_keys,
+    spread_by_key_balanced,
+)
 
 _DIALECT = {
     "header": True,
@@ -44,9 +49,11 @@ def write_daily_csv(
         named(field.name).cast("string").alias(name)
         for field, name in zip(fields, header or fields.names, strict=True)
     ]
-    with bounded_tasks(rows):
-        placed = spread_by_key_balanced(rows, day).drop(PARTITION_ID) if gather else rows
-        by_day = placed.sortWithinPartitions(named(day))
+    day_counts = count_keys(rows, day) if gather else None
+    with bounded_tasks(rows, day_counts.total() if gather else None):
+        if gather:
+            rows = spread_by_key_balanced(rows, day, counts=day_counts).drop(PARTITION_ID)
+        by_day = rows.sortWithinPartitions(named(day))
         writer = by_day.select(*values, named(day)).write.partitionBy(day)
         writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 

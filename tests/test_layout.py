@@ -62,6 +62,21 @@ def test_a_balanced_layout_splits_a_dominant_key(spark):
     assert max(Counter(row.partition_id for row in spread).values()) < 15_000
 
 
+def test_counted_ranges_are_even_and_follow_the_order_of_the_key(spark):
+    rows = spark.range(0, 90_000, 1, 7).withColumn("key", F.expr("if(id % 3 = 0, 9, id % 500)"))
+    placed = layout.in_key_ranges(rows, "key", 12, layout.count_keys(rows, "key"))
+    keys = [sorted(row.key for row in part) for part in partitions_of(placed)]
+    assert placed.columns == rows.columns
+    assert [key for part in keys for key in part] == sorted(row.key for row in rows.collect())
+    assert len(keys) == 12 and max(map(len, keys)) < 1.1 * 90_000 / 12
+
+
+def test_rows_whose_key_was_not_counted_are_kept(spark):
+    counts = layout.count_keys(spark.range(10), "id")
+    placed = layout.in_key_ranges(spark.range(20), "id", 3, counts)
+    assert sorted(row.id for row in placed.collect()) == list(range(20))
+
+
 def test_destinations_stay_whole_where_spark_chooses_the_number_of_partitions(spark, sample_dir):
     with settings(spark, MANY_PARTITIONS):
         result = layouts.flights_destination_partitions(spark, sample_dir, partitions=None)
