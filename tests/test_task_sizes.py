@@ -13,6 +13,7 @@ from ledgerwing.plans import cleaning, invoice_files, layouts, messages
 from ledgerwing.session import settings
 from ledgerwing.sources import tables
 from ledgerwing.sources.daily_csv import read_daily_csv, write_daily_csv
+from ledgerwing.sources.divided_table import DividedTable
 from tests import awkward
 from tests.support import assert_same_rows, plan_of, rows_of, write_tables
 
@@ -31,6 +32,15 @@ def largest_file(stored) -> int:
     return max(size for _, size in stored.groupBy(F.input_file_name()).count().collect())
 
 
+def shuffled_bytes(rows) -> int:
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        step = rows.select("*")._jdf.queryExecution().executedPlan()
+        step.execute().count()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    return step.metrics().apply("shuffleBytesWritten").value()
+
+
 def test_an_export_sorts_a_bounded_number_of_rows_per_task(spark, data_dir):
     exported = invoice_files.invoice_daily_csv_export(spark, data_dir)
     assert_same_rows(rows_of(exported), LINES)
@@ -119,3 +129,34 @@ def test_footers_give_the_row_count_even_of_files_that_are_split(spark, tmp_path
     folder = write_tables(tmp_path, files, invoice_lines=LINES[:count])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         assert tables.footer_row_count(tables.INVOICE_LINES, spark, folder) == count
+
+
+def test_stored_flights_are_shuffled_without_a_number_of_their_own(spark, tmp_path, monkeypatch):
+    sent = []
+
+    def recording(*arguments, **options):
+        sent.append(layout.in_key_ranges(*arguments, **options))
+        return sent[-1]
+
+    monkeypatch.setattr(tables, "in_key_ranges", recording)
+    folder = write_tables(tmp_path, flight_summary=[("Hub", "Isle", 2, "f")] * 40_000)
+    [report] = rows_of(layouts.flights_destination_store(spark, folder))
+    numbered = layout.in_key_ranges(tables.FLIGHT_SUMMARY.read(spark, folder), "dest_country_name")
+    assert report == ("Hub", 40_000, 1, 80_000, 4)
+    assert shuffled_bytes(*sent) < shuffled_bytes(numbered) / 2
+
+
+def test_a_flood_of_flights_without_a_destination_has_many_writers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1000)
+    rows = [(None, None, None, "f")] * 9000 + [("", "", 1, "f"), ("Hub", None, 2, "g")] * 1500
+    folder, target = write_tables(tmp_path, 3, flight_summary=rows), str(tmp_path / "stored")
+    report = layouts.flights_destination_store(spark, folder, target).drop("stored_files")
+    expected = [(None, 9000, 0, None), ("", 1500, 1, 1500), ("Hub", 1500, 0, 3000)]
+    assert_same_rows(rows_of(report), expected)
+    stored = DividedTable(spark, target, tables.FLIGHT_SUMMARY.schema).read()
+    assert_same_rows(rows_of(stored), rows)
+    assert largest_file(stored) <= 1500
+
+
+def test_a_store_of_no_flights_reports_nothing(spark, empty_dir):
+    assert rows_of(layouts.flights_destination_store(spark, empty_dir)) == []
